@@ -41,10 +41,11 @@ def parse_double(text: Column) -> Column:
 def parse_int(text: Column) -> Column:
     """The number that ``text`` gives, rounded half away from zero, if it fits 32 bits."""
     size = F.abs(text.try_cast("double"))
-    # The decimal cast rounds the written digits exactly; the double keeps vast exponents from it.
+    # The decimal cast is exact for any number of digits; the double keeps vast exponents from it.
     exact = text.try_cast("decimal(11,0)").try_cast("int")
     rounded = F.when(size < 0.25, 0).when(size < 2.0**32, exact)
-    return F.when(text.rlike(_SMALL_INTEGER), text.try_cast("int")).when(text.rlike(NUMBER), rounded)
+    plain = F.when(text.rlike(_SMALL_INTEGER), text.try_cast("int"))
+    return plain.when(text.rlike(NUMBER), rounded)
 
 
 def has_fraction(text: Column) -> Column:

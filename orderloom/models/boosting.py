@@ -11,7 +11,7 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.runtime import materialize
+from orderloom.runtime import shared_folder
 from orderloom.sources import files
 
 # Every level of every tree is one pass over the training rows. Tasks smaller than this cost more
@@ -60,9 +60,11 @@ def laid_out(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
 
     The fixed order makes MLlib's row sampling repeat, whatever order the input was stored in.
     """
+    shared_folder(rows.sparkSession)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, row_count // MIN_ROWS_PER_TASK), math.ceil(row_count / MAX_ROWS_PER_TASK))
-    return materialize(rows.repartition(max(tasks, 1), *keys).sortWithinPartitions(*keys))
+    worthwhile = min(cores, row_count // MIN_ROWS_PER_TASK)
+    tasks = max(worthwhile, math.ceil(row_count / MAX_ROWS_PER_TASK))
+    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys).checkpoint()
 
 
 def save_bundle(

@@ -42,7 +42,7 @@ def current_snapshot(lines: DataFrame, previous: DataFrame | None = None) -> Dat
     """The features of every store as of the latest date: the input for live scoring.
 
     With ``previous``, a snapshot of earlier lines, only the new ``lines`` need to be given. The
-    totals are checkpointed, so the result may replace the table that ``previous`` was read from.
+    totals are materialised, so the result may replace the table that ``previous`` was read from.
     """
     activity = lines.select(
         "store_id",

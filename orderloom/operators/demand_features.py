@@ -32,7 +32,7 @@ def daily_demand(lines: DataFrame, previous: DataFrame | None = None) -> DataFra
 def build_vocabulary(df: DataFrame) -> DataFrame:
     """Number the distinct stores and the distinct SKUs from 0, in code point order.
 
-    The result has ``key_name``, ``key_value`` and ``code``, and is checkpointed for lookups.
+    The result has ``key_name``, ``key_value`` and ``code``, and is materialised for lookups.
     """
     values = df.unpivot([], list(CATEGORIES), "key_name", "key_value").distinct()
     numbered = number_rows(values, ["key_value"], "code", within=["key_name"])

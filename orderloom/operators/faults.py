@@ -115,7 +115,7 @@ def as_shuffled_log(corrupted: DataFrame) -> DataFrame:
 def audit_detection(corrupted: DataFrame, faults: Sequence[Fault] = FAULTS) -> DataFrame:
     """Judge a corrupted log by the usual rules and compare the outcome with what was planted.
 
-    The rules never see the fault label. Where a fault is repairable, only copies should be rejected.
+    The rules never see the fault label. Of a repairable fault, only copies should be rejected.
     """
     expectations = literal_table(
         corrupted.sparkSession,

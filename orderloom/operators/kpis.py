@@ -48,7 +48,8 @@ def add_to_daily_kpis(kpis: DataFrame, new_lines: DataFrame, old_lines: DataFram
 
 def date_bounds(lines: DataFrame) -> DataFrame:
     """One row with the earliest and the latest sales date."""
-    return lines.agg(F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date"))
+    day = F.col("order_date")
+    return lines.agg(F.min(day).alias("first_date"), F.max(day).alias("last_date"))
 
 
 def latest_date(df: DataFrame, column: str = "order_date") -> Column:

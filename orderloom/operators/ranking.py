@@ -14,7 +14,7 @@ Order = Sequence[str | Column]
 def sorted_slices(df: DataFrame, order: Order) -> DataFrame:
     """Sort across the cluster into even slices, numbered ``_slice``, with consecutive ``_row`` ids.
 
-    The result is checkpointed: Spark samples the slice boundaries, and every reader has to see
+    The result is materialised: Spark samples the slice boundaries, and every reader has to see
     the same ones.
     """
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -52,7 +52,8 @@ def feature_quantiles(
         df.agg(F.count("*").alias("stores"), summaries.alias("summaries"))
         .select("stores", F.inline("summaries"))
         .select("feature", "stores", F.posexplode("values").alias("index", "approx_value"))
-        .select("feature", F.get(F.lit(list(percents)), "index").alias("pct"), "stores", "approx_value")
+        .withColumn("pct", F.get(F.lit(list(percents)), "index"))
+        .select("feature", "pct", "stores", "approx_value")
     )
 
 

@@ -46,7 +46,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join ``facts`` to a stored or checkpointed ``table`` that has one row per key.
+    """Left-join ``facts`` to a stored or materialised ``table`` that has one row per key.
 
     A table that measures small is broadcast. Otherwise only its rows for hot keys are, and the
     other facts meet it in a shuffle.

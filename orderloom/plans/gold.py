@@ -7,6 +7,7 @@ is one whose lines were judged again. Either way, no line is ever counted twice.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from orderloom.operators.demand_features import daily_demand
 from orderloom.operators.kpis import add_to_daily_kpis, daily_kpis
 from orderloom.operators.skew import split_by_touch
 from orderloom.plans.loads import first_unsettled, load_history, loads_reflected
-from orderloom.runtime import materialize
+from orderloom.runtime import concurrently, materialize
+from orderloom.sources import files
 from orderloom.sources.schema import (
     CHURN_SCORING,
     CHURN_TRAINING,
@@ -48,6 +50,15 @@ class _Backlog:
         return F.col("order_month").isin([month for (month,) in months])
 
 
+def update_gold(warehouse: Warehouse, window_days: int = CHURN_WINDOW_DAYS) -> None:
+    """Update the three feature tables side by side, and the stored KPIs if they are kept."""
+    rebuild_training = partial(rebuild_churn_training, window_days=window_days)
+    updates = [update_demand, update_churn_scoring, rebuild_training]
+    if files.exists(warehouse.spark, warehouse.path(STORED_KPIS)):
+        updates.append(update_daily_kpis)
+    concurrently(warehouse.spark, *(partial(update, warehouse) for update in updates))
+
+
 def update_daily_kpis(warehouse: Warehouse) -> None:
     """Upsert the stored copy of the daily KPIs, restating past days that late orders touch."""
 
@@ -86,7 +97,8 @@ def update_churn_scoring(warehouse: Warehouse) -> None:
 def rebuild_churn_training(warehouse: Warehouse, window_days: int = CHURN_WINDOW_DAYS) -> None:
     """Replace the churn training set. Its cutoff follows the latest date, so it is built anew."""
     batch_id = warehouse.require(SILVER)
-    warehouse.replace(CHURN_TRAINING, labelled_snapshots(warehouse.read(SILVER), window_days), batch_id)
+    labelled = labelled_snapshots(warehouse.read(SILVER), window_days)
+    warehouse.replace(CHURN_TRAINING, labelled, batch_id)
 
 
 def _update(

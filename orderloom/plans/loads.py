@@ -73,7 +73,7 @@ def load_history(warehouse: Warehouse) -> list[Load]:
 
 
 def loads_reflected(warehouse: Warehouse, table: Table, history: Sequence[Load]) -> int:
-    """How many loads a table reflects: 0 if it is missing, unfinished or from an earlier refresh."""
+    """How many loads a table reflects: 0 if it is missing, unfinished or from before a refresh."""
     stamp = warehouse.stamp_of(table)
     return next((load.load_no + 1 for load in history if load.batch_id == stamp), 0)
 

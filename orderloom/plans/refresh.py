@@ -1,7 +1,7 @@
 """The full refresh of a warehouse, and the reports that vouch for it."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from orderloom.functions.aggregates import total
 from orderloom.operators.churn_features import CHURN_WINDOW_DAYS
 from orderloom.operators.kpis import daily_kpis
-from orderloom.plans.gold import rebuild_churn_training, update_churn_scoring, update_demand
+from orderloom.plans.gold import update_gold
 from orderloom.plans.loads import land_log
 from orderloom.plans.silver import update_silver
-from orderloom.runtime import concurrently
 from orderloom.sources.csv_log import read_csv_log
 from orderloom.sources.schema import (
     BRONZE,
@@ -49,16 +48,6 @@ def rebuild(warehouse: Warehouse, records: DataFrame, window_days: int = CHURN_W
     update_gold(warehouse, window_days)
 
 
-def update_gold(warehouse: Warehouse, window_days: int = CHURN_WINDOW_DAYS) -> None:
-    """Bring the three feature tables level with silver, side by side."""
-    concurrently(
-        warehouse.spark,
-        partial(update_demand, warehouse),
-        partial(update_churn_scoring, warehouse),
-        partial(rebuild_churn_training, warehouse, window_days),
-    )
-
-
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The name, as ``item``, and the ``row_count`` of each table."""
     counts = (
@@ -84,8 +73,9 @@ def reconcile_layers(warehouse: Warehouse) -> DataFrame:
     """
 
     def layer(name: str, rows: DataFrame, **measures: Column | str) -> DataFrame:
+        totals = {measure: total(value) for measure, value in measures.items()}
         figures = [
-            (total(measures[measure]) if measure in measures else F.lit(None)).cast(kind).alias(measure)
+            totals.get(measure, F.lit(None)).cast(kind).alias(measure)
             for measure, kind in {"orders": "long", "units": "long", "revenue": "double"}.items()
         ]
         return rows.select(F.lit(name).alias("layer"), *figures)

@@ -63,8 +63,8 @@ def _earlier_ids(warehouse: Warehouse, records: DataFrame, pending: list[Load])
         warehouse.scan(table).where(F.col("load_no") < pending[0].load_no).select("order_id")
         for table in (SILVER, QUARANTINE)
     )
-    size = sum(load.records for load in pending)
-    candidates, _ = split_by_touch(silver.union(quarantine), type_records(records), ["order_id"], size)
+    new_ids, size = type_records(records), sum(load.records for load in pending)
+    candidates, _ = split_by_touch(silver.union(quarantine), new_ids, ["order_id"], size)
     return candidates
 
 

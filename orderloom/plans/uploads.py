@@ -20,7 +20,8 @@ def load_uploads(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
     """
     merge_increment(warehouse, position_uploads(read_uploads(uploads)))
 
-    stored = warehouse.scan(SILVER).unionByName(warehouse.scan(QUARANTINE), allowMissingColumns=True)
+    lines, rejects = warehouse.scan(SILVER), warehouse.scan(QUARANTINE)
+    stored = lines.unionByName(rejects, allowMissingColumns=True)
     per_file = stored.groupBy(F.col("_segment").alias("file_id")).agg(
         F.count("*").alias("records"),
         F.count("revenue").alias("clean_lines"),

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.models.demand import fit_demand
 from orderloom.operators.cleansing import clean_lines
+from orderloom.operators.demand_features import build_vocabulary, daily_demand
 from orderloom.operators.positions import position_log
 from orderloom.plans.loads import Batch, land_log
 from orderloom.plans.refresh import rebuild
 from orderloom.plans.silver import update_silver
-from orderloom.runtime import scratch_folder
+from orderloom.plans.training import demand_model_path
+from orderloom.runtime import materialize, scratch_folder
 from orderloom.sources import files
 from orderloom.sources.csv_log import LOG_COLUMNS, write_csv_log
 from orderloom.sources.schema import SILVER, Table
@@ -25,6 +28,18 @@ def log_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return clean_lines(sales_log(spark, sf_dir))
 
 
+def demand_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Clean units per date, store and SKU, materialised because every use reads them again."""
+    return materialize(daily_demand(log_lines(spark, sf_dir)))
+
+
+def saved_demand_model(rows: DataFrame) -> str:
+    """Fit the model on all demand rows, save it with its vocabulary, and return its folder."""
+    folder = demand_model_path(scratch_folder(rows.sparkSession))
+    fit_demand(rows, build_vocabulary(rows)).save(folder)
+    return folder
+
+
 def exported_log(spark: SparkSession, sf_dir: str) -> str:
     """Hand the log over as CSV files, and return their folder."""
     folder = files.join(scratch_folder(spark), "log")

@@ -38,9 +38,14 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into shared storage, where it outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once into a scratch table in shared storage, where it outlives any executor.
+
+    Unlike a checkpoint, the table lets later steps skip columns and know its true size.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark)
+    df.write.mode("append").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -17,10 +17,11 @@ from orderloom.runtime import literal_table
 
 LOG_COLUMNS = ("line_no", *SALES_COLUMNS)
 
-# RFC 4180: a quote inside a field is doubled, and a backslash is an ordinary character.
+# RFC 4180: a quote inside a field is doubled, and neither backslash nor NUL escapes anything.
 DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -34,7 +35,7 @@ _LAST_LINE = 2**63 - 1
 def write_csv_log(records: DataFrame, folder: str, append: bool = False) -> None:
     """Export records into a new folder, or ``append`` files to one. Nothing is ever replaced."""
     writer = records.write.options(**DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE)
-    writer.csv(folder, mode="append" if append else "errorifexists", quoteAll=True)
+    writer.csv(folder, mode="append" if append else "errorifexists")
 
 
 def read_csv_log(

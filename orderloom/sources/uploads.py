@@ -17,7 +17,7 @@ UPLOAD_COLUMNS = (*SALES_COLUMNS, "note")
 # and a stray quote inside a field is taken as text.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def read_uploads(uploads: DataFrame, columns: Sequence[str] = UPLOAD_COLUMNS) -> DataFrame:
@@ -27,12 +27,10 @@ def read_uploads(uploads: DataFrame, columns: Sequence[str] = UPLOAD_COLUMNS) ->
     that a record or the header lacks, are null; surplus fields and empty lines are dropped.
     """
     passed = [name for name in uploads.columns if name != "file_text"]
-    text = F.col("file_text")
-    body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     header = F.transform(_split_fields(F.get("records", 0)), _unquote)
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns))
     records = (
-        uploads.withColumn("records", F.array_remove(F.regexp_extract_all(body, F.lit(_RECORD)), ""))
+        uploads.withColumn("records", _split_records(F.col("file_text")))
         .withColumn("header", header)
         .withColumn("places", places)
         .select(*passed, "places", F.posexplode("records").alias("record_no", "record"))
@@ -50,6 +48,11 @@ def read_uploads(uploads: DataFrame, columns: Sequence[str] = UPLOAD_COLUMNS) ->
     )
 
 
+def _split_records(text: Column) -> Column:
+    body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return F.array_remove(F.regexp_extract_all(body, F.lit(_RECORD)), "")
+
+
 def _split_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
 

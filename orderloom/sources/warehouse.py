@@ -6,6 +6,7 @@ that is behind or was left half-written.
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,21 @@ class Warehouse:
             return self.spark.read.parquet(self.path(table)).drop(*table.hidden, *table.partitions)
         return self.scan(table).select(*table.columns)
 
+    def read_period(self, table: Table, start: date | None, end: date | None) -> DataFrame:
+        """The rows of a monthly table from ``start`` to ``end``, or all unless both are given.
+
+        The folders of other months are not opened.
+        """
+        if start is None or end is None:
+            return self.read(table)
+        first, last = F.lit(start), F.lit(end)
+        return (
+            self.scan(table)
+            .where(F.col("order_month").between(year_month(first), year_month(last)))
+            .where(F.col("order_date").between(first, last))
+            .select(*table.columns)
+        )
+
     def stamp_of(self, table: Table) -> str:
         """The batch id that a table reflects; empty if it is missing or unfinished."""
         return files.read_note(self.spark, files.join(self.path(table), _STAMP_FILE))

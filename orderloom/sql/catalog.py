@@ -21,7 +21,9 @@ def table_names(console: SqlConsole, layers: tuple[str, ...] = ANALYST_LAYERS) -
 def list_tables(console: SqlConsole, layers: tuple[str, ...] = ANALYST_LAYERS) -> DataFrame:
     """The tables and views in these layers, numbered by name, with their row counts."""
     return _stacked(
-        console.run(f"SELECT ? AS place, ? AS table_name, count(*) AS row_count FROM {name}", [place, name])
+        console.run(f"SELECT count(*) AS row_count FROM {name}").select(
+            F.lit(place).alias("place"), F.lit(name).alias("table_name"), "row_count"
+        )
         for place, name in enumerate(table_names(console, layers), start=1)
     )
 

@@ -50,7 +50,21 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             raise AssertionError(f"{field.name} differs in {len(different)} rows: {different[:5]}")
 
 
+def in_order(rows) -> list[tuple]:
+    """Rows as sorted tuples, nulls first."""
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
-    """The rows as sorted tuples, nulls first."""
-    rows = map(tuple, df.select(*columns or df.columns).collect())
-    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+    """All columns of a DataFrame, or the named ones, as sorted tuples."""
+    return in_order(df.select(*columns or df.columns).collect())
+
+
+def files_under(folder: str | Path) -> dict[Path, int]:
+    """Every file below a folder with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
