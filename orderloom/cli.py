@@ -26,7 +26,7 @@ from orderloom.sources.csv_log import stream_csv_log, write_csv_log
 from orderloom.sources.schema import DEMAND
 from orderloom.sources.warehouse import Warehouse
 from orderloom.sql.catalog import list_tables
-from orderloom.sql.console import SqlConsole, StatementBlocked, StatementRefused
+from orderloom.sql.console import SqlConsole, StatementRefused
 from orderloom.sql.statements import TOP_STORES
 from orderloom.streaming.sales import ingest_sales
 
@@ -211,5 +211,5 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.write.parquet(args.output)
         elif result is not None:
             result.show(args.show, truncate=False)
-    except (AnalysisException, FileNotFoundError, StatementBlocked, StatementRefused) as error:
+    except (AnalysisException, OSError, StatementRefused) as error:
         raise SystemExit(f"orderloom: {error}") from None

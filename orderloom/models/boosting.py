@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from orderloom.runtime import shared_folder
 from orderloom.sources import files
 
-# Every level of every tree is one pass over the training rows. Tasks smaller than this cost more
-# to schedule than to run, and larger ones than that hold up the pass.
-MIN_ROWS_PER_TASK = 25_000
+# Every level of every tree is one pass over the training rows, in which starting a task and merging
+# its result costs about as much as reading this many rows.
+TASK_COST_IN_ROWS = 6_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 # Absurd but valid prices can add up to infinity, which MLlib refuses as a feature.
@@ -61,9 +61,8 @@ def laid_out(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     The fixed order makes MLlib's row sampling repeat, whatever order the input was stored in.
     """
     shared_folder(rows.sparkSession)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, row_count // MIN_ROWS_PER_TASK)
-    tasks = max(worthwhile, math.ceil(row_count / MAX_ROWS_PER_TASK))
+    quickest = math.isqrt(row_count // TASK_COST_IN_ROWS)
+    tasks = max(quickest, math.ceil(row_count / MAX_ROWS_PER_TASK))
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys).checkpoint()
 
 
@@ -75,6 +74,7 @@ def save_bundle(
     **tables: DataFrame,
 ) -> None:
     """Replace the model in ``folder``. The manifest is written last, and marks it as complete."""
+    files.claim(spark, folder, [_MANIFEST_FILE, _TREES_FOLDER, *tables])
     manifest_path = files.join(folder, _MANIFEST_FILE)
     files.write_note(spark, manifest_path, "")
     if trees is not None:

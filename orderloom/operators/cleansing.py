@@ -7,6 +7,7 @@ ones: a resend never silently replaces what was logged first.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from orderloom.operators.ranking import first_occurrences, number_occurrences
 
 LOG_ORDER = ("line_no",)
 
-READERS = {
+_READERS = {
     "order_id": blank_to_null,
     "order_date": parse_date,
     "store_id": normalize_code,
@@ -66,7 +67,8 @@ DUPLICATE_RULE = Rule("duplicate_order_id", "order_id", lambda _: F.col("rn") >
 RULES = (*FIELD_RULES, DUPLICATE_RULE)
 
 
-def first_failure(rules: Sequence[Rule] = RULES) -> Column:
+@cache
+def first_failure(rules: tuple[Rule, ...] = RULES) -> Column:
     """The reason of the first rule that a typed record breaks; null if it breaks none."""
     return F.coalesce(*(F.when(rule.fails(), rule.reason) for rule in rules))
 
@@ -76,9 +78,15 @@ def line_revenue() -> Column:
     return F.col("quantity") * F.col("unit_price")
 
 
+@cache
+def typed(field: str) -> Column:
+    """The typed, normalised value of a raw sales column. These large expressions are built once."""
+    return _READERS[field](F.col(field))
+
+
 def type_records(raw: DataFrame) -> DataFrame:
-    """Replace the six text columns by their typed, normalised values. Other columns stay."""
-    return raw.withColumns({name: read(F.col(name)) for name, read in READERS.items()})
+    """Replace the six text columns by their typed values. Other columns stay."""
+    return raw.withColumns({field: typed(field) for field in _READERS})
 
 
 def stage_records(

@@ -7,9 +7,11 @@ Which record of an order id came first decides which one is kept. A record's *po
 Source      ``_segment``                     ``line_no``         ``_source``
 ==========  ===============================  ==================  ===============
 Sales log   before every other segment       its line number     null
-Delivery    arrival time, in microseconds    its arrival number  the delivery id
 Upload      the file's number                its record number   the file's name
+Delivery    arrival time, in microseconds    its arrival number  the delivery id
 ==========  ===============================  ==================  ===============
+
+Where one warehouse takes several kinds of source, they rank in the order of this table.
 """
 
 from pyspark.sql import Column, DataFrame

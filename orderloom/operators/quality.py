@@ -10,13 +10,13 @@ from orderloom.functions.parsing import has_fraction, is_day_first
 from orderloom.operators.cleansing import (
     DUPLICATE_RULE,
     FIELD_RULES,
-    READERS,
     RULES,
     clean_lines,
     first_failure,
     judge_records,
     rejected,
     type_records,
+    typed,
 )
 from orderloom.operators.kpis import latest_date
 from orderloom.operators.positions import is_from_log
@@ -73,7 +73,7 @@ def repair_summary(raw: DataFrame) -> DataFrame:
     """How many clean lines needed each kind of repair. A line can count under several."""
 
     def rewritten(field: str) -> Column:
-        return READERS[field](F.col(field)) != F.col(field)
+        return typed(field) != F.col(field)
 
     repairs = {
         "order_id_trimmed": rewritten("order_id"),

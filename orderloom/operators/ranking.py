@@ -70,19 +70,12 @@ def number_occurrences(
     those. Ordinary keys take one shuffle. Hot keys, such as a placeholder id, are cut into slices,
     and rows without a key are scattered.
     """
-    has_key = F.col(key).isNotNull()
-    is_hot = find_hot_keys(df.where(has_key), [key])
-    if earlier is not None:
-        earlier = earlier.where(has_key)
+    is_hot = find_hot_keys(df, [key], with_nulls=False)
     if is_hot is None:
         return _number_ordinary(df, key, order, name, earlier)
-
-    def part(condition: Column) -> tuple:
-        before = None if earlier is None else earlier.where(condition)
-        return df.where(condition), key, order, name, before
-
-    is_hot &= has_key
-    return _number_ordinary(*part(~is_hot)).unionByName(_number_hot(*part(is_hot)))
+    hot_earlier = None if earlier is None else earlier.where(is_hot)
+    hot = _number_hot(df.where(is_hot), key, order, name, hot_earlier)
+    return _number_ordinary(df.where(~is_hot), key, order, name, earlier).unionByName(hot)
 
 
 def _number_ordinary(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.columns import SALES_COLUMNS
 from orderloom.functions.aggregates import row_array, total
 from orderloom.functions.text import trim_spaces
-from orderloom.operators.cleansing import READERS
+from orderloom.operators.cleansing import typed
 from orderloom.operators.date_ranges import join_ranges
 
 # 2**14 HyperLogLog registers: at most 16 KB per sketch, with a standard error of 0.8%.
@@ -42,10 +42,10 @@ def stores_in_ranges(sketches: DataFrame, ranges: DataFrame) -> DataFrame:
 def feature_quantiles(
     df: DataFrame, features: Sequence[str], percents: Sequence[int] = (1, 10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Percentiles of each store feature, within 0.01% of rank. No rows if there are no stores."""
+    """Percentiles of each store feature, within 0.05% of rank. No rows if there are no stores."""
     shares = [percent / 100 for percent in percents]
     summaries = row_array(
-        {"feature": name, "values": F.percentile_approx(F.col(name).cast("double"), shares, 10_000)}
+        {"feature": name, "values": F.percentile_approx(F.col(name).cast("double"), shares, 2_000)}
         for name in features
     )
     return (
@@ -67,8 +67,7 @@ def heavy_keys(
     """
     tracked = F.lit(round(10 / share))
     values = row_array(
-        {"key_name": key, "key_value": F.coalesce(READERS[key](F.col(key)), F.lit(""))}
-        for key in keys
+        {"key_name": key, "key_value": F.coalesce(typed(key), F.lit(""))} for key in keys
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (

@@ -18,16 +18,16 @@ PROBE_FRACTION = 0.01
 _FIELD_BYTES = 16
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
+def find_hot_keys(df: DataFrame, keys: Sequence[str], with_nulls: bool = True) -> Column | None:
     """A predicate for the keys that are too frequent for one task, or None if there are none.
 
     The frequencies are estimated from the key columns of 1% of the rows. Only the heaviest
     thousand keys are named, so any other key holds at most about 0.1% of the rows.
     """
     fingerprint = F.xxhash64(*keys)
+    probe = df.select(*keys).sample(PROBE_FRACTION, seed=0)
     heaviest = (
-        df.select(*keys)
-        .sample(PROBE_FRACTION, seed=0)
+        (probe if with_nulls else probe.dropna())
         .groupBy(fingerprint.alias("fingerprint"))
         .count()
         .where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)

@@ -22,7 +22,7 @@ from orderloom.operators.demand_features import daily_demand
 from orderloom.operators.kpis import add_to_daily_kpis, daily_kpis
 from orderloom.operators.skew import split_by_touch
 from orderloom.plans.loads import first_unsettled, load_history, loads_reflected
-from orderloom.runtime import concurrently, materialize
+from orderloom.runtime import concurrently, materialize, scratch_scope
 from orderloom.sources import files
 from orderloom.sources.schema import (
     CHURN_SCORING,
@@ -101,6 +101,7 @@ def rebuild_churn_training(warehouse: Warehouse, window_days: int = CHURN_WINDOW
     warehouse.replace(CHURN_TRAINING, labelled, batch_id)
 
 
+@scratch_scope()
 def _update(
     warehouse: Warehouse,
     table: Table,

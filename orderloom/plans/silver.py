@@ -16,7 +16,7 @@ from orderloom.plans.loads import (
     load_history,
     loads_reflected,
 )
-from orderloom.runtime import concurrently
+from orderloom.runtime import concurrently, scratch_scope
 from orderloom.sources.schema import BRONZE, QUARANTINE, SILVER, Table
 from orderloom.sources.warehouse import Warehouse
 
@@ -31,6 +31,7 @@ def merge_increment(warehouse: Warehouse, records: DataFrame) -> None:
     update_silver(warehouse)
 
 
+@scratch_scope()
 def update_silver(warehouse: Warehouse) -> None:
     """Judge the bronze loads that silver and quarantine do not reflect yet.
 

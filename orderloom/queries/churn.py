@@ -125,6 +125,11 @@ def churn_out_of_time_test(spark: SparkSession, sf_dir: str) -> DataFrame:
     return churn_validation.out_of_time_test(log_lines(spark, sf_dir))
 
 
+def risk_band_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the bands mean what they say: predicted and real churn in the out-of-time test."""
+    return risk.band_calibration(churn_out_of_time_test(spark, sf_dir))
+
+
 def gold_churn_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store a churn probability and a Low, Medium or High risk band for every store."""
     return _stored_scores(_sales(spark, sf_dir))

@@ -12,7 +12,7 @@ from orderloom.plans.silver import merge_increment
 from orderloom.queries.inputs import cleansed_warehouse, sales_log
 from orderloom.queries.shared_sql import DAILY, DEMAND_ROWS, GROWN_LOG, LATEST, LOG
 from orderloom.runtime import materialize
-from orderloom.sources.schema import DEMAND, SILVER, STORED_KPIS
+from orderloom.sources.schema import CHURN_SCORING, DEMAND, SILVER, STORED_KPIS
 from orderloom.sources.tables import read_table
 from orderloom.streaming.replay import consecutive_pieces
 
@@ -25,20 +25,37 @@ def _grown_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     return log_then_deliveries(sales_log(spark, sf_dir), read_table(spark, sf_dir, "late_sales"))
 
 
-def merge_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge the deliveries into stored silver in two increments; an id's first record stays."""
+def _increments(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
+    return consecutive_pieces(_deliveries(spark, sf_dir), F.col("_segment"))
+
+
+def _merged_silver(spark: SparkSession, sf_dir: str, increments: list[DataFrame]) -> DataFrame:
     warehouse = cleansed_warehouse(spark, sf_dir)
-    for increment in consecutive_pieces(_deliveries(spark, sf_dir), F.col("_segment")):
+    for increment in increments:
         merge_increment(warehouse, increment)
     return warehouse.scan(SILVER).select(*LINE_COLUMNS, F.col("_source").alias("delivery_id"))
 
 
+def merge_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge the deliveries into stored silver in two increments; an id's first record stays."""
+    return _merged_silver(spark, sf_dir, _increments(spark, sf_dir))
+
+
 MERGED_SILVER_SQL = f"""
 WITH {GROWN_LOG}
 SELECT order_id, order_date, store_id, sku, quantity, unit_price, revenue, delivery_id
 FROM clean_grown"""
 
 
+def merge_overtaken_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge the newer half of the deliveries before the older half, as after an outage.
+
+    Lines that were accepted too early give way to the records that really came first, so silver
+    ends up exactly as in ``merge_deliveries``.
+    """
+    return _merged_silver(spark, sf_dir, _increments(spark, sf_dir)[::-1])
+
+
 def delivery_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per delivery: what was accepted, duplicated or otherwise rejected, and how late it came."""
     return quality.delivery_quality(_grown_log(spark, sf_dir))
@@ -92,16 +109,15 @@ def upsert_demand_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = cleansed_warehouse(spark, sf_dir)
     gold.update_demand(warehouse)
     merge_increment(warehouse, _deliveries(spark, sf_dir))
-    gold.update_demand(warehouse)
 
-    delivered = warehouse.scan(SILVER).where(F.col("load_no") > 0)
-    added = delivered.groupBy(*DEMAND_KEY).agg(F.sum("quantity").alias("added"))
-    units_before = F.nullifzero(F.col("units") - F.col("added")).alias("units_before")
-    return (
-        warehouse.read(DEMAND)
-        .join(added, list(DEMAND_KEY))
-        .select(*DEMAND_KEY, "units", units_before, *CALENDAR_FEATURES)
-    )
+    key = list(DEMAND_KEY)
+    delivered = warehouse.scan(SILVER).where(F.col("load_no") > 0).select(key).distinct()
+    stored = warehouse.read(DEMAND).select(*key, F.col("units").alias("units_before"))
+    before = materialize(delivered.join(stored, key, "left"))
+
+    gold.update_demand(warehouse)
+    changed = warehouse.read(DEMAND).join(before, key)
+    return changed.select(*key, "units", "units_before", *CALENDAR_FEATURES)
 
 
 UPSERTED_DEMAND_SQL = f"""
@@ -113,6 +129,23 @@ FROM clean_grown LEFT JOIN demand USING (order_date, store_id, sku)
 GROUP BY order_date, store_id, sku HAVING count(delivery_id) > 0"""
 
 
+def upsert_churn_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Add the deliveries to every store's stored churn features without rereading its history."""
+    warehouse = cleansed_warehouse(spark, sf_dir)
+    gold.update_churn_scoring(warehouse)
+    merge_increment(warehouse, _deliveries(spark, sf_dir))
+    gold.update_churn_scoring(warehouse)
+    return warehouse.read(CHURN_SCORING)
+
+
+UPSERTED_CHURN_SCORING_SQL = f"""
+WITH {GROWN_LOG}
+SELECT store_id, max(max(order_date)) OVER () AS "asof", count(*) AS order_count,
+       sum(revenue) AS lifetime_spend, avg(revenue) AS avg_basket_size,
+       "asof" - max(order_date) AS days_since_last_order
+FROM clean_grown GROUP BY store_id"""
+
+
 def late_churn_label_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stores whose churn training rows were wrong or missing because orders arrived late."""
     lines = clean_lines(_grown_log(spark, sf_dir), POSITION)

@@ -12,7 +12,7 @@ from orderloom.plans.silver import update_silver
 from orderloom.plans.training import demand_model_path
 from orderloom.runtime import materialize, scratch_folder
 from orderloom.sources import files
-from orderloom.sources.csv_log import LOG_COLUMNS, write_csv_log
+from orderloom.sources.csv_log import LOG_COLUMNS, read_csv_log, write_csv_log
 from orderloom.sources.schema import SILVER, Table
 from orderloom.sources.tables import read_table
 from orderloom.sources.warehouse import Warehouse
@@ -75,7 +75,7 @@ def cleansed_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
 
 
 def full_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
-    """A new warehouse with every table of a refresh."""
+    """A new warehouse, refreshed from the log as CSV."""
     warehouse = new_warehouse(spark)
-    rebuild(warehouse, position_log(sales_log(spark, sf_dir)))
+    rebuild(warehouse, read_csv_log(spark, exported_log(spark, sf_dir)))
     return warehouse

@@ -1,8 +1,10 @@
 """Session plumbing: shared scratch space, checkpoints and jobs that run side by side."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -15,6 +17,8 @@ from orderloom.sources import files
 
 MAX_CONCURRENT_JOBS = 8
 
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``, enabled for checkpoints.
@@ -33,8 +37,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in shared storage that lives as long as this application."""
-    return files.make_temporary_folder(spark, shared_folder(spark))
+    """A new folder in shared storage. It lasts to the end of its scope, or of the application."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    if scope := _scratch_scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch folders made in a block, or in a decorated job, as soon as it ends.
+
+    For jobs that store all their results. It keeps a long-running stream from piling up scratch.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -51,10 +69,12 @@ def materialize(df: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side and return their results in the given order.
 
-    The jobs inherit the caller's job group and scheduler pool, so they can be cancelled together.
+    The jobs inherit the caller's scratch scope, scheduler pool and job group, so they can be
+    cancelled together.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheriting(job)) for job in jobs]
         return [job.result() for job in running]
 
 

@@ -12,7 +12,10 @@ def local_session(cores: int, memory: str = "4g") -> SparkSession:
     """A session on this machine, sized for its cores rather than for a cluster."""
     settings = {
         "spark.driver.memory": memory,
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:InitialRAMPercentage=10",
         "spark.sql.shuffle.partitions": cores,
+        # Local files are cheap to open, so inputs of a few megabytes are worth splitting.
+        "spark.sql.files.openCostInBytes": "512k",
         "spark.ui.enabled": False,
         "spark.ui.showConsoleProgress": False,
     }

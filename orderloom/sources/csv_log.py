@@ -29,8 +29,6 @@ DIALECT = {
 # A file whose fields may span lines is read by one task, so exports keep their files small.
 RECORDS_PER_FILE = 2_000_000
 
-_LAST_LINE = 2**63 - 1
-
 
 def write_csv_log(records: DataFrame, folder: str, append: bool = False) -> None:
     """Export records into a new folder, or ``append`` files to one. Nothing is ever replaced."""
@@ -73,14 +71,20 @@ def stream_csv_log(
 
 
 def _positioned(text: DataFrame) -> DataFrame:
-    """Type the position columns. A record with an unreadable line number counts as the last."""
+    """Type the position columns.
+
+    A record with an unreadable line number follows the rest of the log, and its content stands in
+    for the number, so that it is not mistaken for another such record.
+    """
     segment, source = (
         F.col(name) if name in text.columns else F.lit(None) for name in ("_segment", "_source")
     )
+    line_no = F.col("line_no").try_cast("long")
+    log_segment = F.when(line_no.isNull(), LAST_LOG_SEGMENT).otherwise(FIRST_LOG_SEGMENT)
     return text.withColumns(
         {
-            "line_no": F.coalesce(F.col("line_no").try_cast("long"), F.lit(_LAST_LINE)),
-            "_segment": F.coalesce(segment.try_cast("long"), F.lit(FIRST_LOG_SEGMENT)),
+            "line_no": F.coalesce(line_no, F.xxhash64(*LOG_COLUMNS)),
+            "_segment": F.coalesce(segment.try_cast("long"), log_segment),
             "_source": source.cast("string"),
         }
     )

@@ -1,10 +1,13 @@
 """Small file operations through Hadoop, so that they work on any storage that Spark can write."""
 
 import uuid
+from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_CLAIM_FILE = "_ORDERLOOM"
+
 
 def join(folder: str, *names: str) -> str:
     """A path or URI below ``folder``."""
@@ -44,10 +47,30 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a new name in ``parent``. It is removed when the application ends."""
-    path = join(parent, f"orderloom-{uuid.uuid4().hex}")
-    system, target = _resolve(spark, path)
-    system.mkdirs(target)
-    system.deleteOnExit(target)
-    return path
+def claim(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """Reserve these ``names`` in ``folder`` for this library, whose jobs replace them on every run.
+
+    Refuses if something else already goes by one of them, so a mistyped path destroys nothing.
+    """
+    marker = join(folder, _CLAIM_FILE)
+    if exists(spark, marker):
+        return
+    taken = [name for name in names if exists(spark, join(folder, name))]
+    if taken and not exists(spark, marker):
+        raise FileExistsError(f"{join(folder, taken[0])} exists and was not written by orderloom.")
+    write_note(spark, marker, "")
+
+
+class TemporaryFolder:
+    """A newly created folder in ``parent``, removed on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = join(parent, f"orderloom-{uuid.uuid4().hex}")
+        self._system, self._created = _resolve(spark, self.path)
+        self._system.mkdirs(self._created)
+        self._system.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._created, True)
+        self._system.cancelDeleteOnExit(self._created)

@@ -105,6 +105,7 @@ class Warehouse:
             self.stamp(table, "")
 
     def _writer(self, table: Table, rows: DataFrame, folders: tuple[str, ...]) -> DataFrameWriter:
+        files.claim(self.spark, self.location, (known.name for known in QUERYABLE_TABLES))
         if "order_month" in folders:
             # Rebalancing gives a month few, full files, and still splits a large month among tasks.
             rows = rows.withColumn("order_month", year_month(F.col("order_date")))

@@ -9,6 +9,10 @@ from orderloom.sources.warehouse import Warehouse
 from tests import samples
 
 
+def pytest_addoption(parser):
+    parser.addoption("--full-models", action="store_true", help="fit every tree of the models")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=8, memory="6g")
@@ -23,12 +27,16 @@ def spark():
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
-    """Folders of input tables: the supplied sample, hand-built awkward rows, and no rows at all."""
+    """Folders of input tables: two supplied samples, hand-built awkward rows, and no rows."""
     awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
     samples.write_awkward_tables(awkward)
     samples.write_empty_tables(empty)
-    supplied = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    return {"supplied": supplied, "awkward": str(awkward), "empty": str(empty)}
+    return {
+        "supplied": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"),
+        "larger": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
+        "awkward": str(awkward),
+        "empty": str(empty),
+    }
 
 
 @pytest.fixture

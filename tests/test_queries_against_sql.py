@@ -28,6 +28,8 @@ SQL = {
     layers.gold_churn_features: layers.CHURN_FEATURES_SQL,
     layers.gold_churn_scoring: layers.CHURN_SCORING_SQL,
     deliveries.merge_deliveries: deliveries.MERGED_SILVER_SQL,
+    deliveries.merge_overtaken_deliveries: deliveries.MERGED_SILVER_SQL,
+    deliveries.upsert_churn_scoring: deliveries.UPSERTED_CHURN_SCORING_SQL,
     deliveries.delivery_quality: deliveries.DELIVERY_QUALITY_SQL,
     deliveries.upsert_daily_kpis: deliveries.UPSERTED_KPIS_SQL,
     deliveries.upsert_demand_features: deliveries.UPSERTED_DEMAND_SQL,
@@ -35,6 +37,7 @@ SQL = {
     streams.stream_silver_sales: layers.SILVER_SALES_SQL,
     streams.stream_daily_kpis: layers.DAILY_KPIS_SQL,
     streams.stream_store_snapshot: layers.CHURN_SCORING_SQL,
+    streams.stream_demand_features: layers.DEMAND_FEATURES_SQL,
     streams.stream_rejection_counts: streams.ARRIVAL_OUTCOMES_SQL,
     analyst_sql.top_stores: analyst_sql.TOP_STORES_SQL,
     analyst_sql.sql_with_parameters: analyst_sql.MONTHLY_SKU_SALES_SQL,

@@ -1,5 +1,7 @@
 """The full refresh: what it stores, what it replaces, and how it recovers."""
 
+from pathlib import Path
+
 import pytest
 
 from orderloom.columns import POSITION
@@ -11,7 +13,7 @@ from orderloom.plans.refresh import refresh_warehouse
 from orderloom.plans.silver import merge_increment
 from orderloom.sources.csv_log import write_csv_log
 from orderloom.sources.schema import BRONZE, CHURN_TRAINING, DEMAND, QUARANTINE, SILVER
-from tests.comparing import plan_of, rows_of
+from tests.comparing import files_under, plan_of, rows_of
 from tests.samples import day, log_of, record
 from tests.stopping import Stop, stopped_before_writing
 
@@ -71,6 +73,15 @@ def test_a_stopped_refresh_is_noticed_and_a_rerun_completes_it(warehouse, refres
     assert has_tables(warehouse)
 
 
+def test_a_folder_that_something_else_wrote_is_never_replaced(warehouse, refresh):
+    foreign = Path(warehouse.path(SILVER), "precious.txt")
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("keep")
+    with pytest.raises(FileExistsError, match="not written by orderloom"):
+        refresh(RECORDS)
+    assert list(files_under(warehouse.location)) == [foreign]
+
+
 def test_nothing_is_merged_into_a_half_refreshed_warehouse(spark, warehouse, refresh, monkeypatch):
     def stop(*_):
         raise Stop

@@ -104,6 +104,12 @@ def test_the_call_list_can_show_all_bands(scores):
     assert rows_of(risk.call_list(scores, only_high=False), "place", "store_id") == ranking
 
 
+def test_calibration_puts_real_churn_beside_the_predicted(scores):
+    tested = scores.withColumn("churned", (F.col("store_id") == "S1").cast("int"))
+    expected = [("High", 2, 0.75, 0.5), ("Low", 1, 0.25, 0.0), ("Medium", 0, None, None)]
+    assert rows_of(risk.band_calibration(tested)) == expected
+
+
 def test_revenue_at_risk(lines, scores):
     expected = [("K1", 4, 270.0, 120.0, 102.5), ("K2", 1, 30.0, 0.0, 7.5)]
     assert rows_of(risk.revenue_at_risk(lines, scores)) == expected
