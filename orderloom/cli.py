@@ -24,10 +24,13 @@ from orderloom.runtime import literal_table
 from orderloom.session import cluster_session, local_session
 from orderloom.sources.csv_log import stream_csv_log, write_csv_log
 from orderloom.sources.schema import DEMAND
+from orderloom.sources.tables import stream_table
 from orderloom.sources.warehouse import Warehouse
 from orderloom.sql.catalog import list_tables
 from orderloom.sql.console import SqlConsole, StatementRefused
 from orderloom.sql.statements import TOP_STORES
+from orderloom.streaming.forecasts import answer_requests
+from orderloom.streaming.monitoring import monitor_deliveries
 from orderloom.streaming.sales import ingest_sales
 
 Arguments = argparse.Namespace
@@ -79,6 +82,13 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     ingest_sales(records, warehouse, args.checkpoint, updates, args.interval).awaitTermination()
 
 
+def monitor(spark: SparkSession, args: Arguments) -> None:
+    """Follow a folder of deliveries, counting records per arrival day and outcome."""
+    deliveries = stream_table(spark, args.input, "late_sales")
+    warehouse = Warehouse(spark, args.warehouse)
+    monitor_deliveries(deliveries, warehouse, args.checkpoint, args.interval).awaitTermination()
+
+
 def rescore(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score every store again with the saved churn model."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -98,6 +108,14 @@ def answer(spark: SparkSession, args: Arguments) -> DataFrame:
     return _demand_model(spark, args).answer(without_retries(spark.read.parquet(args.input)))
 
 
+def respond(spark: SparkSession, args: Arguments) -> None:
+    """Follow a folder of requests, answering each once."""
+    requests = stream_table(spark, args.input, "forecast_requests")
+    model_path = training.demand_model_path(args.models)
+    query = answer_requests(requests, model_path, args.answers, args.checkpoint, args.interval)
+    query.awaitTermination()
+
+
 def forecast(spark: SparkSession, args: Arguments) -> DataFrame:
     """Forecast the coming days for one store and SKU, or for every pair that has sold."""
     model = _demand_model(spark, args)
@@ -148,6 +166,7 @@ _ARGUMENTS = {
     "--csv": {"required": True, "help": "CSV log: a file or a folder of files"},
     "--models": {"required": True, "help": "folder of the saved models"},
     "--input": {"required": True, "help": "Parquet table to read"},
+    "--answers": {"required": True, "help": "folder of the answers"},
     "--checkpoint": {"required": True, "help": "shared folder for the progress of the stream"},
     "--interval": {"help": "keep running with this pause, such as '5 minutes'"},
     "--window-days": {"type": _positive, "default": CHURN_WINDOW_DAYS, "help": "churn window"},
@@ -172,9 +191,11 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], str] = {
     merge: "--input --warehouse --window-days",
     upload: "--input --warehouse --window-days",
     stream: "--csv --warehouse --checkpoint --interval",
+    monitor: "--input --warehouse --checkpoint --interval",
     rescore: "--warehouse --models",
     predict: "--models --store --sku --date",
     answer: "--models --input",
+    respond: "--models --input --answers --checkpoint --interval",
     forecast: "--warehouse --models --pair --days",
     report: "panel --warehouse --start --end",
     reconcile: "--warehouse",

@@ -2,7 +2,7 @@
 
 Each update adds only the lines of the loads that its table does not reflect yet, and does nothing
 if there are none. A table that is missing or was left half-written is built from all of silver, as
-is one whose lines were judged again. Either way, no line is ever counted twice.
+is one that holds a line which silver has since withdrawn. No line is ever counted twice.
 """
 
 from collections.abc import Callable
@@ -69,7 +69,7 @@ def update_daily_kpis(warehouse: Warehouse) -> None:
         kpis = add_to_daily_kpis(warehouse.read(STORED_KPIS), backlog.new_lines, counted)
         warehouse.replace(STORED_KPIS, materialize(kpis), backlog.batch_id)
 
-    _update(warehouse, STORED_KPIS, daily_kpis, add)
+    _update(warehouse, STORED_KPIS, daily_kpis, add, tally=("orders", F.lit(1)))
 
 
 def update_demand(warehouse: Warehouse) -> None:
@@ -81,7 +81,7 @@ def update_demand(warehouse: Warehouse) -> None:
         rows = daily_demand(backlog.new_lines, previous=touched).unionByName(kept)
         warehouse.replace_partitions(DEMAND, rows, backlog.batch_id)
 
-    _update(warehouse, DEMAND, daily_demand, add)
+    _update(warehouse, DEMAND, daily_demand, add, tally=("units", F.col("quantity")))
 
 
 def update_churn_scoring(warehouse: Warehouse) -> None:
@@ -91,7 +91,7 @@ def update_churn_scoring(warehouse: Warehouse) -> None:
         snapshot = current_snapshot(backlog.new_lines, previous=warehouse.read(CHURN_SCORING))
         warehouse.replace(CHURN_SCORING, snapshot, backlog.batch_id)
 
-    _update(warehouse, CHURN_SCORING, current_snapshot, add)
+    _update(warehouse, CHURN_SCORING, current_snapshot, add, tally=("order_count", F.lit(1)))
 
 
 def rebuild_churn_training(warehouse: Warehouse, window_days: int = CHURN_WINDOW_DAYS) -> None:
@@ -107,7 +107,13 @@ def _update(
     table: Table,
     build: Callable[[DataFrame], DataFrame],
     add: Callable[[_Backlog], None],
+    tally: tuple[str, Column],
 ) -> None:
+    """``add`` the new lines to a table, or ``build`` it anew.
+
+    ``tally`` is a column of the table and what each line contributes to it. After earlier loads
+    were judged again, the two sums still agree exactly if none of their lines was withdrawn.
+    """
     batch_id = warehouse.require(SILVER)
     if warehouse.stamp_of(table) == batch_id:
         return
@@ -118,9 +124,16 @@ def _update(
 
     lines = warehouse.scan(SILVER).where(F.col("load_no") < len(history))
     settled = loads_reflected(warehouse, table, history)
-    if settled == 0 or first_unsettled(history, settled) < settled:
-        warehouse.replace(table, build(lines), batch_id)
-        return
     is_new = F.col("load_no") >= settled
-    new_records = sum(load.records for load in history[settled:])
-    add(_Backlog(lines.where(~is_new), lines.where(is_new), new_records, batch_id))
+
+    def lost_lines() -> bool:
+        stored, per_line = (F.sum(value).alias("tally") for value in tally)
+        return first_unsettled(history, settled) < settled and (
+            warehouse.read(table).agg(stored).first() != lines.where(~is_new).agg(per_line).first()
+        )
+
+    if settled == 0 or lost_lines():
+        warehouse.replace(table, build(lines), batch_id)
+    else:
+        new_records = sum(load.records for load in history[settled:])
+        add(_Backlog(lines.where(~is_new), lines.where(is_new), new_records, batch_id))

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def cluster_session() -> SparkSession:
     """The session that ``spark-submit`` and the cluster's defaults describe."""
@@ -24,6 +26,8 @@ def local_session(cores: int, memory: str = "4g") -> SparkSession:
 
 def _builder() -> SparkSession.Builder:
     settings = {
+        # Answered request ids are kept for good, which is too much state for the heap.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
         # A refresh generates more classes than the default cache of 100 can hold.
         "spark.sql.codegen.cache.maxEntries": 2000,
         # Recording the Python call site of each expression doubles the cost of building a plan.

@@ -5,6 +5,7 @@ cannot be told from null, and comes back as null.
 """
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from orderloom.columns import SALES_COLUMNS
 from orderloom.operators.positions import FIRST_LOG_SEGMENT, LAST_LOG_SEGMENT
 from orderloom.operators.skew import lookup
 from orderloom.runtime import literal_table
+from orderloom.sources.large_csv import PLACE, place_in_file, read_records
 
 LOG_COLUMNS = ("line_no", *SALES_COLUMNS)
 
@@ -26,8 +28,10 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose fields may span lines is read by one task, so exports keep their files small.
+# Spark reads a file whose fields may span lines in one task. Exports keep their files small, and
+# a log with a file beyond this size takes another route.
 RECORDS_PER_FILE = 2_000_000
+MAX_TASK_BYTES = 512 * 1024**2
 
 
 def write_csv_log(records: DataFrame, folder: str, append: bool = False) -> None:
@@ -45,15 +49,22 @@ def read_csv_log(
     their names and records in the order in which they are written. A file whose header differs
     from the others fails the job rather than shifting values between columns.
 
-    Turn ``multi_line`` off if no field holds a line break; large files are then read in parallel.
+    Very large files are always read in parallel. Turning ``multi_line`` off, if no field holds a
+    line break, makes that cheaper.
     """
-    text = spark.read.options(**DIALECT).csv(
-        path, sep=delimiter, multiLine=multi_line, enforceSchema=False
-    )
+    dialect = {**DIALECT, "sep": delimiter}
+    text = spark.read.options(**dialect).csv(path, multiLine=multi_line, enforceSchema=False)
     missing = [name for name in SALES_COLUMNS if name not in map(str.lower, text.columns)]
     if missing:
         raise ValueError(f"The header of {path} lacks {', '.join(missing)}.")
-    return _positioned(text if "line_no" in text.columns else _in_written_order(text))
+
+    if multi_line and not text.where(F.col("_metadata.file_size") > MAX_TASK_BYTES).isEmpty():
+        placed = _parsed(read_records(spark, path, delimiter), text.schema, dialect)
+    else:
+        placed = text.select(*place_in_file(), "*")
+    if "line_no" not in text.columns:
+        placed = _in_written_order(placed, text.inputFiles())
+    return _positioned(placed.drop(*PLACE))
 
 
 def stream_csv_log(
@@ -90,25 +101,27 @@ def _positioned(text: DataFrame) -> DataFrame:
     )
 
 
-def _in_written_order(text: DataFrame) -> DataFrame:
-    """Make each split of each file a segment; within it, row ids rise in reading order."""
-    paths = sorted(text.inputFiles())
+def _parsed(records: DataFrame, schema: StructType, dialect: dict[str, Any]) -> DataFrame:
+    """Take whole records apart, and drop the headers once they have been checked."""
+    fields = F.from_csv("record", F.lit(schema.toDDL()), {**dialect, "header": False})
+    conforms = fields == F.struct(*(F.lit(name).alias(name) for name in schema.names))
+    complaint = F.raise_error(F.concat(F.lit("CSV header does not conform in "), "_file"))
+    is_data = F.when(~F.col("is_header"), True).when(conforms, False).otherwise(complaint)
+    return records.where(is_data).select(*PLACE, F.inline(F.array(fields)))
+
+
+def _in_written_order(placed: DataFrame, paths: list[str]) -> DataFrame:
+    """Make each split of each file a segment, and the rising row ids within it the line numbers."""
     segments_per_file = (LAST_LOG_SEGMENT - FIRST_LOG_SEGMENT) // len(paths)
     starts = literal_table(
-        text.sparkSession,
-        [(path, FIRST_LOG_SEGMENT + n * segments_per_file) for n, path in enumerate(paths)],
-        "_file string, _file_start long",
+        placed.sparkSession,
+        [(path, FIRST_LOG_SEGMENT + n * segments_per_file) for n, path in enumerate(sorted(paths))],
+        "_file string, _segment long",
     )
     # The listing and the scan differ in how many slashes they put after the scheme.
     same_spelling = F.replace("_file", F.lit(":///"), F.lit(":/"))
-    records = text.select(
-        F.monotonically_increasing_id().alias("line_no"),
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_offset"),
-    )
     return (
-        lookup(*(df.withColumn("_file", same_spelling) for df in (records, starts)), ["_file"])
-        .withColumn("_segment", F.col("_file_start") + F.col("_offset"))
-        .drop("_file", "_file_start", "_offset")
+        lookup(*(df.withColumn("_file", same_spelling) for df in (placed, starts)), ["_file"])
+        .withColumn("_segment", F.col("_segment") + F.col("_offset"))
+        .withColumnRenamed("_row", "line_no")
     )

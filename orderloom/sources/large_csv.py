@@ -1,0 +1,112 @@
+"""Reading a very large CSV file in parallel although its fields may hold line breaks.
+
+Spark gives such a file to a single task, because a split cannot know whether it begins inside a
+quoted field. Here the file is read as plain lines, in splits. Running totals over the lines of each
+split, and then over the splits of each file, show which lines continue a record. Only those are
+grouped and joined again.
+"""
+
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from orderloom.operators.skew import lookup
+from orderloom.runtime import materialize
+
+PLACE = ("_file", "_offset", "_row")
+
+
+def place_in_file() -> list[Column]:
+    """The ``PLACE`` of each row of a file scan: file, start of the split, and a rising row id."""
+    return [
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_offset"),
+        F.monotonically_increasing_id().alias("_row"),
+    ]
+
+
+def read_records(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
+    """The whole text of each ``record`` with its ``PLACE``, and whether it ``is_header``."""
+    text, split = F.col("value"), ["_file", "_offset"]
+    opens = _ends_in_quotes(text, delimiter)
+    stays_open = ~text.contains('"') | _ends_in_quotes(F.concat(F.lit('"'), text), delimiter)
+    lines = spark.read.text(path, lineSep="\n").select(
+        *place_in_file(), text, opens.alias("opens"), (opens == stays_open).alias("certain")
+    )
+    in_split = Window.partitionBy(*split).orderBy("_row")
+    is_filled = ~text.isin("", "\r")
+    is_header = (F.col("_offset") == 0) & is_filled & (F.count_if(is_filled).over(in_split) == 1)
+    lines = materialize(_follow_quotes(lines.withColumn("is_header", is_header), in_split))
+
+    ends = (F.max_by(name, "_row").alias(name) for name in ("opens", "certain"))
+    in_file = Window.partitionBy("_file").orderBy("_offset")
+    splits = _follow_quotes(lines.groupBy(*split).agg(*ends), in_file)
+    carries = materialize(splits.select(*split, F.col("opens_before").alias("carried")))
+
+    def with_carry(is_open: str, is_certain: str) -> Column:
+        return F.col(is_open) != (F.col("carried") & ~F.col(is_certain))
+
+    lines = lookup(lines, carries, split).withColumn(
+        "continues", with_carry("opens_before", "certain_before")
+    )
+    is_fragment = F.col("continues") | with_carry("opens", "certain")
+    whole = lines.where(~is_fragment).select(*PLACE, "is_header", text)
+    record = F.regexp_replace(text, r"\r\z", "").alias("record")
+    return (
+        whole.unionByName(_joined(lines.where(is_fragment)))
+        .select(*PLACE, "is_header", record)
+        .where(F.col("record") != "")
+    )
+
+
+def _ends_in_quotes(line: Column, delimiter: str) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    quoted, comma = r'"(?:[^"]++|"")*+', re.escape(delimiter)
+    field = rf'(?:{quoted}"|(?!"))(?:(?!{comma}).)*+'
+    return line.contains('"') & line.rlike(rf"(?s)\A(?:{field}{comma})*+{quoted}\z")
+
+
+def _follow_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Accumulate ``opens`` and ``certain`` along ``order``, and add their values ``_before``.
+
+    A step ``opens`` if it ends inside quotes when it starts outside them. It is ``certain`` if it
+    ends the same way wherever it starts; otherwise starting inside reverses the outcome.
+    """
+    opens = F.col("opens").cast("int")
+    openings = F.col("openings")
+    until_last_certain = F.max(F.when(F.col("certain"), openings - opens)).over(order)
+    accumulated = {
+        "opens": (openings - F.coalesce(until_last_certain, F.lit(0))) % 2 == 1,
+        "certain": until_last_certain.isNotNull(),
+    }
+    return (
+        steps.withColumn("openings", F.sum(opens).over(order))
+        .withColumns(accumulated)
+        .withColumns({f"{name}_before": F.lag(name, 1, False).over(order) for name in accumulated})
+        .drop("openings")
+    )
+
+
+def _joined(fragments: DataFrame) -> DataFrame:
+    """One row per record that spans lines, at the place of its first line."""
+    split, starts = ["_file", "_offset"], F.count_if(~F.col("continues"))
+    so_far = F.sum("starts").over(Window.partitionBy("_file").orderBy("_offset"))
+    earlier = (
+        fragments.groupBy(*split)
+        .agg(starts.alias("starts"))
+        .select(*split, (so_far - F.col("starts")).alias("earlier"))
+    )
+    number = F.col("earlier") + starts.over(Window.partitionBy(*split).orderBy("_row"))
+    parts = F.sort_array(F.collect_list(F.struct("_offset", "_row", "is_header", "value")))
+    return (
+        lookup(fragments, materialize(earlier), split)
+        .withColumn("number", number)
+        .groupBy("_file", "number")
+        .agg(parts.alias("parts"))
+        .select(
+            "_file",
+            *(F.col("parts")[0][name].alias(name) for name in ("_offset", "_row", "is_header")),
+            F.array_join("parts.value", "\n").alias("value"),
+        )
+    )

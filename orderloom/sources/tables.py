@@ -2,9 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.columns import SALES_COLUMNS
 from orderloom.sources import files
 
+_SALES_TEXT = ", ".join(f"{name} string" for name in SALES_COLUMNS)
+
+INPUT_SCHEMAS = {
+    "raw_sales": f"line_no long, {_SALES_TEXT}",
+    "late_sales": f"arrival_no long, batch_id string, ingested_at timestamp, {_SALES_TEXT}",
+    "sales_files": "file_id long, file_name string, file_text string",
+    "order_ledger": (
+        "order_id string, order_date date, store_id string, sku string, quantity int, "
+        "unit_price double"
+    ),
+    "forecast_requests": (
+        "request_id long, requested_at timestamp, store_id string, sku string, forecast_date date"
+    ),
+    "dashboard_ranges": "range_id long, start_date date, end_date date",
+    "sql_requests": "statement_id long, sql_text string",
+}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.parquet(files.join(folder, f"{name}.parquet"))
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(files.join(folder, f"{name}.parquet"))
+
+
+def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
+    """Follow a folder in which Parquet files with rows of the table ``name`` arrive."""
+    return spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(inbox)

@@ -11,6 +11,7 @@ from orderloom.columns import POSITION, SALES_COLUMNS
 from orderloom.plans.uploads import load_uploads
 from orderloom.queries import layers, streams
 from orderloom.runtime import literal_table
+from orderloom.sources import csv_log
 from orderloom.sources.csv_log import LOG_COLUMNS, read_csv_log, write_csv_log
 from orderloom.sources.schema import BRONZE, QUARANTINE
 from orderloom.sources.tables import read_table
@@ -49,32 +50,48 @@ def records_by_python(file_id, text):
     ]
 
 
-def test_any_text_survives_export_and_import(spark, tmp_path):
+@pytest.fixture(params=["whole files", "split files"])
+def either_reader(request, spark, monkeypatch):
+    """Tiny splits, and in the second case a size limit that makes every file count as large."""
+    if request.param == "split files":
+        monkeypatch.setattr(csv_log, "MAX_TASK_BYTES", 0)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 4096)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_any_text_survives_export_and_import(spark, tmp_path, either_reader):
     records = random_texts(1, 2000, 6, [*FRAGMENTS, "\0", "﻿"])
-    records += [(None,) * 6, SALES_COLUMNS, ("x" * 100_000,) * 6]
+    records += [(None,) * 6, SALES_COLUMNS, ("x" * 20_000,) * 6, ("line\n" * 2000,) * 6]
     write_csv_log(log_of(spark, records), str(tmp_path / "log"))
     found = rows_of(read_csv_log(spark, str(tmp_path / "log")), *LOG_COLUMNS)
     assert [row[1:] for row in found] == empty_as_null(records)
 
 
+def test_stray_quotes_and_uneven_records_swallow_no_others(spark, tmp_path, either_reader):
+    block = 'A,d,S,12" tray,2,3\n\nB,d,S,"two\n\n""lines""",2,3,surplus\nC,d,S"\n'
+    (tmp_path / "a.csv").write_text(f"\N{BYTE ORDER MARK}{HEADER}\n{block * 400}")
+    found = rows_of(read_csv_log(spark, str(tmp_path)), *POSITION, "order_id", "sku")
+    expected = [("A", '12" tray'), ("B", 'two\n\n"lines"'), ("C", None)]
+    assert [row[2:] for row in found] == expected * 400
+
+
 def test_an_export_never_replaces_a_folder(spark, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
         write_csv_log(log_of(spark, [record("A")]), str(tmp_path))
 
 
 @pytest.mark.parametrize("multi_line", [True, False])
-def test_without_line_numbers_records_count_in_written_order(spark, tmp_path, multi_line):
+def test_without_line_numbers_records_count_in_written_order(
+    spark, tmp_path, either_reader, multi_line
+):
     folder, order_ids = tmp_path / "daily logs é", iter(range(10_000))
     folder.mkdir()
     for name, size in (("a 1.csv", 5), ("b%.csv", 900), ("c.csv", 70)):
         lines = [f"{next(order_ids)};2024-01-07;S1;K1;2;3;north" for _ in range(size)]
         (folder / name).write_text("\r\n".join([f"{HEADER},region".replace(",", ";"), *lines]))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 4096)
-    try:
-        records = read_csv_log(spark, str(folder), ";", multi_line)
-        found = rows_of(records, *POSITION, "order_id", "region")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    records = read_csv_log(spark, str(folder), ";", multi_line)
+    found = rows_of(records, *POSITION, "order_id", "region")
     assert [row[2:] for row in found] == [(str(number), "north") for number in range(975)]
     assert len({row[:2] for row in found}) == 975
 
@@ -86,7 +103,7 @@ def test_records_with_unreadable_line_numbers_come_last_and_stay_apart(spark, tm
     assert len({row[:2] for row in found}) == 3
 
 
-def test_a_log_must_have_the_sales_columns_in_one_order(spark, tmp_path):
+def test_a_log_must_have_the_sales_columns_in_one_order(spark, tmp_path, either_reader):
     (tmp_path / "a.csv").write_text("order_id,sku\nA,K1\n")
     with pytest.raises(ValueError, match="lacks order_date"):
         read_csv_log(spark, str(tmp_path))

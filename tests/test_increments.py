@@ -96,6 +96,20 @@ def test_an_increment_touches_only_what_it_must_and_a_repeat_nothing(spark, ware
     assert files_under(warehouse.location) == merged
 
 
+def test_gold_is_rebuilt_only_if_an_overtaken_line_is_withdrawn(spark, warehouse):
+    records = [record("A", day(40)), record("B", day(40)), record("A", day(0))]
+    january = f"{warehouse.path(DEMAND)}/order_month=202401"
+    merge(warehouse, log_of(spark, records[2:], first_line=2))
+    before = files_under(january)
+
+    merge(warehouse, log_of(spark, records[1:2], first_line=1))
+    assert before and files_under(january) == before
+
+    merge(warehouse, log_of(spark, records[:1], first_line=0))
+    assert not files_under(january)
+    assert_as_if_rebuilt(warehouse, records)
+
+
 @pytest.mark.parametrize(
     "stop",
     [
