@@ -84,13 +84,12 @@ def first_unsettled(history: Sequence[Load], settled: int) -> int:
     That is ``settled`` itself as long as loads arrive in the order of their records. A load that
     overtook earlier records has to be judged again, together with the loads that it overlaps.
     """
-    start, earliest = settled, None
-    firsts = []
-    for load in reversed(history):
-        if load.first is not None:
-            firsts.append(load.first)
-        if load.load_no >= settled or (earliest is not None and load.reaches(earliest)):
-            start, earliest = min(start, load.load_no), min(firsts, default=None)
+    start = settled
+    while earliest := min((load.first for load in history[start:] if load.first), default=None):
+        overlapped = [load.load_no for load in history[:start] if load.reaches(earliest)]
+        if not overlapped:
+            break
+        start = overlapped[0]
     return start
 
 

@@ -31,7 +31,7 @@ DIALECT = {
 # Spark reads a file whose fields may span lines in one task. Exports keep their files small, and
 # a log with a file beyond this size takes another route.
 RECORDS_PER_FILE = 2_000_000
-MAX_TASK_BYTES = 512 * 1024**2
+MAX_TASK_BYTES = 1024**3
 
 
 def write_csv_log(records: DataFrame, folder: str, append: bool = False) -> None:
