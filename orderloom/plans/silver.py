@@ -48,11 +48,13 @@ def update_silver(warehouse: Warehouse) -> None:
     earlier = _earlier_ids(warehouse, records, pending) if start else None
 
     judged = judge_records(records, POSITION, earlier).persist(StorageLevel.MEMORY_AND_DISK)
+    # Each task holds only a few rejected records, which would otherwise make a tiny file each.
+    rejects = rejected(judged).hint("rebalance")
     try:
         concurrently(
             warehouse.spark,
             partial(_store, warehouse, SILVER, accepted(judged), pending),
-            partial(_store, warehouse, QUARANTINE, rejected(judged), pending),
+            partial(_store, warehouse, QUARANTINE, rejects, pending),
         )
     finally:
         judged.unpersist()
