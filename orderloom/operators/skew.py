@@ -4,12 +4,13 @@ Every choice made here changes only the plan, never the result.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 1024**2
-MAX_BROADCAST_HASHES = 4_000_000
+FILTER_WORDS = 2**22
 
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
@@ -62,19 +63,20 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def split_by_touch(
-    stored: DataFrame, increment: DataFrame, keys: Sequence[str], increment_rows: int
+    stored: DataFrame, increment: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Split ``stored`` into rows that may share a key with ``increment`` and rows that cannot.
 
-    ``increment_rows`` is an upper bound that the caller has counted. If it is small, the hashes
-    of the increment's keys filter the scan, and the rest of ``stored`` need not be shuffled.
-    Otherwise every stored row may match.
+    The increment's keys go into a Bloom filter of at most ``FILTER_WORDS`` rows, which is broadcast
+    to the scan, so that most of ``stored`` need not be shuffled. Beyond some 50 million keys the
+    filter lets more and more rows through, but it never holds back a match.
     """
-    if increment_rows > MAX_BROADCAST_HASHES:
-        return stored, stored.limit(0)
-    fingerprints = F.broadcast(increment.select(F.xxhash64(*keys).alias("_fingerprint")).distinct())
-    matches = F.xxhash64(*keys) == F.col("_fingerprint")
-    return (
-        stored.join(fingerprints, matches, "left_semi"),
-        stored.join(fingerprints, matches, "left_anti"),
-    )
+    fingerprint, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    slot = F.pmod(fingerprint, F.lit(FILTER_WORDS))
+    places = (F.shiftright(fingerprint, at).bitwiseAND(63).cast("int") for at in (40, 46, 52, 58))
+    bits = (F.call_function("shiftleft", one, place) for place in places)
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+
+    words = F.broadcast(increment.groupBy(slot.alias("_slot")).agg(F.bit_or(mask).alias("_word")))
+    matches = (slot == F.col("_slot")) & (F.col("_word").bitwiseAND(mask) == mask)
+    return stored.join(words, matches, "left_semi"), stored.join(words, matches, "left_anti")

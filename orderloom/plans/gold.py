@@ -41,7 +41,6 @@ class _Backlog:
 
     old_lines: DataFrame
     new_lines: DataFrame
-    new_records: int
     batch_id: str
 
     def in_touched_months(self) -> Column:
@@ -64,8 +63,7 @@ def update_daily_kpis(warehouse: Warehouse) -> None:
 
     def add(backlog: _Backlog) -> None:
         nearby = backlog.old_lines.where(backlog.in_touched_months())
-        visit = ["order_date", "store_id"]
-        counted, _ = split_by_touch(nearby, backlog.new_lines, visit, backlog.new_records)
+        counted, _ = split_by_touch(nearby, backlog.new_lines, ["order_date", "store_id"])
         kpis = add_to_daily_kpis(warehouse.read(STORED_KPIS), backlog.new_lines, counted)
         warehouse.replace(STORED_KPIS, materialize(kpis), backlog.batch_id)
 
@@ -77,7 +75,7 @@ def update_demand(warehouse: Warehouse) -> None:
 
     def add(backlog: _Backlog) -> None:
         months = warehouse.scan(DEMAND).where(backlog.in_touched_months()).select(*DEMAND.columns)
-        touched, kept = split_by_touch(months, backlog.new_lines, DEMAND_KEY, backlog.new_records)
+        touched, kept = split_by_touch(months, backlog.new_lines, DEMAND_KEY)
         rows = daily_demand(backlog.new_lines, previous=touched).unionByName(kept)
         warehouse.replace_partitions(DEMAND, rows, backlog.batch_id)
 
@@ -135,5 +133,4 @@ def _update(
     if settled == 0 or lost_lines():
         warehouse.replace(table, build(lines), batch_id)
     else:
-        new_records = sum(load.records for load in history[settled:])
-        add(_Backlog(lines.where(~is_new), lines.where(is_new), new_records, batch_id))
+        add(_Backlog(lines.where(~is_new), lines.where(is_new), batch_id))

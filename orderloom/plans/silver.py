@@ -45,7 +45,7 @@ def update_silver(warehouse: Warehouse) -> None:
     start = first_unsettled(history, settled)
     pending = history[start:]
     records = warehouse.scan(BRONZE).where(F.col("load_no").between(start, len(history) - 1))
-    earlier = _earlier_ids(warehouse, records, pending) if start else None
+    earlier = _earlier_ids(warehouse, records, start) if start else None
 
     judged = judge_records(records, POSITION, earlier).persist(StorageLevel.MEMORY_AND_DISK)
     # Each task holds only a few rejected records, which would otherwise make a tiny file each.
@@ -60,14 +60,13 @@ def update_silver(warehouse: Warehouse) -> None:
         judged.unpersist()
 
 
-def _earlier_ids(warehouse: Warehouse, records: DataFrame, pending: list[Load]) -> DataFrame:
+def _earlier_ids(warehouse: Warehouse, records: DataFrame, settled: int) -> DataFrame:
     """The order id of every settled record, accepted or not, that ``records`` may repeat."""
     silver, quarantine = (
-        warehouse.scan(table).where(F.col("load_no") < pending[0].load_no).select("order_id")
+        warehouse.scan(table).where(F.col("load_no") < settled).select("order_id")
         for table in (SILVER, QUARANTINE)
     )
-    new_ids, size = type_records(records), sum(load.records for load in pending)
-    candidates, _ = split_by_touch(silver.union(quarantine), new_ids, ["order_id"], size)
+    candidates, _ = split_by_touch(silver.union(quarantine), type_records(records), ["order_id"])
     return candidates
 
 

@@ -28,6 +28,8 @@ def _builder() -> SparkSession.Builder:
     settings = {
         # Answered request ids are kept for good, which is too much state for the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
+        # Judged records are cached for just two reads, which does not repay encoding them.
+        "spark.sql.inMemoryColumnarStorage.compressed": False,
         # A refresh generates more classes than the default cache of 100 can hold.
         "spark.sql.codegen.cache.maxEntries": 2000,
         # Recording the Python call site of each expression doubles the cost of building a plan.

@@ -72,8 +72,8 @@ def test_any_cut_gives_the_same_warehouse(spark, warehouse, cuts):
     assert_as_if_rebuilt(warehouse)
 
 
-def test_an_increment_too_large_to_broadcast(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_HASHES", 10)
+def test_an_increment_that_overfills_the_key_filter(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(skew, "FILTER_WORDS", 1)
     merge(warehouse, piece(spark, 0, 100))
     merge(warehouse, piece(spark, 100, 240))
     assert_as_if_rebuilt(warehouse)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators import skew
 from orderloom.operators.ranking import first_occurrences, number_occurrences, number_rows
-from tests.comparing import assert_same_table, plan_of, rows_of
+from tests.comparing import assert_same_table, plan_of
 
 ROWS = 90_000
 
@@ -105,11 +105,11 @@ def test_long_values_count_against_the_broadcast_limit(spark):
     assert skew.fits_broadcast(wide.limit(3))
 
 
-def test_only_a_small_increment_narrows_the_stored_rows(spark):
-    stored, increment = spark.range(5), spark.range(3, 8)
-    touched, kept = skew.split_by_touch(stored, increment, ["id"], 5)
-    assert (rows_of(touched), rows_of(kept)) == ([(3,), (4,)], [(0,), (1,), (2,)])
-
-    touched, kept = skew.split_by_touch(stored, increment, ["id"], skew.MAX_BROADCAST_HASHES + 1)
-    assert (touched.count(), kept.count()) == (5, 0)
-    assert "Broadcast" not in plan_of(touched)
+@pytest.mark.parametrize(("keys_per_word", "most_let_through"), [(1, 0.002), (12, 0.12), (100, 1)])
+def test_no_touched_key_is_filtered_out(spark, monkeypatch, keys_per_word, most_let_through):
+    monkeypatch.setattr(skew, "FILTER_WORDS", 256)
+    stored, increment = spark.range(ROWS), spark.range(256 * keys_per_word)
+    touched, kept = skew.split_by_touch(stored, increment, ["id"])
+    assert_same_table(touched.union(kept), stored)
+    assert kept.intersect(increment).isEmpty()
+    assert touched.subtract(increment).count() <= most_let_through * ROWS
