@@ -27,7 +27,7 @@ from orderloom.sources.schema import DEMAND
 from orderloom.sources.tables import stream_table
 from orderloom.sources.warehouse import Warehouse
 from orderloom.sql.catalog import list_tables
-from orderloom.sql.console import SqlConsole, StatementRefused
+from orderloom.sql.console import SqlConsole
 from orderloom.sql.statements import TOP_STORES
 from orderloom.streaming.forecasts import answer_requests
 from orderloom.streaming.monitoring import monitor_deliveries
@@ -232,5 +232,5 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.write.parquet(args.output)
         elif result is not None:
             result.show(args.show, truncate=False)
-    except (AnalysisException, OSError, StatementRefused) as error:
+    except (AnalysisException, OSError, ValueError) as error:
         raise SystemExit(f"orderloom: {error}") from None

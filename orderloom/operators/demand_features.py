@@ -53,7 +53,7 @@ def encode_keys(df: DataFrame, vocabulary: DataFrame, value: str = "code") -> Da
 
 
 def without_retries(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id``, of a table or a stream. A retry repeats the whole row."""
+    """One row per ``request_id``. A retry repeats the whole row."""
     return requests.dropDuplicates(["request_id"])
 
 

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from orderloom.columns import SALES_COLUMNS
+from orderloom.columns import AUDIT_COLUMNS, SALES_COLUMNS
 from orderloom.operators.positions import FIRST_LOG_SEGMENT, LAST_LOG_SEGMENT
 from orderloom.operators.skew import lookup
 from orderloom.runtime import literal_table
 from orderloom.sources.large_csv import PLACE, place_in_file, read_records
 
 LOG_COLUMNS = ("line_no", *SALES_COLUMNS)
+_RESERVED_COLUMNS = (*AUDIT_COLUMNS, "load_no", *PLACE)
 
 # RFC 4180: a quote inside a field is doubled, and neither backslash nor NUL escapes anything.
 DIALECT = {
@@ -43,7 +44,7 @@ def write_csv_log(records: DataFrame, folder: str, append: bool = False) -> None
 def read_csv_log(
     spark: SparkSession, path: str, delimiter: str = ",", multi_line: bool = True
 ) -> DataFrame:
-    """Read a CSV file, or a folder of them, as positioned text records. Extra columns pass through.
+    """Read a CSV file, or all below a folder, as positioned text records with any extra columns.
 
     A ``line_no`` column gives the order of the records. Without one, files count in the order of
     their names and records in the order in which they are written. A file whose header differs
@@ -53,16 +54,19 @@ def read_csv_log(
     line break, makes that cheaper.
     """
     dialect = {**DIALECT, "sep": delimiter}
-    text = spark.read.options(**dialect).csv(path, multiLine=multi_line, enforceSchema=False)
-    missing = [name for name in SALES_COLUMNS if name not in map(str.lower, text.columns)]
-    if missing:
+    reader = spark.read.options(**dialect, recursiveFileLookup=True)
+    text = reader.csv(path, multiLine=multi_line, enforceSchema=False)
+    header = [name.lower() for name in text.columns]
+    if missing := [name for name in SALES_COLUMNS if name not in header]:
         raise ValueError(f"The header of {path} lacks {', '.join(missing)}.")
+    if reserved := [name for name in _RESERVED_COLUMNS if name in header]:
+        raise ValueError(f"The header of {path} uses the reserved name {reserved[0]}.")
 
     if multi_line and not text.where(F.col("_metadata.file_size") > MAX_TASK_BYTES).isEmpty():
         placed = _parsed(read_records(spark, path, delimiter), text.schema, dialect)
     else:
         placed = text.select(*place_in_file(), "*")
-    if "line_no" not in text.columns:
+    if "line_no" not in header:
         placed = _in_written_order(placed, text.inputFiles())
     return _positioned(placed.drop(*PLACE))
 

@@ -31,7 +31,7 @@ def read_records(spark: SparkSession, path: str, delimiter: str = ",") -> DataFr
     text, split = F.col("value"), ["_file", "_offset"]
     opens = _ends_in_quotes(text, delimiter)
     stays_open = ~text.contains('"') | _ends_in_quotes(F.concat(F.lit('"'), text), delimiter)
-    lines = spark.read.text(path, lineSep="\n").select(
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         *place_in_file(), text, opens.alias("opens"), (opens == stays_open).alias("certain")
     )
     in_split = Window.partitionBy(*split).orderBy("_row")

@@ -35,7 +35,8 @@ class Warehouse:
         return self.spark.read.schema(table.ddl).parquet(self.path(table))
 
     def read(self, table: Table) -> DataFrame:
-        """A table as analysts see it. Bronze also shows the extra columns of its source."""
+        """A finished table as analysts see it. Bronze also shows its source's extra columns."""
+        self.require(table)
         if table is BRONZE:
             return self.spark.read.parquet(self.path(table)).drop(*table.hidden, *table.partitions)
         return self.scan(table).select(*table.columns)
@@ -47,6 +48,7 @@ class Warehouse:
         """
         if start is None or end is None:
             return self.read(table)
+        self.require(table)
         first, last = F.lit(start), F.lit(end)
         return (
             self.scan(table)

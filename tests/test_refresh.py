@@ -69,6 +69,8 @@ def test_a_stopped_refresh_is_noticed_and_a_rerun_completes_it(warehouse, refres
     with stopped_before_writing(table):
         refresh(RECORDS)
     assert not has_tables(warehouse)
+    with pytest.raises(FileNotFoundError, match="unfinished"):
+        warehouse.read(table)
     assert refresh(RECORDS) == expected
     assert has_tables(warehouse)
 
