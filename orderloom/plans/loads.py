@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from orderloom.columns import POSITION
+from orderloom.columns import AUDIT_COLUMNS, POSITION
 from orderloom.runtime import literal_table
-from orderloom.sources.schema import BRONZE, LOAD_HISTORY, SILVER, Table
+from orderloom.sources.schema import BRONZE, LOAD_HISTORY, QUARANTINE, SILVER, Table
 from orderloom.sources.warehouse import Warehouse
 
 Position = tuple[int, int]
@@ -61,15 +61,19 @@ class Load:
 
 def load_history(warehouse: Warehouse) -> list[Load]:
     """The loads since the last refresh, in the order in which they landed."""
-    refresh_id = warehouse.stamp_of(BRONZE)
-    if not refresh_id:
+    if not warehouse.stamp_of(BRONZE):
         return []
-    entries = (
-        warehouse.scan(LOAD_HISTORY)
-        .where(F.col("refresh_id") == refresh_id)
-        .select("load_no", "_batch_id", "records", "first_position", "last_position")
-    )
-    return [Load(*entry) for entry in sorted(entries.collect())]
+    fields = "load_no", "_batch_id", "records", "first_position", "last_position"
+    return [Load(*entry) for entry in sorted(_entries(warehouse).select(*fields).collect())]
+
+
+def load_report(warehouse: Warehouse) -> DataFrame:
+    """Each load since the last refresh with its records, clean lines and quarantined records."""
+    report = _entries(warehouse).select("load_no", *AUDIT_COLUMNS, "records")
+    for name, table in {"clean_lines": SILVER, "quarantined": QUARANTINE}.items():
+        counts = warehouse.scan(table).groupBy("load_no").agg(F.count("*").alias(name))
+        report = report.join(counts, "load_no", "left")
+    return report.fillna(0)
 
 
 def loads_reflected(warehouse: Warehouse, table: Table, history: Sequence[Load]) -> int:
@@ -137,6 +141,11 @@ def land_increment(warehouse: Warehouse, records: DataFrame) -> Load | None:
     return _enter(warehouse, history[0].batch_id, batch, span)
 
 
+def _entries(warehouse: Warehouse) -> DataFrame:
+    refresh_id = warehouse.require(BRONZE)
+    return warehouse.scan(LOAD_HISTORY).where(F.col("refresh_id") == refresh_id)
+
+
 def _span(records: DataFrame) -> Row:
     position = F.struct(*POSITION)
     return records.agg(

@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 
 from orderloom.columns import SALES_COLUMNS
+from orderloom.dashboard import Dashboard
 from orderloom.operators import skew
 from orderloom.operators.churn_features import current_snapshot
 from orderloom.operators.demand_features import daily_demand
@@ -72,6 +73,17 @@ def test_any_cut_gives_the_same_warehouse(spark, warehouse, cuts):
     assert_as_if_rebuilt(warehouse)
 
 
+def test_interleaved_increments_and_their_audit_trail(spark, warehouse):
+    for remainder in (1, 2, 0):
+        merge(warehouse, piece(spark, 0, 240).where(f"line_no % 3 = {remainder}"))
+    assert_as_if_rebuilt(warehouse)
+
+    reasons = [row[-1] for row in brute_force.judge(RECORDS)]
+    clean = [reasons[remainder::3].count(None) for remainder in (1, 2, 0)]
+    trail = Dashboard(warehouse).loads().drop("_ingested_at", "_batch_id")
+    assert rows_of(trail) == [(n, 80, lines, 80 - lines) for n, lines in enumerate(clean)]
+
+
 def test_an_increment_that_overfills_the_key_filter(spark, warehouse, monkeypatch):
     monkeypatch.setattr(skew, "FILTER_WORDS", 1)
     merge(warehouse, piece(spark, 0, 100))
