@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.aggregates import total
 from orderloom.operators.date_ranges import join_ranges
 from orderloom.operators.ranking import top_rows
+from orderloom.runtime import materialize
 
 ACTIVE_DAYS = 30
 
@@ -57,14 +58,9 @@ def latest_date(df: DataFrame, column: str = "order_date") -> Column:
     return df.agg(F.max(column)).scalar()
 
 
-def trailing_days(lines: DataFrame, days: int = ACTIVE_DAYS) -> DataFrame:
-    """The lines of the ``days`` calendar days that end on the latest date."""
-    return lines.where(F.col("order_date") > F.date_sub(latest_date(lines), days))
-
-
-def active_stores(lines: DataFrame, days: int = ACTIVE_DAYS) -> DataFrame:
-    """One row with the exact number of stores that ordered in the last ``days`` days."""
-    return trailing_days(lines, days).agg(F.count_distinct("store_id").alias("active_stores"))
+def trailing_days(df: DataFrame, days: int = ACTIVE_DAYS) -> DataFrame:
+    """The rows of the ``days`` calendar days that end on the latest date."""
+    return df.where(F.col("order_date") > F.date_sub(latest_date(df), days))
 
 
 def active_stores_by_day(lines: DataFrame, days: int = ACTIVE_DAYS) -> DataFrame:
@@ -114,11 +110,12 @@ def executive_overview(lines: DataFrame, records: DataFrame, ranges: DataFrame)
 
     Only revenue and orders follow the range. Active stores and data quality describe the whole log.
     """
-    clean = lines.agg(F.count("*")).scalar()
+    days = materialize(_sales_and_last_visits(lines))
+    clean = days.agg(total("orders")).scalar()
     logged = records.agg(F.count("*")).scalar()
-    return period_totals(daily_kpis(lines), ranges).withColumns(
+    return period_totals(days, ranges).withColumns(
         {
-            "active_stores": active_stores(lines).scalar(),
+            "active_stores": trailing_days(days).agg(total("stores_last_seen")).scalar(),
             "clean_rows": clean,
             "quarantined_rows": logged - clean,
             "clean_share": F.try_divide(clean, logged),
@@ -126,6 +123,29 @@ def executive_overview(lines: DataFrame, records: DataFrame, ranges: DataFrame)
     )
 
 
+def _sales_and_last_visits(lines: DataFrame) -> DataFrame:
+    """Per date, from one pass: revenue, orders, and the stores that last ordered on it.
+
+    Every store has exactly one last date, so unlike daily active stores these counts add up.
+    """
+    is_store = F.grouping("store_id") == 0
+    figures = {
+        "revenue": F.when(~is_store, F.sum("revenue")),
+        "orders": F.when(~is_store, F.count("*")),
+        "stores_last_seen": is_store.cast("long"),
+    }
+    return (
+        lines.withColumn("day", F.col("order_date"))
+        .groupingSets([["day"], ["store_id"]], "day", "store_id")
+        .agg(
+            F.max("order_date").alias("order_date"),
+            *(figure.alias(name) for name, figure in figures.items()),
+        )
+        .groupBy("order_date")
+        .agg(*(F.sum(name).alias(name) for name in figures))
+    )
+
+
 def rolling_revenue(kpis: DataFrame, ranges: DataFrame, rows: int = 7) -> DataFrame:
     """The daily series of each range with the mean revenue of its last ``rows`` sales days.
 

@@ -29,11 +29,12 @@ def read_uploads(uploads: DataFrame, columns: Sequence[str] = UPLOAD_COLUMNS) ->
     passed = [name for name in uploads.columns if name != "file_text"]
     header = F.transform(_split_fields(F.get("records", 0)), _unquote)
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns))
+    # For a plain explode Spark would add a test for emptiness that cuts every file again.
     records = (
         uploads.withColumn("records", _split_records(F.col("file_text")))
         .withColumn("header", header)
         .withColumn("places", places)
-        .select(*passed, "places", F.posexplode("records").alias("record_no", "record"))
+        .select(*passed, "places", F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
     )
     # One upload can dwarf the others, so records are spread out before they are taken apart.

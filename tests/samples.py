@@ -52,9 +52,9 @@ SCHEMAS = {
 
 # Per sales column, values that are damaged or merely look so.
 ODD_VALUES = (
-    [None, "", "  ", "MANUAL", " MANUAL ", "manual", "NULL", "A1\t", 'a,"b"\nc', "#7"],
-    [None, "", "2024", "2024-02-30", "31/4/2024", "2024-3-5", "　5/3/2024", "2024-01-09\n"],
-    [None, "", " ", " s1 ", "dépôt", "S1\t", "S\U0001f4e6", "S～"],
+    [None, "", " \u00a0", "MANUAL", " MANUAL ", "manual", "NULL", "A1\t", 'a,"b"\nc', "#7"],
+    [None, "", "2024", "2024-02-30", "31/4/2024", "2024-3-5", "\u30005/3/2024", "2024-01-09\n"],
+    [None, "", "\u2009", " s1 ", "dépôt", "S1\t", "S\U0001f4e6", "S～"],
     [None, "", "  ", "  k1 ", "crème", 'tray 12"', "a\\b", "two\r\nlines", "x" * 3000],
     [None, "", "x2", "0", "-3", "0.4", "2.5", "1e1", " 12.0 ", "2147483648", "1,200"],
     [None, "", "0", "-1.5", "NaN", "inf", "1e999", "1,5", "+2.5", "125e-2", "1d"],
@@ -135,7 +135,7 @@ def write_awkward_tables(folder: Path) -> None:
         (900 - index, f"batch{index // 60}", closing + timedelta(minutes=index // 9 * 7), *values)
         for index, values in enumerate(messy_records(280, seed=2, ids=4000, days=420) + logged[:20])
     ]
-    codes = [("S1", "K1"), (" s1", "k1 "), ("S1", "new"), (None, "K2"), ("S3", " ")]
+    codes = [("S1", "K1"), (" s1", "k1\u00a0"), ("S1", "new"), (None, "K2"), ("S3", " ")]
     requests = [
         (index, closing, *codes[index % 5], day(390 + index) if index % 3 else None)
         for index in range(30)

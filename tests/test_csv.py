@@ -61,7 +61,7 @@ def either_reader(request, spark, monkeypatch):
 
 
 def test_any_text_survives_export_and_import(spark, tmp_path, either_reader):
-    records = random_texts(1, 2000, 6, [*FRAGMENTS, "\0", "﻿"])
+    records = random_texts(1, 2000, 6, [*FRAGMENTS, "\0", "\ufeff"])
     records += [(None,) * 6, SALES_COLUMNS, ("x" * 20_000,) * 6, ("line\n" * 2000,) * 6]
     write_csv_log(log_of(spark, records), str(tmp_path / "log"))
     found = rows_of(read_csv_log(spark, str(tmp_path / "log")), *LOG_COLUMNS)
@@ -133,7 +133,7 @@ def test_bronze_holds_the_log_untouched(spark, folders, tables, query, loads):
 
 def test_each_upload_is_read_by_its_own_header(spark):
     texts = [
-        '﻿sku,"order_id",other\r\n\r\n"a,""b""\r\nc", A1 ,x,surplus\r\nK2\r\n',
+        '\ufeffsku,"order_id",other\r\n\r\n"a,""b""\r\nc", A1 ,x,surplus\r\nK2\r\n',
         '\n\norder_id,SKU\n"",K1\n \nback\\,slash\nlone\rreturn',
         None,
         "",

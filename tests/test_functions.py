@@ -28,19 +28,19 @@ def check(spark, function, cases, kind="string"):
 
 
 def test_ids_lose_space_separators_but_keep_tabs_and_case(spark):
-    cases = {" a1 ": "a1", "　A ": "A", "\tA\n": "\tA\n", "A \n": "A \n", "A 1": "A 1"}
-    check(spark, blank_to_null, cases | dict.fromkeys([None, "", "   "]))
+    cases = {" a1 ": "a1", "\u3000A\u00a0": "A", "\tA\n": "\tA\n", "A \n": "A \n", "A 1": "A 1"}
+    check(spark, blank_to_null, cases | dict.fromkeys([None, "", " \u2009 "]))
 
 
 def test_codes_follow_the_full_unicode_upper_case(spark):
-    cases = {"  sku-7 ": "SKU-7", "crème ": "CRÈME", "maß": "MASS", " ": "", None: None}
+    cases = {"  sku-7 ": "SKU-7", "crème\u00a0": "CRÈME", "maß": "MASS", " ": "", None: None}
     check(spark, normalize_code, cases)
 
 
 def test_dates(spark):
     readable = {
         "2024-1-5": date(2024, 1, 5),
-        " 05/01/2024 ": date(2024, 1, 5),
+        "\u00a005/01/2024 ": date(2024, 1, 5),
         "29/2/2024": date(2024, 2, 29),
         "0024-01-05": date(24, 1, 5),
     }
@@ -64,7 +64,7 @@ def test_quantities(spark):
         "-2147483648": -2147483648,
         "0" * 60 + "5": 5,
     }
-    junk = [None, "", ".", "-", "1e", "1,200", "1_000", "0x10", "5 ", "2147483647.5", "1e999"]
+    junk = [None, "", ".", "-", "1e", "1,200", "1_000", "0x10", "5\u00a0", "2147483647.5", "1e999"]
     check(spark, parse_int, readable | dict.fromkeys(junk))
 
 

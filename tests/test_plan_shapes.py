@@ -11,6 +11,7 @@ from orderloom.operators.faults import corrupt_orders
 from orderloom.queries.inputs import sales_log, silver_warehouse
 from orderloom.sources.schema import SILVER
 from orderloom.sources.tables import read_table
+from orderloom.sources.uploads import read_uploads
 from tests.comparing import plan_of
 
 
@@ -60,6 +61,11 @@ def test_a_top_list_reads_two_columns_and_sorts_nothing(stored_lines):
     assert "Sort " not in plan_of(leaders)
 
 
+def test_an_upload_is_cut_into_records_once(spark, folders):
+    records = read_uploads(read_table(spark, folders["supplied"], "sales_files"))
+    assert plan_of(records).count("array_remove(") == 1
+
+
 def test_planting_faults_needs_no_shuffle(spark, folders):
     ledger = read_table(spark, folders["supplied"], "order_ledger")
     assert "Exchange" not in plan_of(corrupt_orders(ledger))

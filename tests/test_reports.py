@@ -15,6 +15,7 @@ from orderloom.operators.metrics import roc_auc
 from orderloom.operators.splits import sides, stratified_split, time_split
 from orderloom.queries import churn
 from orderloom.runtime import literal_table
+from orderloom.sources.tables import INPUT_SCHEMAS
 from tests import brute_force
 from tests.comparing import rows_of
 from tests.samples import day, lines_of
@@ -63,7 +64,8 @@ def test_a_later_return_does_not_undo_churn(spark):
 
 
 def test_an_order_exactly_thirty_days_old_is_not_recent(lines):
-    assert rows_of(kpis.active_stores(lines)) == [(1,)]
+    always = literal_table(lines.sparkSession, [(1, None, None)], INPUT_SCHEMAS["dashboard_ranges"])
+    assert rows_of(kpis.executive_overview(lines, lines, always), "active_stores") == [(1,)]
     assert rows_of(sides(time_split(lines))[1], "revenue") == [(10.0,), (90.0,)]
     train, test = sides(time_split(lines, holdout_days=29, fold=2))
     assert (rows_of(train, "revenue"), test.count()) == ([(50.0,)], 4)
