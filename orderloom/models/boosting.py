@@ -18,6 +18,7 @@ from orderloom.sources import files
 # its result costs about as much as reading this many rows.
 TASK_COST_IN_ROWS = 6_000
 MAX_ROWS_PER_TASK = 2_000_000
+MIN_TASKS = 2
 
 # Absurd but valid prices can add up to infinity, which MLlib refuses as a feature.
 _LARGEST_FEATURE = 1e300
@@ -62,7 +63,7 @@ def laid_out(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     """
     shared_folder(rows.sparkSession)
     quickest = math.isqrt(row_count // TASK_COST_IN_ROWS)
-    tasks = max(quickest, math.ceil(row_count / MAX_ROWS_PER_TASK))
+    tasks = max(MIN_TASKS, quickest, math.ceil(row_count / MAX_ROWS_PER_TASK))
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys).checkpoint()
 
 
