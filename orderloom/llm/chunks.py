@@ -1,8 +1,8 @@
 """Sparing a byte-level tokenizer the words it has already seen.
 
 The usual split pattern of byte-level BPE never lets a pre-token run from a visible character into
-white space, and never looks back. A text can therefore be cut wherever white space begins, and its
-ids are those of its *chunks*, end to end. Most chunks of a corpus are repeats.
+white space, nor from a letter into a comma or full stop, and it never looks back. A text can be cut
+at all such places, and its ids are those of its *chunks*, end to end. Most chunks are repeats.
 """
 
 from collections.abc import Callable
@@ -54,16 +54,26 @@ class ChunkEncoder:
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and each space or line feed after a surely visible character."""
+    """The ``offsets``, and each place where a pre-token surely ends."""
     visible = data > 0x20
     for mark in _WIDE_SPACE_MARKS:
         visible[1:] &= data[:-1] != mark
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    is_small_letter = data[:-1] - np.uint8(ord("a")) < 26
+    cut[1:-1] |= is_small_letter & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
     cut[offsets] = True
     return np.flatnonzero(cut)
 
 
+def strung_together(chunks: pa.Array, at_most: int = 128) -> pa.BinaryArray:
+    """The same bytes in fewer strings: neighbours are joined where they would be cut again."""
+    data, offsets = flat_bytes(chunks)
+    stays = ~np.isin(offsets, _cuts(data, offsets[:0]))
+    stays[::at_most] = True
+    return binary_array(data, offsets[stays])
+
+
 def pack_ids(lists: list[list[int]]) -> pa.BinaryArray:
     """Lists of ids as packed ids."""
     ids = pa.array(lists, pa.large_list(pa.uint32()))

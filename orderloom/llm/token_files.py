@@ -5,13 +5,15 @@ The ids of all documents, in ``doc_id`` order, form one stream. It is cut betwee
 
 ``shards``  One row per shard: its ``part``, its ``start`` within that part and its ``n_tokens``;
             ``doc_ids`` and ``doc_lengths``; the grammar (``alphabet``, ``lefts``, ``rights`` and
-            the expansion ``lengths``); and the compressed ``sequence``. Binary columns hold one byte
-            that gives a bit width, and then unsigned numbers of that width, lowest bit first.
-``parts``   One row per task that wrote shards: ``part`` and ``part_start``, its place in the stream.
+            the expansion ``lengths``); and the compressed ``sequence``. Binary columns hold one
+            byte that gives a bit width, then unsigned numbers of that width, lowest bit first.
+``parts``   One row per writing task: ``part`` and ``part_start``, its place in the stream.
             It is written last, so a folder that has it is complete.
 """
 
+import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -21,12 +23,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from orderloom.llm.arrays import Batches, binary_array, offsets_of, portions, text_blocks
+from orderloom.llm.arrays import (
+    Batches,
+    binary_array,
+    flat_bytes,
+    offsets_of,
+    portions,
+    text_blocks,
+    text_portions,
+)
 from orderloom.llm.chunks import (
     ENCODING_BLOCK_BYTES,
     ChunkEncoder,
     pack_ids,
     python_strings,
+    strung_together,
     unpack_ids,
 )
 from orderloom.llm.grammar import Grammar, compress
@@ -41,7 +52,7 @@ _SHARDS = (
     "alphabet long, lefts binary, rights binary, lengths binary, sequence binary"
 )
 _PARTS = "part int, part_start long"
-_STRINGS_AT_ONCE = 2**12
+_BYTES_AT_ONCE = 2**15
 
 
 def write_token_files(
@@ -156,30 +167,45 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], pa.BinaryArray]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_some(texts: pa.Array) -> pa.BinaryArray:
-        encodings = tokenizer.encode_batch_fast(python_strings(texts), add_special_tokens=False)
-        return pack_ids([encoding.ids for encoding in encodings])
-
     def encode(texts: pa.Array) -> pa.BinaryArray:
-        firsts = range(0, len(texts), _STRINGS_AT_ONCE)
-        return pa.concat_arrays([encode_some(texts.slice(at, _STRINGS_AT_ONCE)) for at in firsts])
+        some = (python_strings(texts[portion]) for portion in text_portions(texts, _BYTES_AT_ONCE))
+        batches = (tokenizer.encode_batch_fast(each, add_special_tokens=False) for each in some)
+        return pa.concat_arrays([pack_ids([one.ids for one in batch]) for batch in batches])
+
+    if not _spells_chunks_alike(json.loads(definition)):
+        return encode
+    vocabulary = tokenizer.get_vocab()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def encode_chunks(chunks: pa.Array) -> pa.BinaryArray:
+        # The library is much faster on few long strings. Token lengths show where each chunk ends.
+        ids, _ = unpack_ids(encode(strung_together(chunks)))
+        _, chunk_starts = flat_bytes(chunks)
+        return binary_array(ids, np.searchsorted(offsets_of(token_bytes[ids]), chunk_starts))
 
-    return ChunkEncoder(encode) if _encodes_chunks_alike(tokenizer) else encode
+    return ChunkEncoder(encode_chunks)
 
 
-def _encodes_chunks_alike(tokenizer: Tokenizer) -> bool:
-    """Whether cutting a text where white space begins leaves its ids as they are."""
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+def _spells_chunks_alike(definition: dict) -> bool:
+    """Whether this is plain byte-level BPE: a character per byte, and no token across a cut."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+        definition["normalizer"] is None
+        and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(letter in model["vocab"] for letter in pre_tokenizers.ByteLevel.alphabet())
+        and all(
+            re.fullmatch(r"[<|>\w]+", token["content"], re.ASCII)
+            and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
+            for token in definition["added_tokens"]
+        )
     )
 
 
-def _shard(docs: pa.RecordBatch, start: int, lengths: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+def _shard(docs: pa.RecordBatch, start: int, sizes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
     grammar, sequence = compress(ids)
     return pa.record_batch(
         {
@@ -187,7 +213,7 @@ def _shard(docs: pa.RecordBatch, start: int, lengths: np.ndarray, ids: np.ndarra
             "start": [start],
             "n_tokens": [len(ids)],
             "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
-            "doc_lengths": [lengths],
+            "doc_lengths": [sizes],
             "alphabet": [grammar.alphabet],
             "lefts": [_pack_bits(grammar.lefts)],
             "rights": [_pack_bits(grammar.rights)],
