@@ -2,16 +2,17 @@
 
 import json
 import math
-from collections.abc import Sequence
+import sys
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.util import MLWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.runtime import shared_folder
+from orderloom.runtime import materialize
 from orderloom.sources import files
 
 # Every level of every tree is one pass over the training rows, in which starting a task and merging
@@ -20,9 +21,6 @@ TASK_COST_IN_ROWS = 6_000
 MAX_ROWS_PER_TASK = 2_000_000
 MIN_TASKS = 2
 
-# Absurd but valid prices can add up to infinity, which MLlib refuses as a feature.
-_LARGEST_FEATURE = 1e300
-
 _MANIFEST_FILE = "model.json"
 _TREES_FOLDER = "trees"
 
@@ -50,21 +48,38 @@ class Boosting:
         }
 
 
-def with_vector(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add ``features``, the vector of these columns in this order."""
-    values = (F.least(F.col(name), F.lit(_LARGEST_FEATURE)) for name in features)
-    return df.withColumn("features", array_to_vector(F.array(*values)))
+def with_vector(
+    df: DataFrame, features: Sequence[str], nominal: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Add ``features``, the vector of these columns in this order.
+
+    ``nominal`` gives the number of values of each feature that is a category code. A null feature
+    fails the job, since no stand-in for it would be right.
+    """
+    attributes = [
+        {"idx": features.index(name), "name": name, "num_vals": values}
+        for name, values in (nominal or {}).items()
+    ]
+    metadata = {"ml_attr": {"attrs": {"nominal": attributes}, "num_attrs": len(features)}}
+    vector = array_to_vector(F.array(*map(_feature, features)))
+    return df.select("*", vector.alias("features", metadata=metadata if nominal else None))
+
+
+def _feature(name: str) -> Column:
+    """Absurd but valid prices can add up to infinity, which MLlib refuses."""
+    value = F.col(name).cast("double")
+    finite = F.when(value == math.inf, sys.float_info.max).otherwise(value)
+    return F.coalesce(finite, F.raise_error(f"The feature {name} is null."))
 
 
 def laid_out(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
-    """Checkpoint training rows in evenly sized partitions, in an order fixed by their ``keys``.
+    """Store training rows, and read them in even partitions in an order fixed by their ``keys``.
 
     The fixed order makes MLlib's row sampling repeat, whatever order the input was stored in.
     """
-    shared_folder(rows.sparkSession)
     quickest = math.isqrt(row_count // TASK_COST_IN_ROWS)
     tasks = max(MIN_TASKS, quickest, math.ceil(row_count / MAX_ROWS_PER_TASK))
-    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys).checkpoint()
+    return materialize(rows).repartition(tasks, *keys).sortWithinPartitions(*keys)
 
 
 def save_bundle(

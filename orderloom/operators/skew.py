@@ -3,20 +3,21 @@
 Every choice made here changes only the plan, never the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 1024**2
-FILTER_WORDS = 2**22
 
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
 PROBE_FRACTION = 0.01
 
 _FIELD_BYTES = 16
+# A full filter has two fields per word, and so measures exactly the broadcast limit.
+FILTER_WORDS = MAX_BROADCAST_BYTES // (2 * _FIELD_BYTES)
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str], with_nulls: bool = True) -> Column | None:
@@ -52,9 +53,17 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     A table that measures small is broadcast. Otherwise only its rows for hot keys are, and the
     other facts meet it in a shuffle.
     """
-    keys = list(keys)
+    return prepared_lookup(table, keys)(facts)
+
+
+def prepared_lookup(table: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """``lookup`` for repeated use, with the table measured just once."""
     if fits_broadcast(table):
-        return facts.join(F.broadcast(table), keys, "left")
+        return lambda facts: facts.join(F.broadcast(table), list(keys), "left")
+    return lambda facts: _shuffled_lookup(facts, table, list(keys))
+
+
+def _shuffled_lookup(facts: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     is_hot = find_hot_keys(facts, keys)
     if is_hot is None:
         return facts.join(table.hint("merge"), keys, "left")
@@ -68,7 +77,7 @@ def split_by_touch(
     """Split ``stored`` into rows that may share a key with ``increment`` and rows that cannot.
 
     The increment's keys go into a Bloom filter of at most ``FILTER_WORDS`` rows, which is broadcast
-    to the scan, so that most of ``stored`` need not be shuffled. Beyond some 50 million keys the
+    to the scan, so that most of ``stored`` need not be shuffled. Beyond some 25 million keys the
     filter lets more and more rows through, but it never holds back a match.
     """
     fingerprint, one = F.xxhash64(*keys), F.lit(1).cast("long")
