@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.dashboard import PANELS, Dashboard
+from orderloom.dashboard import PANELS, Dashboard, ForecastPanel
 from orderloom.functions.text import normalize_code
 from orderloom.models.demand import FORECAST_DAYS, DemandModel
 from orderloom.operators.churn_features import CHURN_WINDOW_DAYS
@@ -17,8 +17,8 @@ from orderloom.operators.faults import as_shuffled_log, corrupt_orders
 from orderloom.operators.positions import position_deliveries
 from orderloom.plans import gold, training
 from orderloom.plans.build import build_if_missing
-from orderloom.plans.refresh import reconcile_layers, refresh_report, refresh_warehouse
-from orderloom.plans.silver import merge_increment
+from orderloom.plans.compaction import compact_warehouse
+from orderloom.plans.refresh import extend, reconcile_layers, refresh_report, refresh_warehouse
 from orderloom.plans.uploads import load_uploads
 from orderloom.runtime import literal_table
 from orderloom.session import cluster_session, local_session
@@ -62,8 +62,7 @@ def build(spark: SparkSession, args: Arguments) -> None:
 def merge(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge late deliveries into silver and gold."""
     warehouse = Warehouse(spark, args.warehouse)
-    merge_increment(warehouse, position_deliveries(spark.read.parquet(args.input)))
-    gold.update_gold(warehouse, args.window_days)
+    extend(warehouse, position_deliveries(spark.read.parquet(args.input)))
     return refresh_report(warehouse)
 
 
@@ -71,15 +70,21 @@ def upload(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a table of uploaded files into silver and gold."""
     warehouse = Warehouse(spark, args.warehouse)
     per_file = load_uploads(warehouse, spark.read.parquet(args.input))
-    gold.update_gold(warehouse, args.window_days)
+    gold.update_gold(warehouse)
     return per_file
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
-    """Follow a folder of CSV files, keeping silver and the incremental gold tables current."""
-    updates = [gold.update_daily_kpis, gold.update_demand, gold.update_churn_scoring]
-    records, warehouse = stream_csv_log(spark, args.csv), Warehouse(spark, args.warehouse)
-    ingest_sales(records, warehouse, args.checkpoint, updates, args.interval).awaitTermination()
+    """Follow a folder of CSV files, keeping the whole warehouse ready for training."""
+    churn_updates = [gold.update_churn_scoring, gold.update_churn_training]
+    updates = [gold.update_daily_kpis, gold.update_demand, *churn_updates]
+    arrivals, warehouse = stream_csv_log(spark, args.csv), Warehouse(spark, args.warehouse)
+    ingest_sales(arrivals, warehouse, args.checkpoint, updates, args.interval).awaitTermination()
+
+
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files that increments have left."""
+    compact_warehouse(spark, args.warehouse)
 
 
 def monitor(spark: SparkSession, args: Arguments) -> None:
@@ -103,6 +108,16 @@ def predict(spark: SparkSession, args: Arguments) -> DataFrame:
     return _demand_model(spark, args).answer(request).drop("request_id")
 
 
+def choices(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the stores or the SKUs for which demand can be predicted."""
+    return getattr(ForecastPanel(_demand_model(spark, args)), args.picker)()
+
+
+def pick(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the outlook for one store and SKU: the chosen date and the next 14 days."""
+    return ForecastPanel(_demand_model(spark, args)).pick(args.store, args.sku, args.date)
+
+
 def answer(spark: SparkSession, args: Arguments) -> DataFrame:
     """Predict units for a table of requests."""
     return _demand_model(spark, args).answer(without_retries(spark.read.parquet(args.input)))
@@ -171,7 +186,7 @@ _ARGUMENTS = {
     "--interval": {"help": "keep running with this pause, such as '5 minutes'"},
     "--window-days": {"type": _positive, "default": CHURN_WINDOW_DAYS, "help": "churn window"},
     "--delimiter": {"default": ",", "help": "field separator of the log"},
-    "--single-line": {"action": "store_true", "help": "no field holds a line break: split files"},
+    "--single-line": {"action": "store_true", "help": "no field holds a line break"},
     "--store": {"required": True, "help": "store code"},
     "--sku": {"required": True, "help": "SKU code"},
     "--date": {"type": date.fromisoformat, "help": "default: the day after the latest sale"},
@@ -180,6 +195,7 @@ _ARGUMENTS = {
     "--start": {"type": date.fromisoformat, "help": "first day of the period"},
     "--end": {"type": date.fromisoformat, "help": "last day of the period"},
     "--parameter": {"action": "append", "default": [], "help": "value for the next ?"},
+    "picker": {"choices": ("stores", "skus")},
     "panel": {"choices": PANELS},
     "statement": {"nargs": "?", "default": TOP_STORES, "help": "default: the ten best stores"},
 }
@@ -188,12 +204,15 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], str] = {
     build: "--csv --warehouse --models --window-days",
     refresh: "--csv --warehouse --window-days --delimiter --single-line",
     train: "--warehouse --models",
-    merge: "--input --warehouse --window-days",
-    upload: "--input --warehouse --window-days",
+    merge: "--input --warehouse",
+    upload: "--input --warehouse",
     stream: "--csv --warehouse --checkpoint --interval",
+    compact: "--warehouse",
     monitor: "--input --warehouse --checkpoint --interval",
     rescore: "--warehouse --models",
     predict: "--models --store --sku --date",
+    choices: "picker --models",
+    pick: "--models --store --sku --date",
     answer: "--models --input",
     respond: "--models --input --answers --checkpoint --interval",
     forecast: "--warehouse --models --pair --days",

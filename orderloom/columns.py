@@ -4,8 +4,8 @@ SALES_COLUMNS = ("order_id", "order_date", "store_id", "sku", "quantity", "unit_
 LINE_COLUMNS = (*SALES_COLUMNS, "revenue")
 AUDIT_COLUMNS = ("_ingested_at", "_batch_id")
 
-# Together these identify a record and say which of two records came first.
-POSITION = ("_segment", "line_no")
+# Together these say which of two records came first.
+POSITION = ("_segment", "_file", "line_no")
 
 DEMAND_KEY = ("order_date", "store_id", "sku")
 CALENDAR_FEATURES = ("day_of_week", "day_of_month", "month")

@@ -18,9 +18,18 @@ from orderloom.runtime import materialize
 CHURN_WINDOW_DAYS = 45
 
 
+def _activity(lines: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Orders and revenue by date. An earlier snapshot stands in for its lines, on its last date."""
+    activity = lines.select("store_id", F.lit(1).alias("orders"), "revenue", "order_date")
+    if previous is None:
+        return activity
+    last_order = F.date_sub("asof", F.col("days_since_last_order").cast("int"))
+    return activity.union(previous.select("store_id", "order_count", "lifetime_spend", last_order))
+
+
 def _totals(counted: Column) -> dict[str, Column]:
     return {
-        "order_count": F.count_if(counted),
+        "order_count": F.sum(F.when(counted, F.col("orders"))),
         "lifetime_spend": F.sum(F.when(counted, F.col("revenue"))),
         "last_order": F.max(F.when(counted, F.col("order_date"))),
     }
@@ -44,34 +53,23 @@ def current_snapshot(lines: DataFrame, previous: DataFrame | None = None) -> Dat
     With ``previous``, a snapshot of earlier lines, only the new ``lines`` need to be given. The
     totals are materialised, so the result may replace the table that ``previous`` was read from.
     """
-    activity = lines.select(
-        "store_id",
-        F.lit(1).alias("order_count"),
-        F.col("revenue").alias("lifetime_spend"),
-        F.col("order_date").alias("last_order"),
-    )
-    if previous is not None:
-        last_order = F.date_sub("asof", F.col("days_since_last_order").cast("int"))
-        carried = previous.withColumn("last_order", last_order).select(*activity.columns)
-        activity = activity.unionByName(carried)
-    totals = materialize(
-        activity.groupBy("store_id").agg(
-            F.sum("order_count").alias("order_count"),
-            F.sum("lifetime_spend").alias("lifetime_spend"),
-            F.max("last_order").alias("last_order"),
-        )
-    )
+    overall = (total.alias(name) for name, total in _totals(F.lit(True)).items())
+    totals = materialize(_activity(lines, previous).groupBy("store_id").agg(*overall))
     return _features(totals.withColumn("asof", latest_date(totals, "last_order")))
 
 
 def labelled_snapshots(
-    lines: DataFrame, window_days: int = CHURN_WINDOW_DAYS, count: int = 1
+    lines: DataFrame,
+    window_days: int = CHURN_WINDOW_DAYS,
+    count: int = 1,
+    previous: DataFrame | None = None,
 ) -> DataFrame:
     """Training snapshots at ``count`` cutoffs, each one window earlier than the one before.
 
     The first cutoff lies one window before the latest date. A store has ``churned`` if it has no
     line in the window after the cutoff; stores first seen after a cutoff are absent from it.
-    All cutoffs come out of one aggregation by store.
+    All cutoffs come out of one aggregation by store. With ``previous``, a snapshot from no later
+    than the earliest cutoff, only the ``lines`` that it does not cover need to be given.
     """
     age = F.datediff("latest", "order_date")
     snapshots = row_array(
@@ -83,7 +81,8 @@ def labelled_snapshots(
         for cutoff in (window_days * step for step in range(1, count + 1))
     )
     totals = (
-        lines.withColumn("latest", latest_date(lines))
+        _activity(lines, previous)
+        .withColumn("latest", latest_date(lines))
         .groupBy("store_id", "latest")
         .agg(snapshots.alias("snapshots"))
         .select("store_id", F.inline("snapshots"))

@@ -103,7 +103,15 @@ def judge_records(
     raw: DataFrame, order: Sequence[str] = LOG_ORDER, earlier: DataFrame | None = None
 ) -> DataFrame:
     """Stage every record and add ``rejection_reason``, which is null for a clean line."""
-    return stage_records(raw, order, earlier).withColumn("rejection_reason", first_failure())
+    return judge_typed(type_records(raw), order, earlier)
+
+
+def judge_typed(
+    records: DataFrame, order: Sequence[str] = LOG_ORDER, earlier: DataFrame | None = None
+) -> DataFrame:
+    """``judge_records`` for records that are typed already."""
+    staged = number_occurrences(records, "order_id", order, "rn", earlier)
+    return staged.withColumn("rejection_reason", first_failure())
 
 
 def accepted(judged: DataFrame) -> DataFrame:

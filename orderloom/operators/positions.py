@@ -1,15 +1,16 @@
 """One order for records from every source.
 
-Which record of an order id came first decides which one is kept. A record's *position* is the pair
-``(_segment, line_no)``, and ``_source`` says where it came from:
-
-==========  ===============================  ==================  ===============
-Source      ``_segment``                     ``line_no``         ``_source``
-==========  ===============================  ==================  ===============
-Sales log   before every other segment       its line number     null
-Upload      the file's number                its record number   the file's name
-Delivery    arrival time, in microseconds    its arrival number  the delivery id
-==========  ===============================  ==================  ===============
+Which record of an order id came first decides which one is kept. A record's *position* is
+``(_segment, _file, line_no)``, and ``_source`` says where it came from:
+
+============  =============================  ===============  ==================  ===============
+Source        ``_segment``                   ``_file``        ``line_no``         ``_source``
+============  =============================  ===============  ==================  ===============
+Numbered log  before every other segment     empty            its line number     null
+Plain log     the same                       the file's name  its line there      null
+Upload        the file's number              empty            its record number   the file's name
+Delivery      arrival time, in microseconds  empty            its arrival number  the delivery id
+============  =============================  ===============  ==================  ===============
 
 Where one warehouse takes several kinds of source, they rank in the order of this table.
 """
@@ -31,8 +32,9 @@ def is_from_log() -> Column:
 
 def position_log(log: DataFrame) -> DataFrame:
     """Position a log that has a numeric ``line_no``. Extra columns pass through."""
+    source = F.lit(None).cast("string")
     return log.withColumns(
-        {"_segment": F.lit(FIRST_LOG_SEGMENT), "_source": F.lit(None).cast("string")}
+        {"_segment": F.lit(FIRST_LOG_SEGMENT), "_file": F.lit(""), "_source": source}
     )
 
 
@@ -42,13 +44,14 @@ def position_deliveries(deliveries: DataFrame) -> DataFrame:
         F.col("arrival_no").alias("line_no"),
         *SALES_COLUMNS,
         F.unix_micros("ingested_at").alias("_segment"),
+        F.lit("").alias("_file"),
         F.col("batch_id").alias("_source"),
     )
 
 
 def position_uploads(records: DataFrame) -> DataFrame:
     """Position the records of uploaded files by ``file_id`` and then ``record_no``."""
-    return records.withColumnsRenamed(
+    return records.withColumn("_file", F.lit("")).withColumnsRenamed(
         {"record_no": "line_no", "file_id": "_segment", "file_name": "_source"}
     )
 

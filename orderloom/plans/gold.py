@@ -1,27 +1,24 @@
 """Keeping the gold tables level with silver.
 
 Each update adds only the lines of the loads that its table does not reflect yet, and does nothing
-if there are none. A table that is missing or was left half-written is built from all of silver, as
-is one that holds a line which silver has since withdrawn. No line is ever counted twice.
+if there are none. Where silver has withdrawn a line, just the rows that counted it are computed
+again. A table that is missing or was left half-written is built from all of silver.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderloom.columns import DEMAND_KEY
-from orderloom.operators.churn_features import (
-    CHURN_WINDOW_DAYS,
-    current_snapshot,
-    labelled_snapshots,
-)
+from orderloom.functions.dates import year_month
+from orderloom.operators.churn_features import current_snapshot, labelled_snapshots
 from orderloom.operators.demand_features import daily_demand
 from orderloom.operators.kpis import add_to_daily_kpis, daily_kpis
 from orderloom.operators.skew import split_by_touch
-from orderloom.plans.loads import first_unsettled, load_history, loads_reflected
+from orderloom.plans.loads import loads_in, loads_reflected
 from orderloom.runtime import concurrently, materialize, scratch_scope
 from orderloom.sources import files
 from orderloom.sources.schema import (
@@ -30,29 +27,47 @@ from orderloom.sources.schema import (
     DEMAND,
     SILVER,
     STORED_KPIS,
+    WITHDRAWN,
     Table,
 )
-from orderloom.sources.warehouse import Warehouse
+from orderloom.sources.warehouse import Warehouse, in_partitions, partitions_of
 
 
 @dataclass(frozen=True)
 class _Backlog:
-    """Silver, split into the lines that a gold table already holds and those it lacks."""
+    """Silver as a gold table sees it: the lines that it holds, lacks, and holds wrongly."""
 
     old_lines: DataFrame
     new_lines: DataFrame
-    batch_id: str
+    withdrawn: DataFrame | None
+    version: str
+
+    def months(self) -> list[Row]:
+        """The months that have gained or lost lines."""
+        changed = (lines for lines in (self.new_lines, self.withdrawn) if lines is not None)
+        return [month for lines in changed for month in partitions_of(DEMAND, lines)]
+
+    def within(self, months: Sequence[Row]) -> "_Backlog":
+        """The backlog without the old lines of other months, whose folders are then not opened."""
+        return replace(self, old_lines=self.old_lines.where(in_partitions(["order_month"], months)))
+
+    def unaffected(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose key has lost no line."""
+        if self.withdrawn is None:
+            return rows
+        return rows.join(self.withdrawn, list(keys), "left_anti")
 
-    def in_touched_months(self) -> Column:
-        """A partition filter for the months that have new lines."""
-        months = self.new_lines.select("order_month").distinct().collect()
-        return F.col("order_month").isin([month for (month,) in months])
+    def lines_to_add(self, keys: Sequence[str]) -> DataFrame:
+        """What the ``unaffected`` rows lack: the new lines, and the old lines of the other keys."""
+        if self.withdrawn is None:
+            return self.new_lines
+        nearby, _ = split_by_touch(self.old_lines, self.withdrawn, keys)
+        return self.new_lines.unionByName(nearby.join(self.withdrawn, list(keys), "left_semi"))
 
 
-def update_gold(warehouse: Warehouse, window_days: int = CHURN_WINDOW_DAYS) -> None:
+def update_gold(warehouse: Warehouse) -> None:
     """Update the three feature tables side by side, and the stored KPIs if they are kept."""
-    rebuild_training = partial(rebuild_churn_training, window_days=window_days)
-    updates = [update_demand, update_churn_scoring, rebuild_training]
+    updates = [update_demand, update_churn_scoring, update_churn_training]
     if files.exists(warehouse.spark, warehouse.path(STORED_KPIS)):
         updates.append(update_daily_kpis)
     concurrently(warehouse.spark, *(partial(update, warehouse) for update in updates))
@@ -62,41 +77,69 @@ def update_daily_kpis(warehouse: Warehouse) -> None:
     """Upsert the stored copy of the daily KPIs, restating past days that late orders touch."""
 
     def add(backlog: _Backlog) -> None:
-        nearby = backlog.old_lines.where(backlog.in_touched_months())
-        counted, _ = split_by_touch(nearby, backlog.new_lines, ["order_date", "store_id"])
-        kpis = add_to_daily_kpis(warehouse.read(STORED_KPIS), backlog.new_lines, counted)
-        warehouse.replace(STORED_KPIS, materialize(kpis), backlog.batch_id)
+        backlog, day = backlog.within(backlog.months()), ["order_date"]
+        counted, _ = split_by_touch(backlog.old_lines, backlog.new_lines, [*day, "store_id"])
+        kpis = add_to_daily_kpis(
+            backlog.unaffected(warehouse.read(STORED_KPIS), day),
+            backlog.lines_to_add(day),
+            backlog.unaffected(counted, day),
+        )
+        warehouse.replace(STORED_KPIS, materialize(kpis), backlog.version)
 
-    _update(warehouse, STORED_KPIS, daily_kpis, add, tally=("orders", F.lit(1)))
+    _update(warehouse, STORED_KPIS, daily_kpis, add)
 
 
 def update_demand(warehouse: Warehouse) -> None:
-    """Upsert the demand table. Only months with new lines are rewritten."""
+    """Upsert the demand table. Only months that gained or lost lines are rewritten."""
 
     def add(backlog: _Backlog) -> None:
-        months = warehouse.scan(DEMAND).where(backlog.in_touched_months()).select(*DEMAND.columns)
-        touched, kept = split_by_touch(months, backlog.new_lines, DEMAND_KEY)
-        rows = daily_demand(backlog.new_lines, previous=touched).unionByName(kept)
-        warehouse.replace_partitions(DEMAND, rows, backlog.batch_id)
+        months, changes = backlog.months(), backlog.new_lines.select(*DEMAND_KEY, "quantity")
+        if backlog.withdrawn is not None:
+            changes = changes.union(backlog.withdrawn.select(*DEMAND_KEY, -F.col("quantity")))
+        stored = warehouse.scan(DEMAND).where(in_partitions(DEMAND.partitions, months))
+        touched, kept = split_by_touch(stored.select(*DEMAND.columns), changes, DEMAND_KEY)
+        rows = daily_demand(changes, previous=touched).where(F.col("units") > 0).unionByName(kept)
+        warehouse.replace_partitions(DEMAND, rows, also=() if backlog.withdrawn is None else months)
+        warehouse.stamp(DEMAND, backlog.version)
 
-    _update(warehouse, DEMAND, daily_demand, add, tally=("units", F.col("quantity")))
+    _update(warehouse, DEMAND, daily_demand, add)
 
 
 def update_churn_scoring(warehouse: Warehouse) -> None:
     """Bring every store's current features up to date, without reading earlier lines."""
 
     def add(backlog: _Backlog) -> None:
-        snapshot = current_snapshot(backlog.new_lines, previous=warehouse.read(CHURN_SCORING))
-        warehouse.replace(CHURN_SCORING, snapshot, backlog.batch_id)
+        previous = backlog.unaffected(warehouse.read(CHURN_SCORING), ["store_id"])
+        snapshot = current_snapshot(backlog.lines_to_add(["store_id"]), previous)
+        warehouse.replace(CHURN_SCORING, snapshot, backlog.version)
 
-    _update(warehouse, CHURN_SCORING, current_snapshot, add, tally=("order_count", F.lit(1)))
+    _update(warehouse, CHURN_SCORING, current_snapshot, add)
 
 
-def rebuild_churn_training(warehouse: Warehouse, window_days: int = CHURN_WINDOW_DAYS) -> None:
-    """Replace the churn training set. Its cutoff follows the latest date, so it is built anew."""
-    batch_id = warehouse.require(SILVER)
-    labelled = labelled_snapshots(warehouse.read(SILVER), window_days)
-    warehouse.replace(CHURN_TRAINING, labelled, batch_id)
+def update_churn_training(warehouse: Warehouse) -> None:
+    """Move the churn training set to the cutoff that the latest date and the stored window give.
+
+    Of the earlier lines, only those after the previous cutoff are read.
+    """
+    window_days = warehouse.churn_window()
+    build = partial(labelled_snapshots, window_days=window_days)
+
+    def add(backlog: _Backlog) -> None:
+        previous, store = warehouse.read(CHURN_TRAINING), ["store_id"]
+        cutoff = F.lit(previous.agg(F.max("asof").cast("string")).first()[0]).cast("date")
+        is_recent = (F.col("order_month") >= year_month(cutoff)) & (F.col("order_date") > cutoff)
+        all_lines = backlog.old_lines.unionByName(backlog.new_lines)
+        keeps_cutoff = F.col("order_date") >= F.date_add(cutoff, window_days)
+        if all_lines.where(is_recent & keeps_cutoff).isEmpty():
+            # There was no cutoff yet, or the lines of the latest date have all been withdrawn.
+            labelled = build(all_lines)
+        else:
+            recent = backlog.unaffected(backlog.old_lines.where(is_recent), store)
+            lines = backlog.lines_to_add(store).unionByName(recent)
+            labelled = materialize(build(lines, previous=backlog.unaffected(previous, store)))
+        warehouse.replace(CHURN_TRAINING, labelled, backlog.version)
+
+    _update(warehouse, CHURN_TRAINING, build, add)
 
 
 @scratch_scope()
@@ -105,32 +148,22 @@ def _update(
     table: Table,
     build: Callable[[DataFrame], DataFrame],
     add: Callable[[_Backlog], None],
-    tally: tuple[str, Column],
 ) -> None:
-    """``add`` the new lines to a table, or ``build`` it anew.
-
-    ``tally`` is a column of the table and what each line contributes to it. After earlier loads
-    were judged again, the two sums still agree exactly if none of their lines was withdrawn.
-    """
-    batch_id = warehouse.require(SILVER)
-    if warehouse.stamp_of(table) == batch_id:
+    """``add`` the backlog to a table, or ``build`` it anew."""
+    version = warehouse.require(SILVER)
+    if warehouse.stamp_of(table) == version:
+        return
+    judged, settled = loads_in(warehouse, version), loads_reflected(warehouse, table)
+    if not judged:
+        raise RuntimeError(f"A refresh or compaction of {warehouse.location} did not finish.")
+    new_lines = warehouse.scan_loads(SILVER, settled, judged)
+    if not settled:
+        warehouse.replace(table, build(new_lines), version)
         return
-    history = load_history(warehouse)
-    history = history[: loads_reflected(warehouse, SILVER, history)]
-    if not history:
-        raise RuntimeError(f"The last refresh of {warehouse.location} did not finish.")
-
-    lines = warehouse.scan(SILVER).where(F.col("load_no") < len(history))
-    settled = loads_reflected(warehouse, table, history)
-    is_new = F.col("load_no") >= settled
-
-    def lost_lines() -> bool:
-        stored, per_line = (F.sum(value).alias("tally") for value in tally)
-        return first_unsettled(history, settled) < settled and (
-            warehouse.read(table).agg(stored).first() != lines.where(~is_new).agg(per_line).first()
-        )
 
-    if settled == 0 or lost_lines():
-        warehouse.replace(table, build(lines), batch_id)
-    else:
-        add(_Backlog(lines.where(~is_new), lines.where(is_new), batch_id))
+    withdrawn = None
+    if loads_reflected(warehouse, WITHDRAWN) > settled:
+        lost = warehouse.scan_loads(WITHDRAWN, settled, judged)
+        counted = lost.where(F.col("origin_load") < settled)
+        withdrawn = None if counted.isEmpty() else counted
+    add(_Backlog(warehouse.scan_loads(SILVER, 0, settled), new_lines, withdrawn, version))

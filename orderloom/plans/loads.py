@@ -1,24 +1,23 @@
 """Landing raw records in bronze, one *load* at a time.
 
 A refresh lands the whole log as load 0, and each later increment becomes the next load. A load
-counts once it has its row in ``load_history``; until then the next attempt simply replaces it.
+counts once ``load_history`` reflects it; until then the next attempt simply replaces it. The
+warehouse's *version* after load N is the batch id of load 0, followed by ``+N`` unless N is 0.
 """
 
 import secrets
 import time
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from orderloom.columns import AUDIT_COLUMNS, POSITION
-from orderloom.runtime import literal_table
-from orderloom.sources.schema import BRONZE, LOAD_HISTORY, QUARANTINE, SILVER, Table
+from orderloom.columns import AUDIT_COLUMNS, POSITION, SALES_COLUMNS
+from orderloom.operators.skew import split_by_touch
+from orderloom.runtime import literal_table, materialize, scratch_scope
+from orderloom.sources.schema import BRONZE, LOAD_HISTORY, LOAD_OUTCOMES, LOAD_TABLES, SILVER, Table
 from orderloom.sources.warehouse import Warehouse
 
-Position = tuple[int, int]
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -44,60 +43,54 @@ class Batch:
         )
 
 
-@dataclass(frozen=True)
-class Load:
-    """A landed load and the span of its records' positions, which is None if it has no records."""
-
-    load_no: int
-    batch_id: str
-    records: int
-    first: Position | None
-    last: Position | None
+def version_after(warehouse: Warehouse, loads: int) -> str:
+    """The version of the warehouse once it holds this many loads."""
+    return warehouse.require(BRONZE) + (f"+{loads - 1}" if loads > 1 else "")
 
-    def reaches(self, position: Position) -> bool:
-        """Whether this load has a record at or after ``position``."""
-        return self.last is not None and self.last >= position
 
+def loads_in(warehouse: Warehouse, version: str) -> int:
+    """How many loads a version holds: 0 if it is empty or from before the last refresh."""
+    refresh_id, _, last_load = version.partition("+")
+    return int(last_load or 0) + 1 if refresh_id and refresh_id == warehouse.stamp_of(BRONZE) else 0
 
-def load_history(warehouse: Warehouse) -> list[Load]:
-    """The loads since the last refresh, in the order in which they landed."""
-    if not warehouse.stamp_of(BRONZE):
-        return []
-    fields = "load_no", "_batch_id", "records", "first_position", "last_position"
-    return [Load(*entry) for entry in sorted(_entries(warehouse).select(*fields).collect())]
 
-
-def load_report(warehouse: Warehouse) -> DataFrame:
-    """Each load since the last refresh with its records, clean lines and quarantined records."""
-    report = _entries(warehouse).select("load_no", *AUDIT_COLUMNS, "records")
-    for name, table in {"clean_lines": SILVER, "quarantined": QUARANTINE}.items():
-        counts = warehouse.scan(table).groupBy("load_no").agg(F.count("*").alias(name))
-        report = report.join(counts, "load_no", "left")
-    return report.fillna(0)
-
-
-def loads_reflected(warehouse: Warehouse, table: Table, history: Sequence[Load]) -> int:
+def loads_reflected(warehouse: Warehouse, table: Table) -> int:
     """How many loads a table reflects: 0 if it is missing, unfinished or from before a refresh."""
-    stamp = warehouse.stamp_of(table)
-    return next((load.load_no + 1 for load in history if load.batch_id == stamp), 0)
+    return loads_in(warehouse, warehouse.stamp_of(table))
 
 
-def first_unsettled(history: Sequence[Load], settled: int) -> int:
-    """The earliest load whose verdicts can be changed by the loads after the first ``settled``.
+def loads_landed(warehouse: Warehouse) -> int:
+    """The number of loads since the last refresh. A stopped compaction is finished first."""
+    for table in LOAD_TABLES:
+        warehouse.finish_compaction(table)
+    if not warehouse.stamp_of(BRONZE):
+        return 0
+    # A stop while the history's stamp was being renewed leaves its rows to be counted.
+    return loads_reflected(warehouse, LOAD_HISTORY) or warehouse.scan(LOAD_HISTORY).count()
 
-    That is ``settled`` itself as long as loads arrive in the order of their records. A load that
-    overtook earlier records has to be judged again, together with the loads that it overlaps.
-    """
-    start = settled
-    while earliest := min((load.first for load in history[start:] if load.first), default=None):
-        overlapped = [load.load_no for load in history[:start] if load.reaches(earliest)]
-        if not overlapped:
-            break
-        start = overlapped[0]
-    return start
 
+def load_report(warehouse: Warehouse) -> DataFrame:
+    """The audit trail: each load since the last refresh and what has become of its records.
 
-def land_log(warehouse: Warehouse, records: DataFrame) -> Load:
+    ``silver_rows`` is the size of silver just after the load, and ``first_position`` that of its
+    earliest record. Only the stored history is read, which has a few rows per load.
+    """
+    outcomes, counts = warehouse.scan(LOAD_OUTCOMES), ["clean_lines", "quarantined", "duplicates"]
+    verdicts = outcomes.groupBy(F.col("origin_load").alias("load_no")).agg(
+        *(F.sum(name).alias(name) for name in counts)
+    )
+    growth = outcomes.groupBy("load_no").agg(F.sum("clean_lines").alias("growth"))
+    silver_rows = F.sum("growth").over(Window.orderBy("load_no")).alias("silver_rows")
+    return (
+        warehouse.scan_loads(LOAD_HISTORY, 0, loads_in(warehouse, warehouse.require(LOAD_HISTORY)))
+        .join(verdicts, "load_no", "left")
+        .join(growth, "load_no", "left")
+        .fillna(0)
+        .select("load_no", *AUDIT_COLUMNS, "records", *counts, silver_rows, "first_position")
+    )
+
+
+def land_log(warehouse: Warehouse, records: DataFrame) -> None:
     """Replace bronze by these positioned records, untouched but for the audit columns."""
     batch = Batch.new()
     labelled = batch.label(records)
@@ -106,44 +99,52 @@ def land_log(warehouse: Warehouse, records: DataFrame) -> Load:
     if not span.records:
         # An empty partitioned write leaves no file, and bronze keeps its schema in its files.
         warehouse.replace_load(BRONZE, labelled.limit(0), 0)
-    load = _enter(warehouse, batch.batch_id, batch, span)
+    _enter(warehouse, batch, span, overtakes=False)
     warehouse.stamp(BRONZE, batch.batch_id)
-    return load
 
 
-def land_increment(warehouse: Warehouse, records: DataFrame) -> Load | None:
-    """Add positioned records to bronze as the next load. Returns None if none of them is new.
+@scratch_scope()
+def land_increment(warehouse: Warehouse, records: DataFrame) -> None:
+    """Add positioned records to bronze as the next load, unless none of them is new.
 
-    A record is known by its position. So an increment can be repeated, or cut differently and
-    sent again, and no record lands twice. Only loads whose span overlaps it are read to find out.
+    A record is skipped only if one with the same position and the same six values has landed. So
+    an increment can be repeated, or cut differently and sent again, while a sender that reuses
+    positions loses nothing. Only loads whose span overlaps the increment are read to find out.
     """
-    history = load_history(warehouse)
-    if not history:
+    landed = loads_landed(warehouse)
+    if not landed:
         if warehouse.stamp_of(SILVER):
             raise RuntimeError(f"The last refresh of {warehouse.location} did not finish.")
-        return land_log(warehouse, records)
+        land_log(warehouse, records)
+        return
 
+    records = materialize(records)
     span = _span(records)
-    overlapping = [
-        load.load_no
-        for load in history
-        if span.records and load.reaches(span.first) and load.first <= span.last
-    ]
-    if overlapping:
-        landed = warehouse.scan(BRONZE).where(F.col("load_no").isin(overlapping))
-        records = records.join(landed, list(POSITION), "left_anti")
-        span = _span(records)
     if not span.records:
-        return None
-
-    batch = Batch.new(load_no=len(history))
-    warehouse.replace_load(BRONZE, batch.label(records), batch.load_no)
-    return _enter(warehouse, history[0].batch_id, batch, span)
+        return
+    reaches = F.col("last_position") >= _position(span.first)
+    overlaps = reaches & (F.col("first_position") <= _position(span.last))
+    overlapping = F.when(overlaps, F.col("load_no"))
+    overtakes, first_load, last_load = (
+        warehouse.scan_loads(LOAD_HISTORY, 0, landed)
+        .agg(F.count_if(reaches) > 0, F.min(overlapping), F.max(overlapping))
+        .first()
+    )
+    if first_load is not None:
+        nearby = warehouse.scan_loads(BRONZE, first_load, last_load + 1).where(_within(span))
+        records = materialize(_without_repeats(records, nearby))
+        span = _span(records)
+    if span.records:
+        batch = Batch.new(load_no=landed)
+        warehouse.replace_load(BRONZE, batch.label(records), landed)
+        _enter(warehouse, batch, span, overtakes)
 
 
-def _entries(warehouse: Warehouse) -> DataFrame:
-    refresh_id = warehouse.require(BRONZE)
-    return warehouse.scan(LOAD_HISTORY).where(F.col("refresh_id") == refresh_id)
+def _without_repeats(records: DataFrame, landed: DataFrame) -> DataFrame:
+    suspects, _ = split_by_touch(landed, records, POSITION)
+    identity = F.struct(*POSITION, *SALES_COLUMNS)
+    known = suspects.select(identity.alias("_landed"))
+    return records.join(known, identity == F.col("_landed"), "left_anti")
 
 
 def _span(records: DataFrame) -> Row:
@@ -153,8 +154,26 @@ def _span(records: DataFrame) -> Row:
     ).first()
 
 
-def _enter(warehouse: Warehouse, refresh_id: str, batch: Batch, span: Row) -> Load:
-    unlabelled = (refresh_id, None, None, None, *span)
-    entry = batch.label(literal_table(warehouse.spark, [unlabelled], LOAD_HISTORY.ddl))
-    entry.write.mode("append").parquet(warehouse.path(LOAD_HISTORY))
-    return Load(batch.load_no, batch.batch_id, *span)
+def _position(values: Row) -> Column:
+    return F.struct(*map(F.lit, values)).cast(LOAD_HISTORY.columns["first_position"])
+
+
+def _within(span: Row) -> Column:
+    """Bounds on single position columns, by which Parquet can skip what lies outside a span."""
+    bounds = F.lit(True)
+    for name, low, high in zip(POSITION, span.first, span.last, strict=True):
+        bounds &= F.col(name).between(low, high)
+        if low != high:
+            break
+    return bounds
+
+
+def _enter(warehouse: Warehouse, batch: Batch, span: Row, overtakes: bool) -> None:
+    names = "records", "first_position", "last_position", "overtakes"
+    schema = ", ".join(f"{name} {LOAD_HISTORY.columns[name]}" for name in names)
+    entry = batch.label(literal_table(warehouse.spark, [(*span, overtakes)], schema))
+    if batch.load_no == 0:
+        warehouse.replace(LOAD_HISTORY, entry, batch.batch_id)
+    else:
+        warehouse.replace_load(LOAD_HISTORY, entry, batch.load_no)
+        warehouse.stamp(LOAD_HISTORY, version_after(warehouse, batch.load_no + 1))

@@ -1,4 +1,4 @@
-"""The full refresh of a warehouse, and the reports that vouch for it."""
+"""Refreshing and extending a whole warehouse, and the reports that vouch for it."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -10,8 +10,9 @@ from orderloom.functions.aggregates import total
 from orderloom.operators.churn_features import CHURN_WINDOW_DAYS
 from orderloom.operators.kpis import daily_kpis
 from orderloom.plans.gold import update_gold
-from orderloom.plans.loads import land_log
+from orderloom.plans.loads import land_increment, land_log, loads_landed
 from orderloom.plans.silver import update_silver
+from orderloom.runtime import scratch_scope
 from orderloom.sources.csv_log import read_csv_log
 from orderloom.sources.schema import (
     BRONZE,
@@ -21,6 +22,7 @@ from orderloom.sources.schema import (
     DEMAND,
     QUARANTINE,
     SILVER,
+    Table,
 )
 from orderloom.sources.warehouse import Warehouse
 
@@ -36,7 +38,8 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Rebuild the warehouse at ``location`` from a CSV log; returns ``refresh_report``."""
     warehouse = Warehouse(spark, location)
-    rebuild(warehouse, read_csv_log(spark, csv_path, delimiter, multi_line), window_days)
+    with scratch_scope():
+        rebuild(warehouse, read_csv_log(spark, csv_path, delimiter, multi_line), window_days)
     warehouse.publish()
     return refresh_report(warehouse)
 
@@ -44,8 +47,21 @@ def refresh_warehouse(
 def rebuild(warehouse: Warehouse, records: DataFrame, window_days: int = CHURN_WINDOW_DAYS) -> None:
     """Replace bronze, silver, quarantine and gold, given all positioned records of the log."""
     land_log(warehouse, records)
-    update_silver(warehouse)
-    update_gold(warehouse, window_days)
+    warehouse.set_churn_window(window_days)
+    catch_up(warehouse)
+
+
+def extend(warehouse: Warehouse, records: DataFrame) -> None:
+    """Add positioned records to bronze, silver, quarantine and gold, with the stored window."""
+    land_increment(warehouse, records)
+    catch_up(warehouse)
+
+
+def catch_up(warehouse: Warehouse) -> None:
+    """Bring silver, quarantine and gold level with whatever has landed in bronze."""
+    if loads_landed(warehouse):
+        update_silver(warehouse)
+        update_gold(warehouse)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -57,12 +73,19 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def table_totals(warehouse: Warehouse, table: Table, *others: Column) -> DataFrame:
+    """A table's name as ``item``, its ``row_count``, and its ``units`` if it has typed records."""
+    units = total("quantity") if table in (SILVER, QUARANTINE) else F.lit(None).cast("long")
+    figures = F.count("*").alias("row_count"), units.alias("units"), *others
+    return warehouse.scan(table).select(F.lit(table.name).alias("item"), *figures)
+
+
 def refresh_report(warehouse: Warehouse) -> DataFrame:
-    """Stored rows per table (section 'table') and per rejection reason (section 'rejection')."""
-    tables = row_counts({table.name: warehouse.scan(table) for table in CORE_TABLES})
-    rejections = warehouse.scan(QUARANTINE).groupBy("rejection_reason").count()
+    """Rows and units per table (section 'table') and per rejection reason ('rejection')."""
+    tables = reduce(DataFrame.union, (table_totals(warehouse, table) for table in CORE_TABLES))
+    by_reason = warehouse.scan(QUARANTINE).groupBy("rejection_reason")
     return tables.select(F.lit("table").alias("section"), "*").union(
-        rejections.select(F.lit("rejection"), "*")
+        by_reason.agg(F.count("*"), total("quantity")).select(F.lit("rejection"), "*")
     )
 
 

@@ -1,24 +1,50 @@
-"""Keeping silver and quarantine level with bronze."""
+"""Keeping silver and quarantine level with bronze.
+
+Beside them lies an index with the order id, position and month of every record, sorted by a hash
+bucket of the id. An increment looks its ids up there and reads no settled line, unless one of its
+records overtakes a settled record of the same id. Then just those are judged again, just their
+partitions are rewritten, and the lines that silver loses are listed for the gold tables.
+"""
 
 from functools import partial
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.columns import POSITION
-from orderloom.operators.cleansing import accepted, judge_records, rejected, type_records
+from orderloom.columns import AUDIT_COLUMNS, POSITION, SALES_COLUMNS
+from orderloom.operators.cleansing import (
+    DUPLICATE_RULE,
+    accepted,
+    judge_typed,
+    rejected,
+    type_records,
+)
+from orderloom.operators.quality import count_reason
 from orderloom.operators.skew import split_by_touch
-from orderloom.plans.loads import (
-    Load,
-    first_unsettled,
-    land_increment,
-    load_history,
-    loads_reflected,
+from orderloom.plans.loads import land_increment, loads_landed, loads_reflected, version_after
+from orderloom.runtime import concurrently, materialize, scratch_scope
+from orderloom.sources import files
+from orderloom.sources.schema import (
+    BRONZE,
+    GOLD_TABLES,
+    LOAD_FOLDERS,
+    LOAD_HISTORY,
+    LOAD_OUTCOMES,
+    ORDER_INDEX,
+    QUARANTINE,
+    SILVER,
+    WITHDRAWN,
+    Table,
 )
-from orderloom.runtime import concurrently, scratch_scope
-from orderloom.sources.schema import BRONZE, QUARANTINE, SILVER, Table
-from orderloom.sources.warehouse import Warehouse
+from orderloom.sources.warehouse import Warehouse, in_partitions, order_month, partitions_of
+
+ID_BUCKETS = 4096
+
+_JUDGED_TABLES = (SILVER, QUARANTINE, ORDER_INDEX, LOAD_OUTCOMES)
+# Records that claim the same position count in the order in which they landed, then by value.
+_ORDER = (*POSITION, "load_no", *SALES_COLUMNS[1:])
+_RECORD = ["order_id", *POSITION]
+_TYPED_COLUMNS = (*SALES_COLUMNS, *POSITION, "_source", *AUDIT_COLUMNS, "load_no", *LOAD_FOLDERS)
 
 
 def merge_increment(warehouse: Warehouse, records: DataFrame) -> None:
@@ -35,45 +61,132 @@ def merge_increment(warehouse: Warehouse, records: DataFrame) -> None:
 def update_silver(warehouse: Warehouse) -> None:
     """Judge the bronze loads that silver and quarantine do not reflect yet.
 
-    Of the settled loads only the order ids are read, and their files are not touched. Every load
-    has a partition of its own, so running again after a stop replaces rather than doubles it.
+    Every load has a partition of its own, so running again after a stop replaces rather than
+    doubles it. After a stop amid rewriting settled partitions, everything is judged anew.
     """
-    history = load_history(warehouse)
-    settled = min(loads_reflected(warehouse, table, history) for table in (SILVER, QUARANTINE))
-    if settled == len(history):
+    landed = loads_landed(warehouse)
+    settled = min(loads_reflected(warehouse, table) for table in _JUDGED_TABLES)
+    if settled == landed:
         return
-    start = first_unsettled(history, settled)
-    pending = history[start:]
-    records = warehouse.scan(BRONZE).where(F.col("load_no").between(start, len(history) - 1))
-    earlier = _earlier_ids(warehouse, records, start) if start else None
-
-    judged = judge_records(records, POSITION, earlier).persist(StorageLevel.MEMORY_AND_DISK)
-    # Each task holds only a few rejected records, which would otherwise make a tiny file each.
-    rejects = rejected(judged).hint("rebalance")
-    try:
-        concurrently(
-            warehouse.spark,
-            partial(_store, warehouse, SILVER, accepted(judged), pending),
-            partial(_store, warehouse, QUARANTINE, rejects, pending),
-        )
-    finally:
-        judged.unpersist()
-
-
-def _earlier_ids(warehouse: Warehouse, records: DataFrame, settled: int) -> DataFrame:
-    """The order id of every settled record, accepted or not, that ``records`` may repeat."""
-    silver, quarantine = (
-        warehouse.scan(table).where(F.col("load_no") < settled).select("order_id")
+    for table in GOLD_TABLES:
+        if loads_reflected(warehouse, table) > settled:
+            warehouse.unstamp(table)
+
+    records = type_records(warehouse.scan_loads(BRONZE, settled, landed)).select(*_TYPED_COLUMNS)
+    earlier, overtaken = _settled_records(warehouse, records, settled, landed)
+    if overtaken is not None:
+        records = records.unionByName(overtaken.select(*_TYPED_COLUMNS))
+    judged = materialize(judge_typed(records, _ORDER, earlier))
+    new = judged.where(F.col("load_no") >= settled)
+    contents = {
+        SILVER: accepted(new),
+        QUARANTINE: rejected(new),
+        ORDER_INDEX: _index_entries(new),
+        LOAD_OUTCOMES: _outcomes(new),
+    }
+
+    if overtaken is not None:
+        _revise(warehouse, overtaken, judged.where(F.col("load_no") < settled))
+        withdrawn = _as_withdrawn(overtaken.where(F.isnotnull("revenue")), landed - 1)
+        contents[WITHDRAWN] = withdrawn
+        contents[LOAD_OUTCOMES] = contents[LOAD_OUTCOMES].unionByName(_corrections(withdrawn))
+    elif not settled and files.exists(warehouse.spark, warehouse.path(WITHDRAWN)):
+        contents[WITHDRAWN] = _as_withdrawn(new.limit(0), 0)
+
+    pending, version = range(settled, landed), version_after(warehouse, landed)
+    jobs = (partial(_store, warehouse, table, rows, pending) for table, rows in contents.items())
+    concurrently(warehouse.spark, *jobs)
+    for table in reversed(contents):
+        warehouse.stamp(table, version)
+
+
+def _settled_records(
+    warehouse: Warehouse, records: DataFrame, settled: int, landed: int
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """The settled records with the ids of the new ones: ids of the earlier, all of the later."""
+    if not settled:
+        return None, None
+    known = look_up_ids(warehouse, records, settled)
+    if warehouse.scan_loads(LOAD_HISTORY, settled, landed).where("overtakes").isEmpty():
+        return known, None
+
+    position = F.struct(*POSITION)
+    firsts = materialize(records.groupBy("order_id").agg(F.min(position).alias("first")))
+    known = materialize(known.join(firsts, "order_id"))
+    later, folders = known.where(position > F.col("first")), ["block_no", "order_month"]
+    if not (partitions := later.select(folders).distinct().collect()):
+        return known, None
+    lines, rejects = (
+        warehouse.scan_loads(table, 0, settled).where(in_partitions(folders, partitions))
         for table in (SILVER, QUARANTINE)
     )
-    candidates, _ = split_by_touch(silver.union(quarantine), type_records(records), ["order_id"])
-    return candidates
+    nearby, _ = split_by_touch(lines.unionByName(rejects, allowMissingColumns=True), later, _RECORD)
+    overtaken = materialize(nearby.join(later, _RECORD, "left_semi"))
+    return known.where(position <= F.col("first")), overtaken
+
+
+def look_up_ids(warehouse: Warehouse, records: DataFrame, loads: int) -> DataFrame:
+    """The index entries of the first ``loads`` that may have the order id of a typed record.
+
+    Only the row groups that hold the records' buckets are read, and only likely matches go on.
+    """
+    ids = records.select("order_id").dropna()
+    (buckets,) = ids.agg(F.collect_set(_id_bucket())).first()
+    listed = ", ".join(map(str, buckets or [-1]))
+    entries = warehouse.scan_loads(ORDER_INDEX, 0, loads).where(f"id_bucket IN ({listed})")
+    return split_by_touch(entries, ids, ["order_id"])[0]
+
+
+def _id_bucket() -> Column:
+    return F.pmod(F.xxhash64("order_id"), F.lit(ID_BUCKETS)).cast("int")
+
+
+def _index_entries(judged: DataFrame) -> DataFrame:
+    places = {"id_bucket": _id_bucket(), "order_month": order_month()}
+    return judged.where(F.isnotnull("order_id")).withColumns(places)
+
+
+def _outcomes(judged: DataFrame) -> DataFrame:
+    return judged.groupBy("load_no", F.col("load_no").alias("origin_load")).agg(
+        F.count_if(F.isnull("rejection_reason")).alias("clean_lines"),
+        F.count("rejection_reason").alias("quarantined"),
+        count_reason(DUPLICATE_RULE.reason).alias("duplicates"),
+    )
+
+
+def _as_withdrawn(lines: DataFrame, by_load: int) -> DataFrame:
+    origins = lines.drop(*LOAD_FOLDERS).withColumnRenamed("load_no", "origin_load")
+    return origins.withColumns({"load_no": F.lit(by_load), "order_month": order_month()})
+
+
+def _corrections(withdrawn: DataFrame) -> DataFrame:
+    lines = F.count("*")
+    return withdrawn.groupBy("load_no", "origin_load").agg(
+        (-lines).alias("clean_lines"), lines.alias("quarantined"), lines.alias("duplicates")
+    )
+
+
+def _revise(warehouse: Warehouse, overtaken: DataFrame, judged_again: DataFrame) -> None:
+    """Rewrite the partitions of overtaken records, none of which is the first of its id now."""
+
+    def rewrite(table: Table, affected: DataFrame, added: DataFrame | None) -> None:
+        if partitions := partitions_of(table, affected):
+            stored = warehouse.scan(table).where(in_partitions(table.partitions, partitions))
+            rows = stored.join(overtaken, _RECORD, "left_anti")
+            if added is not None:
+                rows = rows.unionByName(added.withColumn("order_month", order_month()))
+            warehouse.replace_partitions(table, rows, also=partitions)
+
+    concurrently(
+        warehouse.spark,
+        partial(rewrite, SILVER, overtaken.where(F.isnotnull("revenue")), None),
+        partial(rewrite, QUARANTINE, overtaken, judged_again),
+    )
 
 
-def _store(warehouse: Warehouse, table: Table, rows: DataFrame, pending: list[Load]) -> None:
-    if pending[0].load_no == 0:
-        warehouse.replace(table, rows, pending[-1].batch_id)
+def _store(warehouse: Warehouse, table: Table, rows: DataFrame, pending: range) -> None:
+    if pending.start == 0:
+        warehouse.replace(table, rows)
         return
-    for load in pending:
-        warehouse.replace_load(table, rows.where(F.col("load_no") == load.load_no), load.load_no)
-    warehouse.stamp(table, pending[-1].batch_id)
+    for load_no in pending:
+        warehouse.replace_load(table, rows.where(F.col("load_no") == load_no), load_no)

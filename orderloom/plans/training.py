@@ -1,6 +1,7 @@
 """Training runs: measure each model on held-out data, refit it on everything and save it.
 
-A poor measurement stops nothing, so the measured fit and the final fit run side by side.
+A poor measurement stops nothing, so the measured fit and the final fit run side by side. Every run
+first brings the gold tables level with the latest load, so that it never learns from old labels.
 """
 
 from functools import partial
@@ -15,6 +16,7 @@ from orderloom.models.churn import CHURN_BOOSTING, ChurnModel, fit_churn
 from orderloom.models.demand import DEMAND_BOOSTING, fit_demand
 from orderloom.operators.demand_features import build_vocabulary
 from orderloom.operators.risk import in_band
+from orderloom.plans.refresh import catch_up
 from orderloom.runtime import concurrently, literal_table, materialize
 from orderloom.sources import files
 from orderloom.sources.schema import CHURN_SCORES, CHURN_SCORING, CHURN_TRAINING, DEMAND
@@ -35,11 +37,12 @@ def train_demand(
     warehouse: Warehouse, model_dir: str, boosting: Boosting = DEMAND_BOOSTING
 ) -> DataFrame:
     """Train and save the demand model. One row compares its holdout error with the baseline's."""
-    batch_id, rows = warehouse.require(DEMAND), warehouse.read(DEMAND)
+    catch_up(warehouse)
+    version, rows = warehouse.require(DEMAND), warehouse.read(DEMAND)
     vocabulary = build_vocabulary(rows)
 
     def refit() -> None:
-        fit_demand(rows, vocabulary, boosting).save(demand_model_path(model_dir), batch_id)
+        fit_demand(rows, vocabulary, boosting).save(demand_model_path(model_dir), version)
 
     measure = partial(demand_validation.holdout_errors, rows, vocabulary, boosting)
     errors, _ = concurrently(warehouse.spark, measure, refit)
@@ -57,15 +60,21 @@ def train_demand(
     )
 
 
+def refit_churn(warehouse: Warehouse, model_dir: str, boosting: Boosting = CHURN_BOOSTING) -> None:
+    """Fit the churn model on all current labels, and save it with the warehouse's window."""
+    catch_up(warehouse)
+    version = warehouse.require(CHURN_TRAINING)
+    model = fit_churn(warehouse.read(CHURN_TRAINING), boosting, warehouse.churn_window())
+    model.save(warehouse.spark, churn_model_path(model_dir), version)
+
+
 def train_churn(
     warehouse: Warehouse, model_dir: str, boosting: Boosting = CHURN_BOOSTING
 ) -> DataFrame:
     """Train and save the churn model. One row gives the churn rate and the holdout AUC."""
-    batch_id, labelled = warehouse.require(CHURN_TRAINING), warehouse.read(CHURN_TRAINING)
-
-    def refit() -> None:
-        fit_churn(labelled, boosting).save(warehouse.spark, churn_model_path(model_dir), batch_id)
-
+    catch_up(warehouse)
+    labelled = warehouse.read(CHURN_TRAINING)
+    refit = partial(refit_churn, warehouse, model_dir, boosting)
     measure = partial(churn_validation.holdout_predictions, labelled, boosting)
     predictions, _ = concurrently(warehouse.spark, measure, refit)
     is_held_out = F.col("split") == "test"
@@ -80,8 +89,8 @@ def train_churn(
 
 def score_stores(warehouse: Warehouse, model: ChurnModel) -> None:
     """Replace the stored churn scores by ``model``'s verdict on every store's current features."""
-    batch_id = warehouse.require(CHURN_SCORING)
-    warehouse.replace(CHURN_SCORES, model.score(warehouse.read(CHURN_SCORING)), batch_id)
+    version = warehouse.require(CHURN_SCORING)
+    warehouse.replace(CHURN_SCORES, model.score(warehouse.read(CHURN_SCORING)), version)
 
 
 def rescore_stores(warehouse: Warehouse, model_dir: str) -> None:
@@ -98,6 +107,7 @@ def train_and_score(
 ) -> DataFrame:
     """Train both models from the gold tables, replace them and the scores, and report one row."""
     warehouse = Warehouse(spark, location)
+    catch_up(warehouse)
 
     def train_churn_and_score() -> DataFrame:
         report = train_churn(warehouse, model_dir, churn_boosting)

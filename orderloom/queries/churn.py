@@ -5,16 +5,22 @@ from pyspark.sql import functions as F
 
 from orderloom.columns import CHURN_FEATURES
 from orderloom.models import churn_validation
-from orderloom.models.churn import fit_churn
+from orderloom.models.churn import ChurnModel, fit_churn
 from orderloom.operators import churn_features, metrics, risk
-from orderloom.operators.positions import position_deliveries
-from orderloom.plans import gold, training
+from orderloom.operators.positions import position_log
+from orderloom.plans import gold, refresh, training
 from orderloom.plans.silver import merge_increment
-from orderloom.queries.inputs import cleansed_warehouse, log_lines, warehouse_with
+from orderloom.queries.inputs import (
+    cleansed_warehouse,
+    late_records,
+    log_lines,
+    new_warehouse,
+    sales_log,
+    warehouse_with,
+)
 from orderloom.queries.shared_sql import LATEST, LOG, snapshots
 from orderloom.runtime import materialize, scratch_folder
 from orderloom.sources.schema import CHURN_SCORES, CHURN_SCORING, CHURN_TRAINING
-from orderloom.sources.tables import read_table
 
 
 def _labelled_stores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -159,7 +165,7 @@ def sku_revenue_at_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rescore_churn_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score the log's stores, merge the deliveries, and score again with the saved model."""
     warehouse, model_dir = cleansed_warehouse(spark, sf_dir), scratch_folder(spark)
-    gold.rebuild_churn_training(warehouse)
+    gold.update_churn_training(warehouse)
     gold.update_churn_scoring(warehouse)
     model = fit_churn(warehouse.read(CHURN_TRAINING))
     model.save(spark, training.churn_model_path(model_dir))
@@ -167,7 +173,7 @@ def rescore_churn_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     previous = F.col("churn_probability").alias("previous_probability")
     first_scores = materialize(warehouse.read(CHURN_SCORES).select("store_id", previous))
 
-    merge_increment(warehouse, position_deliveries(read_table(spark, sf_dir, "late_sales")))
+    merge_increment(warehouse, late_records(spark, sf_dir))
     gold.update_churn_scoring(warehouse)
     training.rescore_stores(warehouse, model_dir)
     return (
@@ -175,3 +181,34 @@ def rescore_churn_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
         .join(first_scores, "store_id", "left")
         .select(*CHURN_SCORING.columns, "previous_probability", "churn_probability", "risk_band")
     )
+
+
+def retrain_churn_after_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Refresh with a 30-day churn window; merge, retrain and rescore without naming it again.
+
+    Each store's score stands beside its training row, which is null for a store that is too new.
+    """
+    warehouse, model_dir = new_warehouse(spark), scratch_folder(spark)
+    refresh.rebuild(warehouse, position_log(sales_log(spark, sf_dir)), window_days=30)
+    refresh.extend(warehouse, late_records(spark, sf_dir))
+    training.refit_churn(warehouse, model_dir)
+    training.rescore_stores(warehouse, model_dir)
+
+    window_days = ChurnModel.load(spark, training.churn_model_path(model_dir)).window_days
+    orders = F.col("order_count").alias("training_orders")
+    labels = warehouse.read(CHURN_TRAINING).select("store_id", orders, "churned")
+    return (
+        warehouse.read(CHURN_SCORES)
+        .join(labels, "store_id", "left")
+        .select(
+            "store_id",
+            F.lit(window_days).alias("window_days"),
+            F.date_sub("asof", window_days).alias("cutoff"),
+            "training_orders",
+            "churned",
+            "order_count",
+            "days_since_last_order",
+            "churn_probability",
+            "risk_band",
+        )
+    )

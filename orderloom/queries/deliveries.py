@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from orderloom.columns import CALENDAR_FEATURES, DEMAND_KEY, LINE_COLUMNS, POSITION
 from orderloom.operators import churn_features, quality
 from orderloom.operators.cleansing import clean_lines
-from orderloom.operators.positions import is_from_log, log_then_deliveries, position_deliveries
+from orderloom.operators.positions import is_from_log, log_then_deliveries
 from orderloom.plans import gold
 from orderloom.plans.silver import merge_increment
-from orderloom.queries.inputs import cleansed_warehouse, sales_log
+from orderloom.queries.inputs import cleansed_warehouse, late_records, sales_log
 from orderloom.queries.shared_sql import DAILY, DEMAND_ROWS, GROWN_LOG, LATEST, LOG
 from orderloom.runtime import materialize
 from orderloom.sources.schema import CHURN_SCORING, DEMAND, SILVER, STORED_KPIS
@@ -17,16 +17,12 @@ from orderloom.sources.tables import read_table
 from orderloom.streaming.replay import consecutive_pieces
 
 
-def _deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return position_deliveries(read_table(spark, sf_dir, "late_sales"))
-
-
 def _grown_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     return log_then_deliveries(sales_log(spark, sf_dir), read_table(spark, sf_dir, "late_sales"))
 
 
 def _increments(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
-    return consecutive_pieces(_deliveries(spark, sf_dir), F.col("_segment"))
+    return consecutive_pieces(late_records(spark, sf_dir), F.col("_segment"))
 
 
 def _merged_silver(spark: SparkSession, sf_dir: str, increments: list[DataFrame]) -> DataFrame:
@@ -80,7 +76,7 @@ def upsert_daily_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
     old_figures = (F.col(name).alias(f"{name}_before") for name in ("orders", "revenue"))
     before = materialize(warehouse.read(STORED_KPIS).select("order_date", *old_figures))
 
-    merge_increment(warehouse, _deliveries(spark, sf_dir))
+    merge_increment(warehouse, late_records(spark, sf_dir))
     gold.update_daily_kpis(warehouse)
     change_kind = (
         F.when(F.col("orders_before").isNull(), "inserted")
@@ -108,10 +104,10 @@ def upsert_demand_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert the deliveries into the stored demand table, and return the rows that changed."""
     warehouse = cleansed_warehouse(spark, sf_dir)
     gold.update_demand(warehouse)
-    merge_increment(warehouse, _deliveries(spark, sf_dir))
+    merge_increment(warehouse, late_records(spark, sf_dir))
 
     key = list(DEMAND_KEY)
-    delivered = warehouse.scan(SILVER).where(F.col("load_no") > 0).select(key).distinct()
+    delivered = warehouse.scan_loads(SILVER, 1, 2).select(key).distinct()
     stored = warehouse.read(DEMAND).select(*key, F.col("units").alias("units_before"))
     before = materialize(delivered.join(stored, key, "left"))
 
@@ -133,7 +129,7 @@ def upsert_churn_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add the deliveries to every store's stored churn features without rereading its history."""
     warehouse = cleansed_warehouse(spark, sf_dir)
     gold.update_churn_scoring(warehouse)
-    merge_increment(warehouse, _deliveries(spark, sf_dir))
+    merge_increment(warehouse, late_records(spark, sf_dir))
     gold.update_churn_scoring(warehouse)
     return warehouse.read(CHURN_SCORING)
 

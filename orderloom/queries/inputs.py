@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.models.demand import fit_demand
 from orderloom.operators.cleansing import clean_lines
 from orderloom.operators.demand_features import build_vocabulary, daily_demand
-from orderloom.operators.positions import position_log
+from orderloom.operators.positions import position_deliveries, position_log
 from orderloom.plans.loads import Batch, land_log
 from orderloom.plans.refresh import rebuild
 from orderloom.plans.silver import update_silver
@@ -47,6 +47,11 @@ def exported_log(spark: SparkSession, sf_dir: str) -> str:
     return folder
 
 
+def late_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The records that were delivered after the log was closed, positioned."""
+    return position_deliveries(read_table(spark, sf_dir, "late_sales"))
+
+
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in shared scratch space."""
     return Warehouse(spark, scratch_folder(spark))

@@ -2,130 +2,155 @@
 
 Writing and reading keep every value as it is, with padding, quotes and line breaks. Only empty text
 cannot be told from null, and comes back as null.
+
+There is one reader for files of every size, in batch and in a stream. Outside quotes, LF or CRLF
+ends a record, in any mixture, and empty lines are skipped. A lone CR is text, unless it is what
+ends the header: then it ends the records too.
 """
 
+import csv
+import re
 from collections.abc import Sequence
-from typing import Any
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from orderloom.columns import AUDIT_COLUMNS, SALES_COLUMNS
 from orderloom.operators.positions import FIRST_LOG_SEGMENT, LAST_LOG_SEGMENT
-from orderloom.operators.skew import lookup
-from orderloom.runtime import literal_table
-from orderloom.sources.large_csv import PLACE, place_in_file, read_records
+from orderloom.sources import files
+from orderloom.sources.csv_records import cut_records, is_filled
+from orderloom.sources.schema import LOAD_FOLDERS
 
 LOG_COLUMNS = ("line_no", *SALES_COLUMNS)
-_RESERVED_COLUMNS = (*AUDIT_COLUMNS, "load_no", *PLACE)
+_RESERVED_COLUMNS = (*AUDIT_COLUMNS, "load_no", *LOAD_FOLDERS, "_place")
 
 # RFC 4180: a quote inside a field is doubled, and neither backslash nor NUL escapes anything.
 DIALECT = {
-    "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+FILES_PER_BATCH = 10_000
 
-# Spark reads a file whose fields may span lines in one task. Exports keep their files small, and
-# a log with a file beyond this size takes another route.
-RECORDS_PER_FILE = 2_000_000
-MAX_TASK_BYTES = 1024**3
+_MAX_HEADER_LENGTH = 2**16
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 def write_csv_log(records: DataFrame, folder: str, append: bool = False) -> None:
     """Export records into a new folder, or ``append`` files to one. Nothing is ever replaced."""
-    writer = records.write.options(**DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE)
+    writer = records.write.options(**DIALECT, header=True, lineSep="\n")
     writer.csv(folder, mode="append" if append else "errorifexists")
 
 
+def write_plain_csv_log(log: DataFrame, folder: str) -> None:
+    """Export only the six sales columns, so that file names and written order keep ``line_no``."""
+    write_csv_log(log.orderBy("line_no").select(*SALES_COLUMNS), folder)
+
+
 def read_csv_log(
     spark: SparkSession, path: str, delimiter: str = ",", multi_line: bool = True
 ) -> DataFrame:
     """Read a CSV file, or all below a folder, as positioned text records with any extra columns.
 
     A ``line_no`` column gives the order of the records. Without one, files count in the order of
-    their names and records in the order in which they are written. A file whose header differs
-    from the others fails the job rather than shifting values between columns.
+    their names below the folder, and records in the order in which they are written. A file whose
+    header differs from the others fails the job rather than shifting values between columns.
 
-    Very large files are always read in parallel. Turning ``multi_line`` off, if no field holds a
-    line break, makes that cheaper.
+    Turning ``multi_line`` off, if no field holds a line break, saves looking for such fields.
     """
-    dialect = {**DIALECT, "sep": delimiter}
-    reader = spark.read.options(**dialect, recursiveFileLookup=True)
-    text = reader.csv(path, multiLine=multi_line, enforceSchema=False)
-    header = [name.lower() for name in text.columns]
-    if missing := [name for name in SALES_COLUMNS if name not in header]:
-        raise ValueError(f"The header of {path} lacks {', '.join(missing)}.")
-    if reserved := [name for name in _RESERVED_COLUMNS if name in header]:
-        raise ValueError(f"The header of {path} uses the reserved name {reserved[0]}.")
-
-    if multi_line and not text.where(F.col("_metadata.file_size") > MAX_TASK_BYTES).isEmpty():
-        placed = _parsed(read_records(spark, path, delimiter), text.schema, dialect)
-    else:
-        placed = text.select(*place_in_file(), "*")
-    if "line_no" not in header:
-        placed = _in_written_order(placed, text.inputFiles())
-    return _positioned(placed.drop(*PLACE))
+    return _read_files(spark, [path], path, delimiter, multi_line)
 
 
 def stream_csv_log(
-    spark: SparkSession,
-    folder: str,
-    columns: Sequence[str] = LOG_COLUMNS,
-    files_per_batch: int | None = None,
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Follow a folder of CSV files that have these ``columns``, among them ``line_no``."""
-    schema = StructType([StructField(name, StringType()) for name in columns])
-    reader = spark.readStream.options(**DIALECT)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _positioned(reader.csv(folder, schema, multiLine=True, enforceSchema=False))
+    """Follow the files that arrive below a folder. ``read_arrivals`` reads a batch of them."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    listing = reader.load(folder, "binaryFile", _FILE_LISTING, maxFileAge="36500d")
+    return listing.select("path", F.lit(folder).alias("folder"))
 
 
-def _positioned(text: DataFrame) -> DataFrame:
-    """Type the position columns.
+def read_arrivals(spark: SparkSession, batch: DataFrame) -> DataFrame | None:
+    """A batch of ``stream_csv_log``, read as ``read_csv_log`` would; None if it has no files."""
+    arrived = batch.collect()
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in arrived]
+    return _read_files(spark, literal_paths, arrived[0].folder, ",", True) if arrived else None
 
-    A record with an unreadable line number follows the rest of the log, and its content stands in
-    for the number, so that it is not mistaken for another such record.
-    """
-    segment, source = (
-        F.col(name) if name in text.columns else F.lit(None) for name in ("_segment", "_source")
-    )
-    line_no = F.col("line_no").try_cast("long")
-    log_segment = F.when(line_no.isNull(), LAST_LOG_SEGMENT).otherwise(FIRST_LOG_SEGMENT)
-    return text.withColumns(
-        {
-            "line_no": F.coalesce(line_no, F.xxhash64(*LOG_COLUMNS)),
-            "_segment": F.coalesce(segment.try_cast("long"), log_segment),
-            "_source": source.cast("string"),
-        }
+
+def _read_files(
+    spark: SparkSession, paths: list[str], root: str, delimiter: str, multi_line: bool
+) -> DataFrame:
+    read_lines = partial(spark.read.text, paths, recursiveFileLookup=True)
+    text, line_end = read_lines(lineSep="\n"), "\n"
+    first_line = _first_line(text) or delimiter.join(SALES_COLUMNS)
+    header_line, _, rest = first_line.partition("\r")
+    if rest:
+        text, line_end = read_lines(lineSep="\r"), "\r"
+
+    header = next(csv.reader([header_line], delimiter=delimiter))
+    names = [name.lower() for name in header]
+    if missing := [name for name in SALES_COLUMNS if name not in names]:
+        raise ValueError(f"The header of {root} lacks {', '.join(missing)}.")
+    if reserved := [name for name in _RESERVED_COLUMNS if name in names]:
+        raise ValueError(f"The header of {root} uses the reserved name {reserved[0]}.")
+
+    name_of = partial(_name_below, files.absolute_path(spark, root))
+    records = cut_records(text, name_of, delimiter, line_end, multi_line)
+    return _positioned(_parsed(records, header, delimiter), numbered="line_no" in names)
+
+
+def _first_line(text: DataFrame) -> str | None:
+    opening = text.where((F.col("_metadata.file_block_start") == 0) & is_filled())
+    found = opening.select(F.substring("value", 1, _MAX_HEADER_LENGTH)).first()
+    return found and found[0]
+
+
+def _name_below(root: str, uri: Column) -> Column:
+    encoded = F.regexp_replace(uri, "^[^:]+:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return (
+        F.when(path == root, F.substring_index(path, "/", -1))
+        .when(path.startswith(f"{root}/"), F.substr(path, F.lit(len(root) + 2)))
+        .otherwise(path)
     )
 
 
-def _parsed(records: DataFrame, schema: StructType, dialect: dict[str, Any]) -> DataFrame:
+def _parsed(records: DataFrame, header: Sequence[str], delimiter: str) -> DataFrame:
     """Take whole records apart, and drop the headers once they have been checked."""
-    fields = F.from_csv("record", F.lit(schema.toDDL()), {**dialect, "header": False})
-    conforms = fields == F.struct(*(F.lit(name).alias(name) for name in schema.names))
-    complaint = F.raise_error(F.concat(F.lit("CSV header does not conform in "), "_file"))
-    is_data = F.when(~F.col("is_header"), True).when(conforms, False).otherwise(complaint)
-    return records.where(is_data).select(*PLACE, F.inline(F.array(fields)))
 
+    def fields(record: Column, names: Sequence[str]) -> Column:
+        named = (StructField(name or f"_c{at}", StringType()) for at, name in enumerate(names))
+        schema = F.lit(StructType(list(named)).toDDL())
+        return F.from_csv(record, schema, {**DIALECT, "sep": delimiter})
 
-def _in_written_order(placed: DataFrame, paths: list[str]) -> DataFrame:
-    """Make each split of each file a segment, and the rising row ids within it the line numbers."""
-    segments_per_file = (LAST_LOG_SEGMENT - FIRST_LOG_SEGMENT) // len(paths)
-    starts = literal_table(
-        placed.sparkSession,
-        [(path, FIRST_LOG_SEGMENT + n * segments_per_file) for n, path in enumerate(sorted(paths))],
-        "_file string, _segment long",
+    # One field more than expected shows a header that has further columns.
+    expected = [*(name.lower() or None for name in header), None]
+    conforms = fields(F.lower("record"), [""] * len(expected)) == F.struct(
+        *(F.lit(name).cast("string").alias(f"_c{at}") for at, name in enumerate(expected))
     )
-    # The listing and the scan differ in how many slashes they put after the scheme.
-    same_spelling = F.replace("_file", F.lit(":///"), F.lit(":/"))
-    return (
-        lookup(*(df.withColumn("_file", same_spelling) for df in (placed, starts)), ["_file"])
-        .withColumn("_segment", F.col("_segment") + F.col("_offset"))
-        .withColumnRenamed("_row", "line_no")
+    complaint = F.raise_error(F.concat(F.lit("CSV header does not conform in "), "file"))
+    is_data = F.when(~F.col("is_header"), True).when(conforms, False).otherwise(complaint)
+    values = F.inline(F.array(fields(F.col("record"), header)))
+    return records.where(is_data).select(F.struct("file", "line").alias("_place"), values)
+
+
+def _positioned(text: DataFrame, numbered: bool) -> DataFrame:
+    """Type the position columns, or take the position from the record's place in its file.
+
+    A record with an unreadable line number follows the rest of the log, in written order.
+    """
+    segment, source = (
+        F.col(name) if name in text.columns else F.lit(None) for name in ("_segment", "_source")
     )
+    line_no = (F.col("line_no") if numbered else F.lit(None)).try_cast("long")
+    in_log = F.when(line_no.isNull() & numbered, LAST_LOG_SEGMENT).otherwise(FIRST_LOG_SEGMENT)
+    positions = {
+        "line_no": F.coalesce(line_no, "_place.line"),
+        "_segment": F.coalesce(segment.try_cast("long"), in_log),
+        "_file": F.when(line_no.isNull(), F.col("_place.file")).otherwise(""),
+        "_source": source.cast("string"),
+    }
+    return text.withColumns(positions).drop("_place")

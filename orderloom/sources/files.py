@@ -25,6 +25,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path from the root of its file system, without scheme or host."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toUri().getPath()
+
+
+def sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The paths that match a pattern with ``*``, each with its length in bytes."""
+    system, target = _resolve(spark, pattern)
+    return {found.getPath().toString(): found.getLen() for found in system.globStatus(target) or ()}
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a short text file; empty if the file is missing."""
     system, target = _resolve(spark, path)

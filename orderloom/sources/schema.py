@@ -11,13 +11,14 @@ class Table:
     """A stored table.
 
     Analysts see ``columns``. ``hidden`` columns record order and origin, and ``partitions`` are
-    the integer columns that name its folders.
+    the integer columns that name its folders. Files are grouped and ordered by ``sorted_by``.
     """
 
     name: str
     columns: Mapping[str, str]
     hidden: Mapping[str, str] = field(default_factory=dict)
     partitions: tuple[str, ...] = ()
+    sorted_by: str | None = None
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -30,8 +31,11 @@ class Table:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.stored_columns.items())
 
 
+LOAD_FOLDERS = ("block_no", "part_no")
+
 _LINE_NO = {"line_no": "long"}
-_ORIGIN = {"_segment": "long", "_source": "string"}
+_LOAD_NO = {"load_no": "int"}
+_ORIGIN = {"_segment": "long", "_file": "string", "_source": "string", **_LOAD_NO}
 _AUDIT = {"_ingested_at": "timestamp", "_batch_id": "string"}
 _DEMAND_KEY = {"order_date": "date", "store_id": "string", "sku": "string"}
 _TYPED = {"order_id": "string", **_DEMAND_KEY, "quantity": "int", "unit_price": "double"}
@@ -43,25 +47,25 @@ _SNAPSHOT = {
     "avg_basket_size": "double",
     "days_since_last_order": "long",
 }
-_POSITION_TYPE = "struct<_segment: long, line_no: long>"
+_POSITION_TYPE = "struct<_segment: long, _file: string, line_no: long>"
 
 BRONZE = Table(
     "bronze_sales",
     {**_LINE_NO, **dict.fromkeys(SALES_COLUMNS, "string"), **_AUDIT},
     hidden=_ORIGIN,
-    partitions=("load_no",),
+    partitions=LOAD_FOLDERS,
 )
 SILVER = Table(
     "silver_sales",
     {**_TYPED, "revenue": "double", **_AUDIT},
     hidden={**_LINE_NO, **_ORIGIN},
-    partitions=("load_no", "order_month"),
+    partitions=(*LOAD_FOLDERS, "order_month"),
 )
 QUARANTINE = Table(
     "silver_quarantine",
     {**_LINE_NO, **_TYPED, "rn": "long", "rejection_reason": "string", **_AUDIT},
     hidden=_ORIGIN,
-    partitions=("load_no",),
+    partitions=(*LOAD_FOLDERS, "order_month"),
 )
 DEMAND = Table(
     "gold_demand_features",
@@ -90,13 +94,36 @@ ARRIVAL_OUTCOMES = Table(
 LOAD_HISTORY = Table(
     "load_history",
     {
-        "refresh_id": "string",
-        "load_no": "int",
+        **_LOAD_NO,
         **_AUDIT,
         "records": "long",
         "first_position": _POSITION_TYPE,
         "last_position": _POSITION_TYPE,
+        "overtakes": "boolean",
+    },
+    partitions=LOAD_FOLDERS,
+)
+# What each load added to the counts of an ``origin_load``: itself, or one whose lines it withdrew.
+LOAD_OUTCOMES = Table(
+    "load_outcomes",
+    {
+        **_LOAD_NO,
+        "origin_load": "int",
+        **dict.fromkeys(("clean_lines", "quarantined", "duplicates"), "long"),
     },
+    partitions=LOAD_FOLDERS,
+)
+ORDER_INDEX = Table(
+    "order_id_index",
+    {"id_bucket": "int", "order_id": "string", "order_month": "int"},
+    hidden={"_segment": "long", "_file": "string", **_LINE_NO, **_LOAD_NO},
+    partitions=LOAD_FOLDERS,
+    sorted_by="id_bucket",
+)
+WITHDRAWN = Table(
+    "withdrawn_lines",
+    {**_DEMAND_KEY, "quantity": "int", "order_month": "int", **_LOAD_NO, "origin_load": "int"},
+    partitions=LOAD_FOLDERS,
 )
 
 DAILY_KPI_VIEW = "gold_daily_kpis"
@@ -104,3 +131,8 @@ DAILY_KPI_VIEW = "gold_daily_kpis"
 # What a refresh stores, and everything that analysts can query once it exists.
 CORE_TABLES = (BRONZE, SILVER, QUARANTINE, DEMAND, CHURN_TRAINING, CHURN_SCORING)
 QUERYABLE_TABLES = (*CORE_TABLES, CHURN_SCORES, STORED_KPIS, STORE_SKETCHES, ARRIVAL_OUTCOMES)
+
+# The tables that follow silver, and those that grow by a folder with each load.
+GOLD_TABLES = (DEMAND, CHURN_TRAINING, CHURN_SCORING, STORED_KPIS)
+LOAD_TABLES = (BRONZE, SILVER, QUARANTINE, LOAD_HISTORY, LOAD_OUTCOMES, ORDER_INDEX, WITHDRAWN)
+ALL_TABLES = tuple(dict.fromkeys((*QUERYABLE_TABLES, *LOAD_TABLES)))

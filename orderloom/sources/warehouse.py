@@ -1,22 +1,63 @@
 """A warehouse: one folder of Parquet tables on any storage that Spark can reach.
 
-Beside its data, a finished table holds a *stamp*: a small file with the batch id of the newest load
+Beside its data, a finished table holds a *stamp*: a small file with the *version* of the warehouse
 that the table reflects. The stamp is written last. Jobs read it to tell a finished table from one
 that is behind or was left half-written.
+
+Tables that grow by loads keep each load in a folder ``block_no=B/part_no=N``. Compaction merges the
+parts of a block into one, which is named after its last load.
 """
 
+import json
+import math
+import secrets
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import year_month
+from orderloom.operators.churn_features import CHURN_WINDOW_DAYS
 from orderloom.operators.kpis import daily_kpis
+from orderloom.runtime import materialize
 from orderloom.sources import files
-from orderloom.sources.schema import BRONZE, DAILY_KPI_VIEW, QUERYABLE_TABLES, SILVER, Table
+from orderloom.sources.schema import (
+    ALL_TABLES,
+    BRONZE,
+    DAILY_KPI_VIEW,
+    DEMAND,
+    LOAD_FOLDERS,
+    LOAD_HISTORY,
+    QUERYABLE_TABLES,
+    SILVER,
+    Table,
+)
+
+LOADS_PER_BLOCK = 32
+FULL_FILE_BYTES = 128 * 1024**2
+
+_STAMP_FILE = "_VERSION"
+_JOURNAL_FILE = "_COMPACTING"
+_SPARE_FOLDER = "_spare/rows"
+_WINDOW_FILE = "_CHURN_WINDOW_DAYS"
+_PUBLISHED_SETTING = "orderloom.published.warehouse"
+
+
+def block_of(load_no: int) -> int:
+    """The block of a load. The refresh, load 0, has one to itself."""
+    return math.ceil(load_no / LOADS_PER_BLOCK)
 
-_STAMP_FILE = "_BATCH_ID"
+
+def partitions_of(table: Table, rows: DataFrame) -> list[Row]:
+    """The partitions of a table that scanned rows lie in: one small row per folder."""
+    return rows.select(*table.partitions).distinct().collect()
+
+
+def in_partitions(names: Sequence[str], partitions: Sequence[Row]) -> Column:
+    """A partition filter for these combinations of the partition columns ``names``."""
+    return F.concat_ws("/", *names).isin(["/".join(map(str, values)) for values in partitions])
 
 
 @dataclass(frozen=True)
@@ -26,14 +67,19 @@ class Warehouse:
     spark: SparkSession
     location: str
 
-    def path(self, table: Table) -> str:
-        """The folder of a table."""
-        return files.join(self.location, table.name)
+    def path(self, table: Table, *below: str) -> str:
+        """The folder of a table, or a path below it."""
+        return files.join(self.location, table.name, *below)
 
     def scan(self, table: Table) -> DataFrame:
         """A table with its hidden and partition columns."""
         return self.spark.read.schema(table.ddl).parquet(self.path(table))
 
+    def scan_loads(self, table: Table, start: int, stop: int) -> DataFrame:
+        """``scan`` for the loads from ``start`` up to ``stop``; earlier folders are not opened."""
+        nearby = (F.col("part_no") >= start) & (F.col("block_no") <= block_of(stop - 1))
+        return self.scan(table).where(nearby & F.col("load_no").between(start, stop - 1))
+
     def read(self, table: Table) -> DataFrame:
         """A finished table as analysts see it. Bronze also shows its source's extra columns."""
         self.require(table)
@@ -57,62 +103,179 @@ class Warehouse:
             .select(*table.columns)
         )
 
+    def churn_window(self) -> int:
+        """The days of silence that count as churn here, as the last refresh set them."""
+        stored = files.read_note(self.spark, files.join(self.location, _WINDOW_FILE))
+        return int(stored or CHURN_WINDOW_DAYS)
+
+    def set_churn_window(self, days: int) -> None:
+        """Store the window that all later merges, streams and training runs use."""
+        files.write_note(self.spark, files.join(self.location, _WINDOW_FILE), str(days))
+
     def stamp_of(self, table: Table) -> str:
-        """The batch id that a table reflects; empty if it is missing or unfinished."""
-        return files.read_note(self.spark, files.join(self.path(table), _STAMP_FILE))
+        """The version that a table reflects; empty if it is missing or unfinished."""
+        return files.read_note(self.spark, self.path(table, _STAMP_FILE)).partition("\n")[0]
+
+    def edition_of(self, table: Table) -> str:
+        """A text that changes whenever the table's files do, even within one version."""
+        stamped = (BRONZE, LOAD_HISTORY) if table is BRONZE else (table,)
+        return "".join(files.read_note(self.spark, self.path(own, _STAMP_FILE)) for own in stamped)
+
+    def stamp(self, table: Table, version: str) -> None:
+        """Declare a table finished up to this version, and renew its name if it is published."""
+        note = f"{version}\n{secrets.token_hex(6)}"
+        files.write_note(self.spark, self.path(table, _STAMP_FILE), note)
+        # Bronze keeps the stamp of its refresh. Its later loads are finished by their history.
+        changed = BRONZE if table is LOAD_HISTORY else table
+        is_published = self.spark.conf.get(_PUBLISHED_SETTING, None) == self.location
+        if version and is_published and changed in QUERYABLE_TABLES:
+            self.publish([changed])
 
-    def stamp(self, table: Table, batch_id: str) -> None:
-        """Declare a table finished up to this batch."""
-        files.write_note(self.spark, files.join(self.path(table), _STAMP_FILE), batch_id)
+    def unstamp(self, table: Table) -> None:
+        """Declare a table unfinished, so that the next job builds it anew."""
+        if self.stamp_of(table):
+            self.stamp(table, "")
 
     def require(self, table: Table) -> str:
         """The stamp of a table that a job cannot do without."""
-        batch_id = self.stamp_of(table)
-        if not batch_id:
+        version = self.stamp_of(table)
+        if not version:
             raise FileNotFoundError(f"{self.path(table)} is missing or unfinished.")
-        return batch_id
+        return version
 
-    def replace(self, table: Table, rows: DataFrame, batch_id: str = "") -> None:
-        """Replace a whole table. Without a ``batch_id`` it stays unfinished until it is stamped."""
-        self._unstamp(table)
+    def replace(self, table: Table, rows: DataFrame, version: str = "") -> None:
+        """Replace a whole table. Without a ``version`` it stays unfinished until it is stamped."""
+        self.unstamp(table)
         self._writer(table, rows, table.partitions).parquet(self.path(table))
-        self.stamp(table, batch_id)
+        self.stamp(table, version)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, batch_id: str) -> None:
-        """Replace the partitions that ``rows`` fall into and leave all other files alone."""
-        self._unstamp(table)
+    def replace_partitions(self, table: Table, rows: DataFrame, also: Sequence[Row] = ()) -> None:
+        """Replace the partitions that ``rows`` fall into, and empty the others listed in ``also``.
+
+        All other files are left alone. The table stays unfinished until it is stamped.
+        """
+        emptied = set()
+        if also:
+            rows = materialize(_with_folders(rows, table.partitions))
+            emptied = set(also) - set(partitions_of(table, rows))
+        self.unstamp(table)
         writer = self._writer(table, rows, table.partitions)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
-        self.stamp(table, batch_id)
+        for partition in emptied:
+            folders = (f"{name}={value}" for name, value in partition.asDict().items())
+            self._writer(table, rows.limit(0), ()).parquet(self.path(table, *folders))
 
     def replace_load(self, table: Table, rows: DataFrame, load_no: int) -> None:
         """Replace the partition of one load, even by no rows at all."""
-        folder = files.join(self.path(table), f"load_no={load_no}")
-        self._writer(table, rows.drop("load_no"), table.partitions[1:]).parquet(folder)
+        folder = self.path(table, f"block_no={block_of(load_no)}", f"part_no={load_no}")
+        self._writer(table, rows, table.partitions[len(LOAD_FOLDERS) :]).parquet(folder)
 
-    def publish(self) -> dict[str, DataFrame]:
+    def compact(self, table: Table, block_no: int, last_load: int) -> None:
+        """Merge the loads of a block, which end with ``last_load``, into fewer files.
+
+        A complete copy and a journal are stored first, so a stop at any point loses no row.
+        """
+        version, block = self.require(table), self.path(table, f"block_no={block_no}")
+        pattern = files.join(block, *["*"] * (len(table.partitions) - 1), "*.parquet")
+        sizes = files.sizes(self.spark, pattern)
+        if len({path.partition("part_no=")[2].split("/")[0] for path in sizes}) < 2:
+            return
+        reader = self.spark.read.option("mergeSchema", table is BRONZE)
+        rows = reader.parquet(block).where(F.col("load_no") <= last_load)
+        if "order_month" not in table.partitions:
+            rows = rows.coalesce(math.ceil(sum(sizes.values()) / FULL_FILE_BYTES))
+        merged = rows.withColumn("part_no", F.lit(last_load))
+        spare = self.path(table, _SPARE_FOLDER)
+        self._writer(table, merged, table.partitions[1:]).parquet(spare)
+        if len(files.sizes(self.spark, pattern.replace(block, spare))) <= len(sizes):
+            journal = {"block_no": block_no, "version": version, "schema": merged.schema.toDDL()}
+            files.write_note(self.spark, self.path(table, _JOURNAL_FILE), json.dumps(journal))
+            self.finish_compaction(table)
+        else:
+            self._writer(table, merged.limit(0), table.partitions[1:]).parquet(spare)
+
+    def finish_compaction(self, table: Table) -> None:
+        """Put the copy that a compaction has stored in place, if there is one."""
+        journal_path, spare = self.path(table, _JOURNAL_FILE), self.path(table, _SPARE_FOLDER)
+        if not (note := files.read_note(self.spark, journal_path)):
+            return
+        journal, folders = json.loads(note), table.partitions[1:]
+        rows = self.spark.read.schema(journal["schema"]).parquet(spare)
+        self.unstamp(table)
+        block = self.path(table, f"block_no={journal['block_no']}")
+        _overwriting(rows, folders).parquet(block)
+        self.stamp(table, journal["version"])
+        files.write_note(self.spark, journal_path, "")
+        _overwriting(rows.limit(0), folders).parquet(spare)
+
+    def publish(self, tables: Sequence[Table] = QUERYABLE_TABLES) -> dict[str, DataFrame]:
         """Make the finished tables and the daily KPI view queryable by name, and return them.
 
-        A view lists its files when it is published, so publish again after tables have changed.
+        From then on, every job of this session that writes a table renews its name. To follow the
+        jobs of other sessions as well, use ``orderloom.sql.console.SqlConsole``.
         """
-        views = {table.name: self.read(table) for table in QUERYABLE_TABLES if self.stamp_of(table)}
+        views = {table.name: self._view(table) for table in tables if self.stamp_of(table)}
         if SILVER.name in views:
             views[DAILY_KPI_VIEW] = daily_kpis(views[SILVER.name])
-        for name, rows in views.items():
-            rows.createOrReplaceTempView(name)
+        names = [table.name for table in tables] + [DAILY_KPI_VIEW] * (SILVER in tables)
+        for name in names:
+            if name in views:
+                views[name].createOrReplaceTempView(name)
+            else:
+                self.spark.catalog.dropTempView(name)
+        self.spark.conf.set(_PUBLISHED_SETTING, self.location)
         return views
 
-    def _unstamp(self, table: Table) -> None:
-        if self.stamp_of(table):
-            self.stamp(table, "")
+    def _view(self, table: Table) -> DataFrame:
+        """``read``, but such that any filter on ``order_date`` skips the folders of other months.
+
+        The table is joined to the calendar of its months, which removes no row. Spark applies the
+        filter to the calendar too, and opens only the months that are left of it.
+        """
+        if table not in (SILVER, DEMAND):
+            return self.read(table)
+        rows = self.scan(table)
+        pattern = self.path(table, *(f"{name}=*" for name in table.partitions))
+        months = {int(path.rpartition("=")[2]) for path in files.sizes(self.spark, pattern)}
+        month = F.col("order_month")
+        first_day = F.make_date(F.floor(month / 100), month % 100, F.lit(1))
+        calendar = (
+            self.spark.range(0, 1, 1, 1)
+            .select(F.explode(F.lit(sorted(months)).cast("array<int>")).alias("order_month"))
+            .withColumn("order_date", F.explode(F.sequence(first_day, F.last_day(first_day))))
+        )
+        dated = rows.join(F.broadcast(calendar), ["order_month", "order_date"], "left_semi")
+        return dated.select(*table.columns)
 
     def _writer(self, table: Table, rows: DataFrame, folders: tuple[str, ...]) -> DataFrameWriter:
-        files.claim(self.spark, self.location, (known.name for known in QUERYABLE_TABLES))
+        files.claim(self.spark, self.location, (known.name for known in ALL_TABLES))
+        rows = _with_folders(rows, folders)
+        # Rebalancing gives each value few, full files, and still splits a large one among tasks.
         if "order_month" in folders:
-            # Rebalancing gives a month few, full files, and still splits a large month among tasks.
-            rows = rows.withColumn("order_month", year_month(F.col("order_date")))
             rows = rows.hint("rebalance", "order_month")
+        if table.sorted_by:
+            rows = rows.hint("rebalance", table.sorted_by)
+            rows = rows.sortWithinPartitions(*folders, table.sorted_by)
         if table is not BRONZE:
             rows = rows.select(*table.columns, *table.hidden, *folders)
-        writer = rows.write.mode("overwrite").partitionBy(*folders)
-        return writer.option("partitionOverwriteMode", "static")
+        return _overwriting(rows, folders)
+
+
+def _overwriting(rows: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
+    writer = rows.write.mode("overwrite").partitionBy(*folders)
+    return writer.option("partitionOverwriteMode", "static")
+
+
+def order_month() -> Column:
+    """The monthly folder of a typed record; 0 for one without a date."""
+    return F.coalesce(year_month(F.col("order_date")), F.lit(0))
+
+
+def _with_folders(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Add those of these partition columns that the rows do not bring from a scan."""
+    derived = {
+        "block_no": F.ceil(F.col("load_no") / LOADS_PER_BLOCK).cast("int"),
+        "part_no": F.col("load_no"),
+        "order_month": order_month(),
+    }
+    return rows.withColumns({name: derived[name] for name in folders if name not in rows.columns})

@@ -1,83 +1,81 @@
 """Running a table of submitted statements, where one failure must not stop the others.
 
-The submissions have ``statement_id`` and ``sql_text``. Their texts are fetched, because SQL can be
-submitted only from the application; each statement then runs as a distributed query.
+The submissions have ``statement_id`` and ``sql_text``. Their texts are fetched a group at a time,
+because SQL can be submitted only from the application; each then runs as a distributed query.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial, reduce
-from typing import Any
+from functools import partial
+from itertools import islice
+from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.runtime import concurrently, literal_table, materialize
+from orderloom.runtime import concurrently, literal_table, scratch_folder
+from orderloom.sources import files
 from orderloom.sql.console import SqlConsole, StatementBlocked, StatementRefused, is_query
 
+STATEMENTS_AT_ONCE = 256
 
-@dataclass(frozen=True)
-class _Outcome:
-    statement_id: int
-    status: str
-    result: Any = None
-    message: str | None = None
+_OUTCOMES = "statement_id long, status string, row_count long, message string"
+_RESULTS = "statement_id long, result_row string"
 
 
 def statement_outcomes(console: SqlConsole, submissions: DataFrame) -> DataFrame:
     """Per statement: 'ok' with the rows that a query returns, or 'refused' or 'error' and why."""
-    outcomes = _run_all(console, submissions, on_query=_count_rows, on_metadata=lambda _: None)
-    return literal_table(
-        submissions.sparkSession,
-        [(one.statement_id, one.status, one.result, one.message) for one in outcomes],
-        "statement_id long, status string, row_count long, message string",
-    )
+
+    def count_rows(_: int, text: str, result: DataFrame) -> int | None:
+        # A bare count would skip the select list, and with it any error that a value raises.
+        every_value = F.length(F.struct("*").cast("string"))
+        return result.agg(F.count("*"), F.max(every_value)).first()[0] if is_query(text) else None
+
+    return _run_all(console, submissions, count_rows)
 
 
 def statement_results(console: SqlConsole, submissions: DataFrame) -> DataFrame:
-    """Every result row of every statement that succeeds, as JSON so that all share one schema."""
-    outcomes = _run_all(console, submissions, on_query=_as_json, on_metadata=_as_json)
-    results = (
-        one.result.withColumn("statement_id", F.lit(one.statement_id))
-        for one in outcomes
-        if one.status == "ok"
-    )
-    no_rows = literal_table(submissions.sparkSession, [], "statement_id long, result_row string")
-    return reduce(DataFrame.unionByName, results, no_rows)
+    """Every statement's ``status`` with each ``result_row``, as JSON so that all share a schema.
+
+    A statement that is refused, fails or finds nothing has one row with a null ``result_row``; for
+    the first two, ``message`` says why.
+    """
+    folder = scratch_folder(submissions.sparkSession)
+
+    def store(statement_id: int, _: str, result: DataFrame) -> None:
+        row = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        rows = result.select(F.lit(statement_id).cast("long"), row)
+        rows.toDF("statement_id", "result_row").write.parquet(files.join(folder, uuid4().hex))
+
+    outcomes = _run_all(console, submissions, store)
+    reader = submissions.sparkSession.read.schema(_RESULTS)
+    rows = reader.parquet(folder, recursiveFileLookup=True).withColumn("status", F.lit("ok"))
+    others = outcomes.join(rows.select("statement_id").distinct(), "statement_id", "left_anti")
+    both = rows.unionByName(others, allowMissingColumns=True)
+    return both.select("statement_id", "status", "result_row", "message")
 
 
 def _run_all(
-    console: SqlConsole,
-    submissions: DataFrame,
-    on_query: Callable[[DataFrame], Any],
-    on_metadata: Callable[[DataFrame], Any],
-) -> list[_Outcome]:
-    def attempt(statement_id: int, text: str | None) -> _Outcome:
+    console: SqlConsole, submissions: DataFrame, finish: Callable[[int, str, DataFrame], int | None]
+) -> DataFrame:
+    def attempt(statement_id: int, text: str | None) -> tuple:
         try:
-            finish = on_query if is_query(text) else on_metadata
-            return _Outcome(statement_id, "ok", finish(console.run(text)))
+            return statement_id, "ok", finish(statement_id, text, console.run(text)), None
         except StatementRefused as refusal:
-            return _Outcome(statement_id, "refused", message=str(refusal))
+            return statement_id, "refused", None, str(refusal)
         except (StatementBlocked, PySparkException, Py4JJavaError) as error:
-            return _Outcome(statement_id, "error", message=_headline(error))
+            return statement_id, "error", None, _headline(error)
 
+    spark = submissions.sparkSession
+    folder = scratch_folder(spark)
     texts = submissions.select("statement_id", "sql_text").toLocalIterator()
-    return concurrently(submissions.sparkSession, *(partial(attempt, *row) for row in texts))
+    while group := list(islice(texts, STATEMENTS_AT_ONCE)):
+        outcomes = concurrently(spark, *(partial(attempt, *row) for row in group))
+        literal_table(spark, outcomes, _OUTCOMES).coalesce(1).write.mode("append").parquet(folder)
+    return spark.read.schema(_OUTCOMES).parquet(folder)
 
 
 def _headline(error: Exception) -> str:
     cause = error.java_exception if isinstance(error, Py4JJavaError) else error
     return str(cause).strip().partition("\n")[0] or type(error).__name__
-
-
-def _count_rows(result: DataFrame) -> int:
-    # A bare count would skip the select list, and with it any error that a value raises.
-    every_value = F.length(F.struct("*").cast("string"))
-    return result.agg(F.count("*"), F.max(every_value)).first()[0]
-
-
-def _as_json(result: DataFrame) -> DataFrame:
-    row = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    return materialize(result.select(row.alias("result_row")))

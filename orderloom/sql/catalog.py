@@ -13,8 +13,7 @@ ANALYST_LAYERS = ("silver", "gold")
 
 def table_names(console: SqlConsole, layers: tuple[str, ...] = ANALYST_LAYERS) -> list[str]:
     """The sorted names of the tables and views in these layers."""
-    # Permanent tables of the cluster's own catalog are listed too, but are not the warehouse's.
-    views = console.run("SHOW TABLES").where("isTemporary").collect()
+    views = console.run("SHOW TABLES").collect()
     return sorted(view.tableName for view in views if view.tableName.startswith(layers))
 
 

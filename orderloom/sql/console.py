@@ -5,7 +5,7 @@ statement passes three checks first:
 
 1. Its text is one statement that begins with SELECT, WITH, DESCRIBE or SHOW.
 2. Spark's own parser accepts it as a query, which ``WITH ... INSERT`` is not. DESCRIBE and SHOW
-   only ever read metadata.
+   only ever read metadata, and must name no table but those of the warehouse.
 3. Its analysed plan reads nothing but the warehouse and runs nothing but built-in operators.
 
 All this happens in a private session that cannot query files by path and lacks the functions that
@@ -14,11 +14,14 @@ reach outside SQL. These checks are no substitute for read-only storage permissi
 
 import json
 import re
+import threading
 from collections.abc import Iterator, Sequence
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.sources.schema import DAILY_KPI_VIEW, QUERYABLE_TABLES, Table
 from orderloom.sources.warehouse import Warehouse
 
 QUERY_KEYWORDS = ("SELECT", "WITH")
@@ -41,6 +44,9 @@ OUTSIDE_FUNCTIONS = (
 _BUILT_IN_NODES = "org.apache.spark.sql.catalyst."
 _FILE_SCAN_NODE = "org.apache.spark.sql.execution.datasources.LogicalRelation"
 _OUTSIDE_NODES = ("ScriptTransformation", "CallMethodViaReflection", "TryReflect", "UDF", "UDTF")
+_OUTSIDE_COMMANDS = ("ShowTablesExtended", "DescribeNamespace")
+_COMPUTED_NAME = "PlanWithUnresolvedIdentifier"
+_OWN_NAMES = {DAILY_KPI_VIEW, *(table.name for table in QUERYABLE_TABLES)}
 
 
 class StatementRefused(ValueError):
@@ -67,12 +73,18 @@ def is_query(text: str | None) -> bool:
 
 
 class SqlConsole:
-    """Answers SQL over the tables that a warehouse holds when the console is opened."""
+    """Answers SQL over a warehouse's tables as they are at each statement, whoever wrote them."""
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self._session = _restricted_session(warehouse.spark)
-        Warehouse(self._session, warehouse.location).publish()
+        self._editions: dict[Table, str] = dict.fromkeys(QUERYABLE_TABLES, "")
+        self._renewing = threading.Lock()
+
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "SqlConsole":
+        """A console for the warehouse stored at ``location``. Nothing is rebuilt."""
+        return cls(Warehouse(spark, location))
 
     def run(self, text: str | None, parameters: Sequence[Any] = ()) -> DataFrame:
         """The result of one read-only statement. ``parameters`` are bound as values to its ``?``.
@@ -80,13 +92,41 @@ class SqlConsole:
         Raises ``StatementRefused``, ``StatementBlocked``, or Spark's own error for faulty SQL.
         """
         statement = admit(text)
+        self._renew_names()
+        parser = self._session._jsparkSession.sessionState().sqlParser()
         if not is_query(statement):
-            return self._session.sql(statement)
-        self._session._jsparkSession.sessionState().sqlParser().parseQuery(statement)
+            return self._describe(statement, parser.parsePlan(statement))
+        parser.parseQuery(statement)
         result = self._session.sql(statement, args=list(parameters) or None)
         _check_plan(result)
         return result
 
+    def _renew_names(self) -> None:
+        editions = {table: self.warehouse.edition_of(table) for table in QUERYABLE_TABLES}
+        with self._renewing:
+            if changed := [table for table in editions if editions[table] != self._editions[table]]:
+                Warehouse(self._session, self.warehouse.location).publish(changed)
+                self._editions = editions
+
+    def _describe(self, statement: str, parsed: JavaObject) -> DataFrame:
+        """Run DESCRIBE or SHOW, as far as it tells of nothing stored outside the warehouse."""
+        kind = parsed.nodeName()
+        if kind == "DescribeQueryCommand":
+            self.run(parsed.queryText())
+        leaves = parsed.collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if kind in _OUTSIDE_COMMANDS or leaf.nodeName() == _COMPUTED_NAME:
+                raise StatementBlocked("Only warehouse tables can be described, and by plain name.")
+            if leaf.nodeName().startswith(("UnresolvedTable", "UnresolvedView")):
+                name = leaf.multipartIdentifier().mkString(".")
+                if name.lower() not in _OWN_NAMES:
+                    raise StatementBlocked(f"{name} is not a warehouse table.")
+                self.run(f"SELECT * FROM {name}")
+        result = self._session.sql(statement)
+        if kind in ("ShowTables", "ShowViews"):
+            return result.where("isTemporary AND namespace = ''")
+        return result
+
 
 def _keyword(statement: str) -> str:
     return re.match(r"\w*", statement).group().upper()

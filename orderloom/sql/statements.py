@@ -15,3 +15,13 @@ SELECT trunc(order_date, 'month') AS month_start, sku,
 FROM silver_sales
 WHERE order_date >= ? AND order_date <= ? AND quantity >= ?
 GROUP BY ALL"""
+
+# The rows of every table and view that a refresh builds, with one total that ties it to the others.
+TABLE_TOTALS = """
+SELECT 'bronze_sales' AS table_name, count(*) AS row_count, bigint(NULL) AS total FROM bronze_sales
+UNION ALL SELECT 'silver_quarantine', count(*), NULL FROM silver_quarantine
+UNION ALL SELECT 'silver_sales', count(*), nvl(sum(quantity), 0) FROM silver_sales
+UNION ALL SELECT 'gold_daily_kpis', count(*), nvl(sum(orders), 0) FROM gold_daily_kpis
+UNION ALL SELECT 'gold_demand_features', count(*), nvl(sum(units), 0) FROM gold_demand_features
+UNION ALL SELECT 'gold_churn_features', count(*), nvl(sum(churned), 0) FROM gold_churn_features
+UNION ALL SELECT 'gold_churn_scoring', count(*), nvl(sum(order_count), 0) FROM gold_churn_scoring"""

@@ -1,8 +1,8 @@
 """Streams that feed the sales log into a warehouse.
 
 Order ids are never forgotten and no line is too late, so there is no watermark. The memory of past
-ids is the warehouse itself rather than a second copy in the state store. That also lets a stream
-carry on from a batch refresh, and puts records right when files arrive out of order.
+ids is the warehouse's own index rather than a second copy in the state store. That also lets a
+stream carry on from a batch refresh, and puts records right when files arrive out of order.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,26 +11,24 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.plans.compaction import compact_full_block
 from orderloom.plans.loads import land_increment
 from orderloom.plans.silver import merge_increment
-from orderloom.runtime import concurrently
+from orderloom.runtime import concurrently, scratch_scope
+from orderloom.sources.csv_log import read_arrivals
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.batches import start_batches
 
 
 def ingest_bronze(
-    records: DataFrame, warehouse: Warehouse, checkpoint: str, interval: str | None = None
+    arrivals: DataFrame, warehouse: Warehouse, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Land a stream of positioned records in bronze, each exactly once, one load per batch."""
-
-    def land(batch: DataFrame, _: int) -> None:
-        land_increment(warehouse, batch)
-
-    return start_batches(records, land, checkpoint, interval)
+    """Land the files of ``stream_csv_log`` in bronze, each record once, one load per batch."""
+    return _follow(arrivals, warehouse, partial(land_increment, warehouse), checkpoint, interval)
 
 
 def ingest_sales(
-    records: DataFrame,
+    arrivals: DataFrame,
     warehouse: Warehouse,
     checkpoint: str,
     gold_updates: Sequence[Callable[[Warehouse], None]] = (),
@@ -38,11 +36,27 @@ def ingest_sales(
 ) -> StreamingQuery:
     """Keep bronze, silver and quarantine current, and after each batch run the ``gold_updates``.
 
-    Those are functions of ``orderloom.plans.gold``, such as ``update_daily_kpis``.
+    Those are functions of ``orderloom.plans.gold``; ``update_gold`` keeps all ready for training.
     """
 
-    def merge(batch: DataFrame, _: int) -> None:
-        merge_increment(warehouse, batch)
+    def merge(records: DataFrame) -> None:
+        merge_increment(warehouse, records)
         concurrently(warehouse.spark, *(partial(update, warehouse) for update in gold_updates))
 
-    return start_batches(records, merge, checkpoint, interval)
+    return _follow(arrivals, warehouse, merge, checkpoint, interval)
+
+
+def _follow(
+    arrivals: DataFrame,
+    warehouse: Warehouse,
+    load: Callable[[DataFrame], None],
+    checkpoint: str,
+    interval: str | None,
+) -> StreamingQuery:
+    def process(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            if (records := read_arrivals(warehouse.spark, batch)) is not None:
+                load(records)
+        compact_full_block(warehouse)
+
+    return start_batches(arrivals, process, checkpoint, interval)

@@ -22,6 +22,7 @@ def spark():
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     # Far from UTC, so that any dependence on the session's time zone shows.
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    session.conf.set("spark.sql.maxMetadataStringLength", 2000)
     return session
 
 

@@ -11,11 +11,12 @@ from orderloom.columns import POSITION, SALES_COLUMNS
 from orderloom.plans.uploads import load_uploads
 from orderloom.queries import layers, streams
 from orderloom.runtime import literal_table
-from orderloom.sources import csv_log
-from orderloom.sources.csv_log import LOG_COLUMNS, read_csv_log, write_csv_log
+from orderloom.sources import csv_records
+from orderloom.sources.csv_log import LOG_COLUMNS, read_csv_log, stream_csv_log, write_csv_log
 from orderloom.sources.schema import BRONZE, QUARANTINE
 from orderloom.sources.tables import read_table
 from orderloom.sources.uploads import UPLOAD_COLUMNS, read_uploads
+from orderloom.streaming.sales import ingest_bronze
 from tests import brute_force
 from tests.comparing import in_order, rows_of
 from tests.samples import log_of, record
@@ -50,17 +51,15 @@ def records_by_python(file_id, text):
     ]
 
 
-@pytest.fixture(params=["whole files", "split files"])
-def either_reader(request, spark, monkeypatch):
-    """Tiny splits, and in the second case a size limit that makes every file count as large."""
-    if request.param == "split files":
-        monkeypatch.setattr(csv_log, "MAX_TASK_BYTES", 0)
+@pytest.fixture
+def tiny_splits(spark):
+    """Files of a few kilobytes are cut as large ones would be."""
     spark.conf.set("spark.sql.files.maxPartitionBytes", 4096)
     yield
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_any_text_survives_export_and_import(spark, tmp_path, either_reader):
+def test_any_text_survives_export_and_import(spark, tmp_path, tiny_splits):
     records = random_texts(1, 2000, 6, [*FRAGMENTS, "\0", "\ufeff"])
     records += [(None,) * 6, SALES_COLUMNS, ("x" * 20_000,) * 6, ("line\n" * 2000,) * 6]
     write_csv_log(log_of(spark, records), str(tmp_path / "log"))
@@ -68,12 +67,44 @@ def test_any_text_survives_export_and_import(spark, tmp_path, either_reader):
     assert [row[1:] for row in found] == empty_as_null(records)
 
 
-def test_stray_quotes_and_uneven_records_swallow_no_others(spark, tmp_path, either_reader):
+def test_stray_quotes_and_uneven_records_swallow_no_others(spark, tmp_path, tiny_splits):
     block = 'A,d,S,12" tray,2,3\n\nB,d,S,"two\n\n""lines""",2,3,surplus\nC,d,S"\n'
     (tmp_path / "a.csv").write_text(f"\N{BYTE ORDER MARK}{HEADER}\n{block * 400}")
     found = rows_of(read_csv_log(spark, str(tmp_path)), *POSITION, "order_id", "sku")
     expected = [("A", '12" tray'), ("B", 'two\n\n"lines"'), ("C", None)]
-    assert [row[2:] for row in found] == expected * 400
+    assert [row[3:] for row in found] == expected * 400
+
+
+LINE_ENDS = {
+    "mixed.csv": (f"{HEADER}\r\nA,d,S,K,1,2\nB,d,S,K,1,3\r\nC,d,S,K,1,4", "A K 2|B K 3|C K 4"),
+    "empty line.csv": (f"{HEADER}\nD,d,S,K,1,2\r\n\r\nE,d,S,K,1,3\r\n", "D K 2|E K 3"),
+    "[quoted]+%.csv": (f'{HEADER}\r\nF,d,S,"x\r\ny",1,2\r\nG,d,S,x\ry,1,3', "F x\r\ny 2|G x\ry 3"),
+}
+ONLY_CR = {"old.csv": (f'{HEADER}\rA,d,S,"x\ry",1,2\rB,d,S,K,1,3\r', "A x\ry 2|B K 3")}
+
+
+@pytest.mark.parametrize("cases", [LINE_ENDS, ONLY_CR], ids=["LF and CRLF", "CR"])
+def test_line_ends_read_alike_whole_split_and_streamed(spark, warehouse, tmp_path, cases):
+    (inbox := tmp_path / "inbox").mkdir()
+    for name, (text, _) in cases.items():
+        (inbox / name).write_bytes(text.encode())
+    expected = in_order(row.split(" ") for _, rows in cases.values() for row in rows.split("|"))
+    columns = "order_id", "sku", "unit_price"
+
+    assert rows_of(read_csv_log(spark, str(inbox)), *columns) == expected
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", 9)
+    assert rows_of(read_csv_log(splitting, str(inbox)), *columns) == expected
+    arrivals = stream_csv_log(spark, str(inbox))
+    ingest_bronze(arrivals, warehouse, str(tmp_path / "progress")).awaitTermination()
+    assert rows_of(warehouse.read(BRONZE), *columns) == expected
+
+
+def test_an_unclosed_quote_gathers_only_so_many_lines_and_loses_none(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_LINES", 3)
+    (tmp_path / "a.csv").write_text(f'{HEADER}\nA\n"B\nC\nD\nE\nF,d\n')
+    found = rows_of(read_csv_log(spark, str(tmp_path / "a.csv")), "_file", "line_no", "order_id")
+    assert found == [("a.csv", *row) for row in [(2, "A"), (3, "B\nC\nD"), (6, "E"), (7, "F")]]
 
 
 def test_an_export_never_replaces_a_folder(spark, tmp_path):
@@ -83,7 +114,7 @@ def test_an_export_never_replaces_a_folder(spark, tmp_path):
 
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_without_line_numbers_records_count_in_written_order(
-    spark, tmp_path, either_reader, multi_line
+    spark, tmp_path, tiny_splits, multi_line
 ):
     folder, order_ids = tmp_path / "daily logs é", iter(range(10_000))
     (folder / "week=2").mkdir(parents=True)
@@ -92,18 +123,18 @@ def test_without_line_numbers_records_count_in_written_order(
         (folder / name).write_text("\r\n".join([f"{HEADER},region".replace(",", ";"), *lines]))
     records = read_csv_log(spark, str(folder), ";", multi_line)
     found = rows_of(records, *POSITION, "order_id", "region")
-    assert [row[2:] for row in found] == [(str(number), "north") for number in range(975)]
-    assert len({row[:2] for row in found}) == 975
+    assert [row[3:] for row in found] == [(str(number), "north") for number in range(975)]
+    assert len({row[:3] for row in found}) == 975
 
 
 def test_records_with_unreadable_line_numbers_come_last_and_stay_apart(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"line_no,{HEADER}\n?,A\n?,B\n9,C\n")
     found = rows_of(read_csv_log(spark, str(tmp_path)), *POSITION, "order_id")
-    assert found[0][1:] == (9, "C")
-    assert len({row[:2] for row in found}) == 3
+    assert found[0][2:] == (9, "C")
+    assert len({row[:3] for row in found}) == 3
 
 
-def test_a_log_must_have_the_sales_columns_in_one_order(spark, tmp_path, either_reader):
+def test_a_log_must_have_the_sales_columns_in_one_order(spark, tmp_path, tiny_splits):
     (tmp_path / "a.csv").write_text("order_id,sku\nA,K1\n")
     with pytest.raises(ValueError, match="lacks order_date"):
         read_csv_log(spark, str(tmp_path))
@@ -192,7 +223,7 @@ def test_loaded_records_can_be_traced_to_their_file(spark, warehouse):
     assert rows_of(load_uploads(warehouse, uploads.where("file_id = 1"))) == expected[:1]
     assert rows_of(load_uploads(warehouse, uploads)) == expected
     assert rows_of(warehouse.scan(QUARANTINE), *POSITION, "_source", "rejection_reason") == [
-        (3, 1, "upload.csv", "duplicate_order_id"),
-        (4, 1, "upload.csv", "unparseable_or_missing_date"),
+        (3, "", 1, "upload.csv", "duplicate_order_id"),
+        (4, "", 1, "upload.csv", "unparseable_or_missing_date"),
     ]
     assert ("urgent",) in rows_of(warehouse.read(BRONZE), "note")

@@ -8,6 +8,7 @@ import pytest
 
 from orderloom.columns import POSITION, SALES_COLUMNS
 from orderloom.operators import faults
+from orderloom.plans.refresh import refresh_warehouse
 from orderloom.queries import faults as queries
 from orderloom.sources.csv_log import read_csv_log, write_csv_log
 from orderloom.sources.tables import read_table
@@ -79,7 +80,7 @@ def test_the_exported_log_is_shuffled_and_keeps_its_damage(spark, folder, tmp_pa
     write_csv_log(faults.as_shuffled_log(corrupted), str(tmp_path / "log"))
     exported = read_csv_log(spark, str(tmp_path / "log"))
     assert rows_of(exported, *SALES_COLUMNS) == rows_of(corrupted, *SALES_COLUMNS)
-    assert_unrelated_to_id([row[2] for row in rows_of(exported, *POSITION, "order_id")])
+    assert_unrelated_to_id([row[-1] for row in rows_of(exported, *POSITION, "order_id")])
 
 
 def test_the_rules_catch_exactly_what_was_planted(spark, folder):
@@ -92,6 +93,19 @@ def test_the_rules_catch_exactly_what_was_planted(spark, folder):
         assert row.rejected_otherwise == 0
 
 
+def test_a_refresh_from_the_six_column_export_rejects_what_was_planted(spark, folder, tmp_path):
+    corrupted = faults.corrupt_orders(read_table(spark, folder, "order_ledger"))
+    write_csv_log(faults.as_shuffled_log(corrupted), str(tmp_path / "log"))
+    reasons = {fault.name: fault.reason for fault in faults.FAULTS}
+    planted = Counter(
+        reasons.get(fault) or "duplicate_order_id"
+        for fault, is_copy in rows_of(corrupted, "fault", "is_copy")
+        if reasons.get(fault) or is_copy
+    )
+    report = refresh_warehouse(spark, str(tmp_path / "log"), str(tmp_path / "warehouse"))
+    assert dict(rows_of(report.where("section = 'rejection'"), "item", "row_count")) == planted
+
+
 def test_an_empty_ledger_still_lists_every_fault(spark, folders):
     assert rows_of(queries.fault_detection_audit(spark, folders["empty"]), "lines") == [(0,)] * 8
     assert queries.corrupt_sales_log(spark, folders["empty"]).isEmpty()

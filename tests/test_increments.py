@@ -2,25 +2,29 @@
 
 from datetime import datetime, timezone
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from orderloom.columns import SALES_COLUMNS
 from orderloom.dashboard import Dashboard
 from orderloom.operators import skew
-from orderloom.operators.churn_features import current_snapshot
+from orderloom.operators.churn_features import current_snapshot, labelled_snapshots
 from orderloom.operators.demand_features import daily_demand
 from orderloom.operators.kpis import daily_kpis
 from orderloom.operators.positions import position_log
-from orderloom.plans import gold
-from orderloom.plans.loads import Load, first_unsettled, load_history
-from orderloom.plans.silver import merge_increment
+from orderloom.plans import compaction, gold
+from orderloom.plans.compaction import compact_warehouse
+from orderloom.plans.loads import load_report
+from orderloom.plans.silver import look_up_ids, merge_increment
 from orderloom.runtime import concurrently, literal_table
-from orderloom.sources.csv_log import stream_csv_log, write_csv_log
+from orderloom.sources import warehouse as warehouse_module
+from orderloom.sources.csv_log import LOG_COLUMNS, stream_csv_log, write_csv_log
 from orderloom.sources.schema import (
     ARRIVAL_OUTCOMES,
     BRONZE,
     CHURN_SCORING,
+    CHURN_TRAINING,
     DEMAND,
     QUARANTINE,
     SILVER,
@@ -29,12 +33,17 @@ from orderloom.sources.schema import (
 from orderloom.streaming.monitoring import monitor_deliveries
 from orderloom.streaming.sales import ingest_sales
 from tests import brute_force
-from tests.comparing import assert_same_table, files_under, rows_of
+from tests.comparing import assert_same_table, files_under, plan_of, rows_of
 from tests.samples import day, log_of, messy_records, record
 from tests.stopping import stopped_after_writing, stopped_before_writing
 
 RECORDS = messy_records(240, seed=3, ids=200, days=370)
-UPDATES = [gold.update_daily_kpis, gold.update_demand, gold.update_churn_scoring]
+UPDATES = [
+    gold.update_daily_kpis,
+    gold.update_demand,
+    gold.update_churn_scoring,
+    gold.update_churn_training,
+]
 
 
 def piece(spark, start, end):
@@ -52,9 +61,17 @@ def assert_as_if_rebuilt(warehouse, records=RECORDS):
     assert rows_of(warehouse.read(BRONZE), "line_no") == [row[:1] for row in judged]
     assert rows_of(lines, "line_no", *SALES_COLUMNS) == [row[:7] for row in judged if not row[-1]]
     assert rows_of(quarantine, *quarantine.columns[:9]) == [row for row in judged if row[-1]]
-    assert_same_table(warehouse.read(STORED_KPIS), daily_kpis(lines))
-    assert_same_table(warehouse.read(DEMAND), daily_demand(lines))
-    assert_same_table(warehouse.read(CHURN_SCORING), current_snapshot(lines))
+    rebuilt = {
+        STORED_KPIS: daily_kpis,
+        DEMAND: daily_demand,
+        CHURN_SCORING: current_snapshot,
+        CHURN_TRAINING: labelled_snapshots,
+    }
+
+    def compare(table):
+        assert_same_table(warehouse.read(table), rebuilt[table](lines))
+
+    concurrently(warehouse.spark, *(partial(compare, table) for table in rebuilt))
 
 
 @pytest.mark.parametrize(
@@ -80,8 +97,10 @@ def test_interleaved_increments_and_their_audit_trail(spark, warehouse):
 
     reasons = [row[-1] for row in brute_force.judge(RECORDS)]
     clean = [reasons[remainder::3].count(None) for remainder in (1, 2, 0)]
-    trail = Dashboard(warehouse).loads().drop("_ingested_at", "_batch_id")
-    assert rows_of(trail) == [(n, 80, lines, 80 - lines) for n, lines in enumerate(clean)]
+    trail = Dashboard(warehouse).loads()
+    counts = rows_of(trail, "load_no", "records", "clean_lines", "quarantined")
+    assert counts == [(n, 80, lines, 80 - lines) for n, lines in enumerate(clean)]
+    assert trail.collect()[-1].silver_rows == sum(clean)
 
 
 def test_an_increment_that_overfills_the_key_filter(spark, warehouse, monkeypatch):
@@ -95,7 +114,7 @@ def test_an_increment_touches_only_what_it_must_and_a_repeat_nothing(spark, ware
     records = [record("A", day(0)), record("B", day(40)), record("C", day(40)), record("A", day(1))]
     merge(warehouse, log_of(spark, records[:2], first_line=0))
     january = f"{warehouse.path(DEMAND)}/order_month=202401"
-    settled = [f"{warehouse.path(SILVER)}/load_no=0", january]
+    settled = [f"{warehouse.path(SILVER)}/block_no=0", january]
     before = list(map(files_under, settled))
 
     increment = log_of(spark, records[2:], first_line=2)
@@ -108,19 +127,43 @@ def test_an_increment_touches_only_what_it_must_and_a_repeat_nothing(spark, ware
     assert files_under(warehouse.location) == merged
 
 
-def test_gold_is_rebuilt_only_if_an_overtaken_line_is_withdrawn(spark, warehouse):
-    records = [record("A", day(40)), record("B", day(40)), record("A", day(0))]
-    january = f"{warehouse.path(DEMAND)}/order_month=202401"
-    merge(warehouse, log_of(spark, records[2:], first_line=2))
-    before = files_under(january)
+def test_a_late_record_rewrites_only_the_months_of_its_order_id(spark, warehouse):
+    records = [record("A", day(40)), record("A", day(200)), record("B", day(0), store="S2")]
+    records += [record("C", day(0), price="free"), record("D", day(100)), record("A", day(100))]
+    merge(warehouse, log_of(spark, records[1:], first_line=1))
 
-    merge(warehouse, log_of(spark, records[1:2], first_line=1))
-    assert before and files_under(january) == before
+    def files_of(month):
+        every_file = files_under(warehouse.location)
+        return {path: changed for path, changed in every_file.items() if month in str(path)}
 
+    silver_april = f"{SILVER.name}/block_no=0/part_no=0/order_month=202404"
+    january, before = files_of("=202401"), files_of(silver_april)
     merge(warehouse, log_of(spark, records[:1], first_line=0))
-    assert not files_under(january)
+    assert january and files_of("=202401") == january
+    assert before and files_of(silver_april) == before
+    assert_as_if_rebuilt(warehouse, records)
+
+
+def test_an_increment_reads_no_settled_line_of_other_months(spark, warehouse):
+    records = [record("A", day(0)), record("B", day(0), price="free"), record("C", day(200))]
+    records += [record("A", day(210)), record("B", day(210)), record("D", day(210))]
+    merge(warehouse, log_of(spark, records[:3], first_line=0))
+    settled = [
+        *Path(warehouse.location).rglob("order_month=202401/*.parquet"),
+        *Path(warehouse.path(BRONZE)).rglob("*.parquet"),
+    ]
+    contents = {path: path.read_bytes() for path in settled}
+    for path, content in contents.items():
+        # Made unreadable for this test, so that any scan of them would fail.
+        path.write_bytes(bytes(len(content)))
+    merge(warehouse, log_of(spark, records[3:], first_line=3))
+    for path, content in contents.items():
+        path.write_bytes(content)
     assert_as_if_rebuilt(warehouse, records)
 
+    lookup = look_up_ids(warehouse, log_of(spark, records[:2]), loads=2)
+    assert "In(id_bucket" in plan_of(lookup).partition("PushedFilters")[2]
+
 
 @pytest.mark.parametrize(
     "stop",
@@ -141,22 +184,70 @@ def test_a_repeat_after_a_stop_counts_nothing_twice(spark, warehouse, stop):
 
 
 @pytest.mark.parametrize(
-    ("spans", "settled", "expected"),
-    [
-        ([(1, 5), (6, 9), (10, 12)], 2, 2),
-        ([(1, 5), (10, 12), (6, 9)], 2, 1),
-        ([(1, 5), (3, 20), (10, 12)], 2, 0),
-        ([(1, 2), (30, 40), (3, 4), (10, 12)], 3, 1),
-        ([(5, 6), (30, 40), (1, 2), (10, 12)], 3, 0),
-        ([None, (1, 5), (6, 9)], 1, 1),
-    ],
+    "stop",
+    [partial(stopped_before_writing, QUARANTINE), partial(stopped_after_writing, SILVER)],
+    ids=["amid the rewrite", "amid the stamps"],
 )
-def test_judging_goes_back_to_the_first_overlapped_load(spans, settled, expected):
-    history = [
-        Load(load_no, "", 1, *([(0, line_no) for line_no in span] if span else [None, None]))
-        for load_no, span in enumerate(spans)
-    ]
-    assert first_unsettled(history, settled) == expected
+def test_a_stop_while_lines_are_withdrawn_leaves_none_in_gold(spark, warehouse, stop):
+    merge(warehouse, piece(spark, 100, 240))
+    with stop():
+        merge(warehouse, piece(spark, 0, 100))
+    merge(warehouse, piece(spark, 0, 100))
+    assert_as_if_rebuilt(warehouse)
+
+
+def test_compaction_survives_a_stop_and_changes_no_answer(spark, warehouse):
+    for start, end in [(0, 60), (60, 100), (150, 200), (200, 240)]:
+        merge_increment(warehouse, position_log(piece(spark, start, end)))
+    warehouse.publish()
+    tables = (BRONZE, SILVER, QUARANTINE)
+
+    def answers():
+        return [rows_of(load_report(warehouse)), *(rows_of(spark.table(t.name)) for t in tables)]
+
+    def file_counts():
+        return [len(list(Path(warehouse.path(table)).rglob("*.parquet"))) for table in tables]
+
+    before, files_before = answers(), file_counts()
+    with stopped_after_writing(BRONZE):
+        compact_warehouse(spark, warehouse.location)
+    compact_warehouse(spark, warehouse.location)
+    assert answers() == before
+    assert all(0 < now < then for now, then in zip(file_counts(), files_before, strict=True))
+
+    merge(warehouse, piece(spark, 80, 170))
+    assert_as_if_rebuilt(warehouse)
+
+
+def stream_files(warehouse, folder, **texts):
+    (inbox := folder / "inbox").mkdir(exist_ok=True)
+    for name, text in texts.items():
+        (inbox / f"{name}.csv").write_text(text)
+        arrivals = stream_csv_log(warehouse.spark, str(inbox))
+        ingest_sales(arrivals, warehouse, str(folder / "progress")).awaitTermination()
+
+
+def csv_of(columns, *records):
+    return "".join(",".join(map(str, fields)) + "\n" for fields in (columns, *records))
+
+
+def test_reused_line_numbers_lose_nothing_and_a_true_repeat_adds_nothing(warehouse, tmp_path):
+    first = csv_of(LOG_COLUMNS, (1, *record("A")), (2, *record("B")))
+    second = csv_of(LOG_COLUMNS, (1, *record("C")), (2, *record("D")), (1, *record("A", sku="AA")))
+    stream_files(warehouse, tmp_path, one=first, two=second, again=first)
+    assert rows_of(warehouse.read(SILVER), "order_id", "sku") == [(key, "K1") for key in "ABCD"]
+    assert rows_of(load_report(warehouse), "load_no", "records") == [(0, 2), (1, 3)]
+
+
+def test_plain_files_rank_by_name_however_they_arrive(warehouse, tmp_path, monkeypatch):
+    for module in (compaction, warehouse_module):
+        monkeypatch.setattr(module, "LOADS_PER_BLOCK", 2)
+    late, early = (csv_of(SALES_COLUMNS, record("A", sku=sku)) for sku in ("LATE", "EARLY"))
+    stream_files(warehouse, tmp_path, b=late, c=late, a=early)
+    assert rows_of(warehouse.read(SILVER), "sku") == [("EARLY",)]
+    assert rows_of(warehouse.scan(QUARANTINE), "_file", "rn") == [("b.csv", 2), ("c.csv", 3)]
+    parts = Path(warehouse.path(BRONZE)).glob("block_no=1/part_no=*")
+    assert [part.name for part in parts] == ["part_no=2"]
 
 
 def test_a_stream_carries_on_from_a_batch_load_a_crash_and_a_late_file(spark, warehouse, tmp_path):
@@ -172,7 +263,7 @@ def test_a_stream_carries_on_from_a_batch_load_a_crash_and_a_late_file(spark, wa
         work_off()
     write_csv_log(piece(spark, 80, 160).coalesce(1), inbox, append=True)
     work_off()
-    assert [load.records for load in load_history(warehouse)] == [80, 80, 80]
+    assert rows_of(load_report(warehouse), "records") == [(80,)] * 3
     through_csv = [tuple(value or None for value in values) for values in RECORDS[80:]]
     assert_as_if_rebuilt(warehouse, RECORDS[:80] + through_csv)
 

@@ -8,6 +8,7 @@ from orderloom.operators import kpis
 from orderloom.operators.churn_features import labelled_snapshots
 from orderloom.operators.cleansing import clean_lines, judge_records
 from orderloom.operators.faults import corrupt_orders
+from orderloom.queries.analyst_sql import sql_with_parameters
 from orderloom.queries.inputs import sales_log, silver_warehouse
 from orderloom.sources.schema import SILVER
 from orderloom.sources.tables import read_table
@@ -61,6 +62,11 @@ def test_a_top_list_reads_two_columns_and_sorts_nothing(stored_lines):
     assert "Sort " not in plan_of(leaders)
 
 
+def test_the_dates_of_a_statement_become_a_partition_filter(spark, folders):
+    plan = plan_of(sql_with_parameters(spark, folders["supplied"]))
+    assert re.search(r"PartitionFilters: \[[^]]*dynamicpruningexpression\(order_month", plan)
+
+
 def test_an_upload_is_cut_into_records_once(spark, folders):
     records = read_uploads(read_table(spark, folders["supplied"], "sales_files"))
     assert plan_of(records).count("array_remove(") == 1

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import duckdb
 import pytest
 
 from orderloom.queries import (
@@ -13,10 +14,22 @@ from orderloom.queries import (
     overview,
     quality,
     streams,
+    upkeep,
 )
 from tests.comparing import assert_same_table, plan_of, run_duckdb
 
+# Queries with columns that SQL cannot state: their SQL for the rest, and a law for those columns.
+PARTLY_OPEN = {
+    upkeep.compact_warehouse: (
+        upkeep.COMPACTED_ROWS_SQL,
+        "files_after BETWEEN sign(rows_after) AND files_before - sign(rows_after)",
+    ),
+    upkeep.load_history: (upkeep.LOAD_COUNTS_SQL, "loaded_at IS NOT NULL"),
+}
 SQL = {
+    upkeep.query_live_warehouse: upkeep.LIVE_TABLE_TOTALS_SQL,
+    streams.stream_warehouse: layers.CHURN_FEATURES_SQL,
+    layers.refresh_plain_csv: layers.REFRESH_REPORT_WITH_UNITS_SQL,
     layers.refresh_grown_log: layers.GROWN_TABLE_SIZES_SQL,
     layers.refresh_warehouse: layers.REFRESH_REPORT_SQL,
     layers.layer_reconciliation: layers.LAYER_TOTALS_SQL,
@@ -86,3 +99,12 @@ def test_query_equals_its_sql(runs, folders, query, tables):
     assert_same_table(result, run_duckdb(SQL[query], folders[tables]))
     assert "CartesianProduct" not in plan
     assert "NestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("tables", ["supplied", "empty"])
+@pytest.mark.parametrize("query", PARTLY_OPEN)
+def test_query_equals_its_sql_and_keeps_its_law(runs, folders, query, tables):
+    (sql, law), (_, result) = PARTLY_OPEN[query], runs[query, tables].result()
+    expected = run_duckdb(sql, folders[tables])
+    assert_same_table(result.select(expected.column_names), expected)
+    assert duckdb.from_arrow(result).filter(law).count("*").fetchone() == (result.num_rows,)

@@ -1,18 +1,22 @@
 """The full refresh: what it stores, what it replaces, and how it recovers."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from orderloom.columns import POSITION
 from orderloom.dashboard import Dashboard
+from orderloom.models.churn import CHURN_BOOSTING, ChurnModel
 from orderloom.operators.positions import position_log
 from orderloom.plans import loads
 from orderloom.plans.build import has_tables
-from orderloom.plans.refresh import refresh_warehouse
+from orderloom.plans.refresh import extend, refresh_warehouse
 from orderloom.plans.silver import merge_increment
+from orderloom.plans.training import churn_model_path, refit_churn
 from orderloom.sources.csv_log import write_csv_log
 from orderloom.sources.schema import BRONZE, CHURN_TRAINING, DEMAND, QUARANTINE, SILVER
+from orderloom.sources.warehouse import Warehouse
 from tests.comparing import files_under, plan_of, rows_of
 from tests.samples import day, log_of, record
 from tests.stopping import Stop, stopped_before_writing
@@ -63,6 +67,25 @@ def test_the_churn_window_is_a_parameter_and_periods_skip_other_months(warehouse
     assert ">= 202402" in plan_of(february).partition("PartitionFilters")[2]
 
 
+def test_a_merge_keeps_the_churn_window_and_renews_the_published_names(spark, warehouse, refresh):
+    refresh(RECORDS, window_days=30)
+    late = position_log(log_of(spark, [record("D", day(80))], first_line=9))
+    extend(Warehouse(spark, warehouse.location), late)
+    assert rows_of(spark.sql("SELECT sum(orders) FROM gold_daily_kpis")) == [(4,)]
+    assert rows_of(spark.table("gold_churn_scoring"), "order_count") == [(1,), (3,)]
+    labels = rows_of(spark.table("gold_churn_features"), "store_id", "asof", "churned")
+    assert labels == [("S1", day(50), 0), ("S2", day(50), 1)]
+
+
+def test_training_relabels_first_and_saves_the_window(spark, warehouse, refresh, tmp_path):
+    refresh(RECORDS, window_days=30)
+    merge_increment(warehouse, position_log(log_of(spark, [record("D", day(80))], first_line=9)))
+    refit_churn(warehouse, str(tmp_path), replace(CHURN_BOOSTING, trees=1))
+    model = ChurnModel.load(spark, churn_model_path(str(tmp_path)))
+    assert model.window_days == 30 and model.trees is not None
+    assert set(rows_of(warehouse.read(CHURN_TRAINING), "asof")) == {(day(50),)}
+
+
 @pytest.mark.parametrize("table", [QUARANTINE, CHURN_TRAINING], ids=lambda table: table.name)
 def test_a_stopped_refresh_is_noticed_and_a_rerun_completes_it(warehouse, refresh, table):
     expected = refresh(RECORDS)
