@@ -17,7 +17,8 @@ UNDECLARED, MAIN, BOX_IN_MAIN, FURNITURE = "undeclared", "main", "box", "furnitu
 
 # HTML elements by the part they play in a page.
 _PARAGRAPHS = frozenset(
-    "address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary tr".split()
+    "address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary "
+    "tr".split()
 )
 _CONTAINERS = frozenset(
     "article aside center details dialog div dl fieldset figure footer form header hgroup main "
@@ -56,7 +57,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_MAY_DECLARE = re.compile(r"class|id|role|style", re.IGNORECASE)
+_MAY_DECLARE = re.compile(r"class|hidden|id|role|style", re.IGNORECASE)
 
 
 @dataclass
@@ -96,8 +97,10 @@ class Outline:
         pieces = _MARKUP.split(html)
         self._read(pieces[0])
         for closes, tag, attributes, text in zip(*(pieces[at::5] for at in (2, 3, 4, 5))):
-            if tag:
-                self._close(tag.lower()) if closes else self._open(tag.lower(), attributes)
+            if closes:
+                self._close(tag.lower())
+            elif tag:
+                self._open(tag.lower(), attributes)
             if text:
                 self._read(text)
         self._end_block()
@@ -144,8 +147,10 @@ class Outline:
             self._end_block()
         if self._open_tags[tag]:
             floor = 0 if is_block or tag in _UNSEEN else self._stack[-1].block
-            depths = range(len(self._stack) - 1, floor, -1)
-            self._pop_to(next((at for at in depths if self._stack[at].tag == tag), len(self._stack)))
+            for depth in range(len(self._stack) - 1, floor, -1):
+                if self._stack[depth].tag == tag:
+                    self._pop_to(depth)
+                    break
 
     def _pop_to(self, depth: int) -> None:
         while len(self._stack) > depth:

@@ -205,14 +205,17 @@ def _collected(table: DataFrame) -> pd.DataFrame:
     return table.toArrow().to_pandas().set_index(table.columns[0]).sort_index()
 
 
+def _with_unseen(table: pd.DataFrame) -> pd.DataFrame:
+    """Add a last row of zeros under an unused key. A failed lookup gives -1, and so reads it."""
+    keys = table.index.to_numpy()
+    return table.reindex(np.append(keys, keys.max(initial=0) + 1), fill_value=0)
+
+
 def _probability_tables(
     words: pd.DataFrame, contexts: pd.DataFrame, bigrams: pd.DataFrame
 ) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """Normalise the discounted counts. A failed lookup gives -1, and so reads the added rows."""
-    words, bigrams = (
-        table.reindex(np.append(table.index, table.index.to_numpy().max(initial=0) + 1), fill_value=0)
-        for table in (words, bigrams)
-    )
+    """Normalise the discounted counts."""
+    words, bigrams = _with_unseen(words), _with_unseen(bigrams)
     shared = (words["shared"] + 1) / (words["shared"] + 1).sum()
     by_word, by_bigram = pd.DataFrame(index=words.index), pd.DataFrame(index=bigrams.index)
     for label in CLASSES:

@@ -1,8 +1,8 @@
 """Each corpus operator, applied with its production settings to a folder of input tables.
 
 The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` as
-``<name>.parquet``. A query returns one compact, checkable row per record: texts and ids are reported
-by their digests. Vocabularies come from the folder that ``TOKENIZER_DIR`` names.
+``<name>.parquet``. A query returns one compact, checkable row per record: texts and ids are
+reported by their digests. Vocabularies come from the folder that ``TOKENIZER_DIR`` names.
 """
 
 import os
@@ -212,7 +212,8 @@ _UPPER_TO_LOWER = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 URL_VERDICTS_SQL = f"""
 WITH rules(host, path, verdict) AS (VALUES {", ".join(map(str, URL_RULES))}), places AS (
     SELECT page_id,
-           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_UPPER_TO_LOWER}) AS host,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_UPPER_TO_LOWER})
+               AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
 )

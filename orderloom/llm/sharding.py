@@ -54,7 +54,8 @@ def write_shards(
     spark = docs.sparkSession
     key = F.concat(_hex(F.xxhash64(text())), _hex(F.col("doc_id").cast("long"))).alias("key")
     with scratch_scope():
-        sizes = docs.groupBy(key).agg(F.sum(record_size()).alias("size"), F.count("*").alias("rows"))
+        amounts = F.sum(record_size()).alias("size"), F.count("*").alias("rows")
+        sizes = docs.groupBy(key).agg(*amounts)
         ranges = _fine_ranges(materialize(sizes), shards, file_bytes, tolerance)
     parts = _parts(ranges, _shard_of_ranges(ranges, shards, tolerance), file_bytes)
 

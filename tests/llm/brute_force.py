@@ -80,8 +80,8 @@ def library_tokenizer(name="byte_bpe_50k.json"):
 
 
 def rank_encoder(ranks):
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_ordinary(text or "")
+    codec = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: codec.encode_ordinary(text or "")
 
 
 @cache

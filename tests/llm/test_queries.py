@@ -112,10 +112,13 @@ def test_each_stage_catches_its_planted_cases_and_nothing_else(spark, tmp_path):
     rows = [(key, text, len(text or "")) for key, text in [*texts.items(), (3, clean[3])]]
     docs = with_clashing_columns(table_of(spark, rows, "doc_id long, text string, n_chars long"))
     labels = [(key, int(key in toxic)) for key in [*range(45), *range(100, 130)]]
-    docs.write.parquet(str(tmp_path / "documents.parquet"))
-    table_of(spark, labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
-    benchmark = table_of(spark, [(1, item)], "item_id long, text string")
-    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
+    tables = {
+        "documents": docs,
+        "labels": table_of(spark, labels, "doc_id long, toxic int"),
+        "benchmark": table_of(spark, [(1, item)], "item_id long, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
 
     *filters, (_, encode) = corpus_pipeline.STAGES
     for (name, stage), gone in zip(filters, [toxic, copies, [82], [90]], strict=True):

@@ -31,7 +31,9 @@ def test_entropy_alone_finds_the_template_of_each_host(spark, monkeypatch, broad
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     cases = [(99, "http://a.example/empty", undeclared_page(99, ""), "")]
     for number in range(30):
-        blocks = ["Ingredients", *(prose(max(number, 9) * 9 + n, 20) for n in range(number % 3 + 1))]
+        # The first ten pages are copies, wholly or in part.
+        seeds = range(first := 9 * max(number, 9), first + number % 3 + 1)
+        blocks = ["Ingredients", *(prose(seed, 20) for seed in seeds)]
         html = undeclared_page(number, "<h2>{}</h2><p>{}".format(blocks[0], "<p>".join(blocks[1:])))
         cases.append((number, f"https://A.example/{number}", html, "\n".join(blocks)))
     # Elsewhere, the same words are seen only once, and nothing says that they are template.

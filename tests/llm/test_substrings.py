@@ -52,7 +52,9 @@ def test_few_words_are_anchors_yet_every_window_lies_in_one_stretch(spark):
     assert starts == list(range(5000 - 34))
 
 
-@pytest.mark.parametrize(("size", "seed_words", "vocabulary"), [(9, 2, 3), (14, 5, 2), (1, 12, 900)])
+@pytest.mark.parametrize(
+    ("size", "seed_words", "vocabulary"), [(9, 2, 3), (14, 5, 2), (1, 12, 900)]
+)
 def test_crowded_anchors_lose_no_repeat(spark, size, seed_words, vocabulary):
     rows = numbered(prose(seed, seed % 90, vocabulary) for seed in range(90))
     assert_like_brute_force(remove_repeats(table_of(spark, rows), size, seed_words), rows, size)
