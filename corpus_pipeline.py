@@ -25,7 +25,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that occur twice, and remove the documents of which no word is left."""
-    removed = "_" + max(docs.columns, key=len)
+    # Longer than the name of any column, so that it replaces none.
+    removed = "n_removed" + "_" * max(map(len, docs.columns))
     edited = F.col(removed) > 0
     remains = substrings.remove_repeats(docs, count_column=removed)
     if "n_chars" in docs.columns:
