@@ -6,8 +6,8 @@ For each class::
     P(word)            = (kept(word) + freed * P_shared(word)) / total
 
 ``kept`` is a count less the discount, and ``freed`` is the sum of the discounts. A word's count is
-its continuation count, the number of different words that it follows. ``P_shared`` comes from the
-continuation counts of both classes together.
+its continuation count, the number of different words that it follows. ``P_shared`` comes from as
+much of that count as both classes have, plus one.
 
 An expression uses the counts of its own class only if the documents that hold it divide between the
 classes differently than chance allows. Any other, and so every rare one, uses the counts shared by
@@ -162,7 +162,7 @@ def fit_class_models(counts: DataFrame) -> ClassModels:
     contexts = discounted.groupBy("previous").agg(
         *(F.sum(name).alias(name) for name in discounted.columns[2:])
     )
-    shared = (F.col("count_0") + F.col("count_1")).alias("shared")
+    shared = F.least("count_0", "count_1").alias("shared")
     tables = _probability_tables(
         _collected(words.select("word", shared, *_discounted(kinds, F.lit(True)))),
         _collected(contexts),

@@ -12,8 +12,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.joins import keyed_texts, text
+from orderloom.llm.joins import keyed_texts, stored, text
 from orderloom.llm.kneser_ney import CLASSES, ClassModels, count_bigrams, fit_class_models
+from orderloom.llm.winnowing import winnow
+from orderloom.llm.words import BETWEEN_BLANKS
 from orderloom.runtime import concurrently, literal_table, materialize, scratch_scope
 
 THRESHOLD = 0.3
@@ -21,6 +23,7 @@ MAX_CLASS_DOCUMENTS = 50_000
 MAX_CLASS_BYTES = 12 * 1024**2
 
 _FOLDS = 4
+_PASSAGE_WORDS, _SHINGLE_WORDS = 20, 5
 # Ratios are damped beyond this many nats per token, so that very short texts do not set the slope.
 _RATIO_UNIT = 0.01
 _PRIOR_STRENGTH = 0.5
@@ -66,9 +69,9 @@ def fit_toxicity(
     """Learn from the ``docs`` whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
     Each class gives a random sample of whole, distinct texts: at most ``max_class_documents`` and
-    ``max_class_bytes``. Null labels, null ids and empty texts teach nothing, and a text labelled
-    both ways counts in both classes. The curve is fitted on a quarter of the sample, scored by
-    models that have not seen it.
+    ``max_class_bytes``. Null labels, null ids, empty texts and further near copies teach nothing.
+    A document labelled both ways counts in both classes. The curve is fitted on a quarter of the
+    sample, scored by models that have not seen it.
     """
     spark, texts = docs.sparkSession, keyed_texts(docs)
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
@@ -89,17 +92,19 @@ def fit_toxicity(
         for row in _sample(labelled, label, max_class_documents, max_class_bytes)
     ]
     chosen = literal_table(spark, drawn, "doc_id long, text_hash long, label int")
-    examples = materialize(
-        texts.select("doc.*", "text")
+    sample = materialize(
+        texts.select("doc", "doc.*", "text")
         .join(F.broadcast(chosen), ["doc_id", "text_hash"])
         .dropDuplicates(["text_hash", "label"])
         .repartition(spark.sparkContext.defaultParallelism)
         .select(
+            "doc",
             F.make_valid_utf8("text").alias("text"),
             "label",
             F.pmod("text_hash", F.lit(_FOLDS)).cast("int").alias("fold"),
         )
     )
+    examples = sample.join(F.broadcast(_near_copies(sample)), "doc", "left_anti")
     counts, held_back = materialize(count_bigrams(examples)), F.col("fold") == 0
 
     def calibrate() -> tuple[float, float]:
@@ -120,6 +125,19 @@ def _sample(labelled: DataFrame, label: int, max_documents: int, max_bytes: int)
     return [(row.doc_id, row.text_hash, label) for row, total in running if total <= max_bytes]
 
 
+@stored
+def _near_copies(sample: DataFrame) -> DataFrame:
+    """The texts that are made mostly of passages of earlier ones.
+
+    Left in, a text with hundreds of near copies would make each of its words a sign of its class.
+    """
+    anchors = materialize(winnow(sample, BETWEEN_BLANKS, [_PASSAGE_WORDS], _SHINGLE_WORDS))
+    firsts = anchors.groupBy("anchor").agg(F.min("doc").alias("doc")).groupBy("doc").count()
+    sizes = anchors.groupBy("doc").agg(F.count_distinct("anchor").alias("anchors"))
+    shares = sizes.join(firsts, "doc", "left").fillna(0, ["count"])
+    return shares.where(2 * F.col("count") < F.col("anchors")).select("doc")
+
+
 def _logistic_curve(evidence: np.ndarray, outcomes: np.ndarray, odds: float) -> tuple[float, float]:
     """Slope and intercept by Newton's method, moved from the sample's class odds to the true ones.
 

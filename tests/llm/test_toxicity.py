@@ -11,7 +11,13 @@ import pytest
 from orderloom.llm.kneser_ney import count_bigrams, fit_class_models, probabilities
 from orderloom.llm.toxicity import THRESHOLD, fit_toxicity
 from tests.comparing import in_order, plan_of, rows_of
-from tests.llm.samples import ODD_TEXTS, keeps_clashing_columns, table_of, with_clashing_columns
+from tests.llm.samples import (
+    ODD_TEXTS,
+    keeps_clashing_columns,
+    prose,
+    table_of,
+    with_clashing_columns,
+)
 
 LABELS = "doc_id long, toxic int"
 EXAMPLES = "text string, label int, fold int"
@@ -59,11 +65,13 @@ def test_each_model_sums_to_one_after_any_word(model):
 def test_hand_worked_probabilities_from_shared_counts(spark):
     examples = table_of(spark, [("a b", 0, 0), ("a b", 1, 0), ("c b", 0, 0)], EXAMPLES)
     words, bigrams = fit_class_models(count_bigrams(examples)).tables.value
-    # Continuation counts, added over the classes: b 3, a 2, the end 2, c 1, anything unseen 0.
-    alone = [(max(n - 0.75, 0) + 3 * (n + 1) / 13) / 8 for n in (0, 1, 2, 2, 3)]
+    # Continuation counts in either class of an unseen word, c, a, the end and b.
+    counts = [(0, 0), (1, 0), (1, 1), (1, 1), (2, 1)]
+    alone = [(max(sum(both) - 0.75, 0) + 3 * (min(both) + 1) / 8) / 8 for both in counts]
+    direct = [0, 1.25 / 3, 1.25 / 2, 2.25 / 3]
     for label in (0, 1):
         assert sorted(words[f"alone_{label}"]) == pytest.approx(alone)
-        assert sorted(bigrams[f"direct_{label}"]) == pytest.approx([0, 1.25 / 3, 1.25 / 2, 2.25 / 3])
+        assert sorted(bigrams[f"direct_{label}"]) == pytest.approx(direct)
         assert sorted(words[f"backoff_{label}"]) == pytest.approx([0.25, 0.375, 1.75 / 3, 1, 1])
 
 
@@ -81,6 +89,14 @@ def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
     assert "hashpartitioning" not in plan_of(kept)
 
 
+def test_near_copies_of_one_post_do_not_make_its_words_toxic(spark):
+    harmless = prose(1, 60, vocabulary=10**6)
+    flood = [(3000 + n, f"{harmless} grumblewit number{n}") for n in range(100)]
+    labels = table_of(spark, TRAINING_LABELS + [(key, 1) for key, _ in flood], LABELS)
+    flooded = fit_toxicity(table_of(spark, POSTS + flood), labels)
+    assert flooded.drop_toxic(table_of(spark, [(1, harmless), (2, post(5000, True))])).count() == 1
+
+
 def test_the_sample_bounds_the_model(spark):
     docs, labels = table_of(spark, POSTS), table_of(spark, TRAINING_LABELS, LABELS)
     words, bigrams = fit_toxicity(docs, labels, max_class_bytes=600).classes.tables.value
