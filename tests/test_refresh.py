@@ -108,7 +108,7 @@ def test_a_folder_that_something_else_wrote_is_never_replaced(warehouse, refresh
 
 
 def test_nothing_is_merged_into_a_half_refreshed_warehouse(spark, warehouse, refresh, monkeypatch):
-    def stop(*_):
+    def stop(*_, **__):
         raise Stop
 
     refresh(RECORDS)
