@@ -140,7 +140,8 @@ def spanning_links(
         shared(entries, ["mask", "section"])
         .withColumn("strip", F.explode(F.sequence(F.lit(0), strips - 1)))
         .groupBy("mask", "section", F.least(own_strip, "strip"), F.greatest(own_strip, "strip"))
-        .agg(F.collect_list("fingerprint").alias("prints"))
+        # Sorted, so that a task that is run again hands on the very same forest.
+        .agg(F.sort_array(F.collect_list("fingerprint")).alias("prints"))
     )
 
     def link(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -34,6 +34,8 @@ MIN_IMPORTANCE = 0.5
 ATTENUATION = 0.9
 MIN_OWN_CHARACTERS = 20
 
+# Importances are rounded, so that the order of a sum cannot tip one over the threshold.
+_DIGITS = 9
 _VISITS = (
     "layout long, node long, path array<long>, share double, style long, prior double, "
     "phrases array<struct<phrase: long, length: long>>"
@@ -138,7 +140,7 @@ def _style_tree(visits: DataFrame) -> DataFrame:
         )
     )
     sameness = F.try_divide(F.coalesce("phrase_spread", "style_spread"), F.log(pages))
-    importance = F.coalesce("prior", 1 - sameness, F.lit(1.0))
+    importance = F.coalesce("prior", F.round(1 - sameness, _DIGITS), F.lit(1.0))
     tree = nodes.join(contents, "node", "left").withColumn("importance", importance)
     return tree.drop("style_spread", "phrase_spread")
 
@@ -169,7 +171,7 @@ def _noisy_content(tree: DataFrame, min_importance: float) -> DataFrame:
     )
     noisy = materialize(
         branches.where(
-            (F.round("composite", 9) < min_importance)
+            (F.round("composite", _DIGITS) < min_importance)
             & (F.col("own_characters") < MIN_OWN_CHARACTERS * F.col("pages"))
             & (F.col("declared") == 0)
         ).select("branch")
