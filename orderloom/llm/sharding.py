@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from orderloom.functions.aggregates import total
 from orderloom.llm.arrays import offsets_of
 from orderloom.llm.joins import text
 from orderloom.runtime import materialize, scratch_scope
@@ -22,6 +23,8 @@ from orderloom.runtime import materialize, scratch_scope
 RECORD_OVERHEAD_BYTES = 8
 FILE_BYTES = 256 * 1024**2
 TOLERANCE = 0.01
+# Beyond this number, files grow instead. That bounds the table of ranges which every task gets.
+MAX_FILES = 100_000
 
 _SAMPLES_PER_RANGE = 32
 _MAX_SAMPLES_PER_ROUND = 100_000
@@ -55,8 +58,9 @@ def write_shards(
     key = F.concat(_hex(F.xxhash64(text())), _hex(F.col("doc_id").cast("long"))).alias("key")
     with scratch_scope():
         amounts = F.sum(record_size()).alias("size"), F.count("*").alias("rows")
-        sizes = docs.groupBy(key).agg(*amounts)
-        ranges = _fine_ranges(materialize(sizes), shards, file_bytes, tolerance)
+        keys = materialize(docs.groupBy(key).agg(*amounts))
+        file_bytes = max(file_bytes, keys.agg(total("size")).first()[0] // MAX_FILES)
+        ranges = _fine_ranges(keys, shards, file_bytes, tolerance)
     parts = _parts(ranges, _shard_of_ranges(ranges, shards, tolerance), file_bytes)
 
     rows = docs.drop("shard", "slot").select(key, F.struct("*").alias("row"))
