@@ -202,13 +202,13 @@ def _discounted(class_totals: list[int], may_keep: Column) -> Iterator[Column]:
 
 
 def _collected(table: DataFrame) -> pd.DataFrame:
-    return table.toArrow().to_pandas().set_index(table.columns[0]).sort_index()
+    return table.toArrow().to_pandas(use_threads=False).set_index(table.columns[0])
 
 
 def _with_unseen(table: pd.DataFrame) -> pd.DataFrame:
     """Add a last row of zeros under an unused key. A failed lookup gives -1, and so reads it."""
-    keys = table.index.to_numpy()
-    return table.reindex(np.append(keys, keys.max(initial=0) + 1), fill_value=0)
+    unused = table.index.to_numpy().max(initial=0) + 1
+    return pd.concat([table, table.iloc[:0].reindex([unused], fill_value=0)])
 
 
 def _probability_tables(
