@@ -107,4 +107,4 @@ def test_query_equals_its_sql_and_keeps_its_law(runs, folders, query, tables):
     (sql, law), (_, result) = PARTLY_OPEN[query], runs[query, tables].result()
     expected = run_duckdb(sql, folders[tables])
     assert_same_table(result.select(expected.column_names), expected)
-    assert duckdb.from_arrow(result).filter(law).count("*").fetchone() == (result.num_rows,)
+    assert len(duckdb.from_arrow(result).filter(law).fetchall()) == result.num_rows
