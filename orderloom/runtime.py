@@ -23,14 +23,14 @@ _scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", defau
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``, enabled for checkpoints.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a folder that ends with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="orderloom-")
+        folder = files.TemporaryFolder(spark, tempfile.gettempdir()).path
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
