@@ -130,11 +130,12 @@ def look_up_ids(warehouse: Warehouse, records: DataFrame, loads: int) -> DataFra
 
     Only the row groups that hold the records' buckets are read, and only likely matches go on.
     """
-    ids = records.select("order_id").dropna()
-    (buckets,) = ids.agg(F.collect_set(_id_bucket())).first()
-    listed = ", ".join(map(str, buckets or [-1]))
-    entries = warehouse.scan_loads(ORDER_INDEX, 0, loads).where(f"id_bucket IN ({listed})")
-    return split_by_touch(entries, ids, ["order_id"])[0]
+    entries = warehouse.scan_loads(ORDER_INDEX, 0, loads)
+    (buckets,) = records.agg(F.collect_set(_id_bucket())).first()
+    # A list of most buckets would skip next to nothing, and is slow to plan.
+    if 0 < len(buckets) < ID_BUCKETS / 2:
+        entries = entries.where(f"id_bucket IN ({', '.join(map(str, buckets))})")
+    return split_by_touch(entries, records, ["order_id"])[0]
 
 
 def _id_bucket() -> Column:

@@ -20,6 +20,10 @@ def local_session(cores: int, memory: str = "4g") -> SparkSession:
         "spark.sql.files.openCostInBytes": "512k",
         "spark.ui.enabled": False,
         "spark.ui.showConsoleProgress": False,
+        # Every re-plan describes itself for the web page, even when there is none.
+        "spark.sql.ui.explainMode": "simple",
+        # With a class loader each, the sessions of consoles and streams would compile all again.
+        "spark.sql.artifact.isolation.enabled": False,
     }
     return _builder().master(f"local[{cores}]").config(map=settings).getOrCreate()
 
