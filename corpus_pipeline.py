@@ -2,29 +2,43 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept.
 ``sf_dir`` is the folder of the input tables ``documents``, ``labels`` and ``benchmark``. All stages
-but the last return the columns that they were given. Null and empty texts, null and repeated ids
-and extra columns pass through as each operator describes; no rows in give no rows out.
+but the last return the columns that they were given, whatever their names. Each judges whole texts,
+also in rows whose id is null or repeated, and gives no rows for no rows.
+
+As a script, it takes the folder of the input tables and a new folder for the result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm import decontamination, queries, simhash, substrings
 from orderloom.runtime import materialize
+from orderloom.session import cluster_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that the model learnt from ``labels`` finds toxic."""
+    """Remove the documents that the model learnt from ``labels`` finds toxic.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return queries.toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of copies and near copies."""
+    """Keep the document with the least id of each group of copies and near copies.
+
+    Of repeated rows one stays, and so does one of all the null and empty texts.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that occur twice, and remove the documents of which no word is left."""
+    """Cut out passages that occur twice, and remove the documents of which no word is left.
+
+    Null and empty texts stay. Where a text is cut, ``n_chars`` follows it.
+    """
     # Longer than the name of any column, so that it replaces none.
     removed = "n_removed" + "_" * max(map(len, docs.columns))
     edited = F.col(removed) > 0
@@ -36,12 +50,18 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents of which a twentieth or more is benchmark text."""
+    """Remove the documents of which a twentieth or more is benchmark text.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return decontamination.drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each document into byte-level BPE ids, with digests that prove the round trip."""
+    """Turn each document into byte-level BPE ids, with digests that prove the round trip.
+
+    Every row gets a row; a null or empty text has no ids.
+    """
     return queries.verified_encoding(docs)
 
 
@@ -60,3 +80,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into clean token ids.")
+    parser.add_argument("tables", help="folder of the input tables")
+    parser.add_argument("output", help="new Parquet folder for the result")
+    arguments = parser.parse_args()
+    run(cluster_session(), arguments.tables).write.parquet(arguments.output)
