@@ -47,6 +47,8 @@ def text_blocks(batches: Batches, limit: int = BLOCK_BYTES) -> Iterator[pa.Recor
     for batch in batches:
         for portion in text_portions(batch["text"], limit):
             yield batch[portion]
+        # A worker outlives its task, and would otherwise keep the most memory that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

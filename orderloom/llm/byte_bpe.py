@@ -30,7 +30,7 @@ from orderloom.llm.chunks import (
     python_strings,
     unpack_ids,
 )
-from orderloom.llm.joins import text
+from orderloom.llm.joins import in_small_batches, text
 
 # The pre-tokens: English contractions, letters, digits, other visible characters and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -94,7 +94,8 @@ def encode_documents(docs: DataFrame, model: bytes, round_trip: bool = False) ->
             yield pa.record_batch({"doc_id": block["doc_id"], "ids": ids, **decoded})
 
     schema = "doc_id long, ids binary" + (", decoded binary" if round_trip else "")
-    encoded = docs.select(F.col("doc_id").cast("long"), text()).mapInArrow(encode, schema)
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), text())
+    encoded = texts.mapInArrow(encode, schema)
     return encoded.withColumn("n_tokens", (F.length("ids") / TOKEN_ID.itemsize).cast("long"))
 
 
@@ -105,7 +106,7 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(_Codec(shipped.value).decode, batches)
 
-    return encoded.withColumn("decoded", F.arrow_udf(decode, "binary")("ids"))
+    return in_small_batches(encoded).withColumn("decoded", F.arrow_udf(decode, "binary")("ids"))
 
 
 class _Codec:

@@ -11,12 +11,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from orderloom.llm.arrays import binary_array, flat_bytes
+from orderloom.llm.arrays import binary_array, flat_bytes, text_portions
 
 TOKEN_ID = np.dtype("<u4")
 ENCODING_BLOCK_BYTES = 2**22
 
 _REMEMBERED_BYTES = 2**25
+_NEW_BYTES = 2**17
 # The last byte but one of each white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_MARKS = (0x80, 0x81, 0x9A, 0xC2)
 
@@ -48,7 +49,8 @@ class ChunkEncoder:
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
         if len(new := distinct.filter(places < 0)):
             places[places < 0] = len(self._ids) + np.arange(len(new))
-            self._ids = pa.concat_arrays([self._ids, self._encode_chunks(new.view(pa.string()))])
+            groups = (new[part].view(pa.string()) for part in text_portions(new, _NEW_BYTES))
+            self._ids = pa.concat_arrays([self._ids, *map(self._encode_chunks, groups)])
             self._chunks = pa.concat_arrays([self._chunks, new])
         return self._ids.take(places)
 

@@ -16,6 +16,18 @@ from pyspark.sql import functions as F
 from orderloom.operators.skew import fits_broadcast, split_by_touch
 from orderloom.runtime import materialize, scratch_folder, scratch_scope
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 1024**2
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, whose session now sends Python 8 MB at a time unless it sets a size of its own.
+
+    Spark's default is eight times that, and a task holds several copies of a batch off the heap.
+    """
+    if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return docs
+
 
 def text() -> Column:
     """The ``text`` column as a string, even where it holds only untyped nulls."""
@@ -29,7 +41,7 @@ def _doc() -> Column:
 
 def keyed_texts(docs: DataFrame, *also: str) -> DataFrame:
     """Only ``doc``, ``text`` and the columns named."""
-    return docs.select(_doc(), text(), *also)
+    return in_small_batches(docs).select(_doc(), text(), *also)
 
 
 def split_marked(docs: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from orderloom.llm.arrays import Batches, text_blocks
 from orderloom.llm.chunks import python_strings
 from orderloom.llm.html_outline import FURNITURE, MAIN, Node, Outline
-from orderloom.llm.joins import broadcast_if_small, stored
+from orderloom.llm.joins import broadcast_if_small, in_small_batches, stored
 from orderloom.llm.url_filter import url_host
 from orderloom.runtime import materialize
 
@@ -78,7 +78,7 @@ def _parsed(sources: DataFrame, rows_of: Callable[[dict, Outline], list], ddl: s
             each = (rows_of(page, Outline(html, page["site"])) for page, html in pages)
             yield pa.RecordBatch.from_struct_array(pa.array(chain.from_iterable(each), row_type))
 
-    return sources.mapInArrow(parse, ddl)
+    return in_small_batches(sources).mapInArrow(parse, ddl)
 
 
 def _hash(text: str) -> int:

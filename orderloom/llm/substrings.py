@@ -41,7 +41,9 @@ def remove_repeats(
     """
     repeats = repeated_spans(docs, min_words, seed_words)
     marked, others = split_marked(docs.withColumn(count_column, F.lit(0).cast("long")), repeats)
-    kept = F.arrow_udf(_cut, "string")(F.col("row.text").cast("string"), "spans")
+    # Declared non-deterministic only so that a later filter on the text does not cut it twice.
+    cut = F.arrow_udf(_cut, "string").asNondeterministic()
+    kept = cut(F.col("row.text").cast("string"), "spans")
     row = F.col("row").withField("text", F.col("kept")).withField(count_column, words_in("spans"))
     edited = marked.join(repeats, "doc", "left").withColumn("kept", kept).select(row.alias("row"))
     return others.union(edited.select("row.*"))

@@ -41,7 +41,7 @@ from orderloom.llm.chunks import (
     unpack_ids,
 )
 from orderloom.llm.grammar import Grammar, compress
-from orderloom.llm.joins import broadcast_if_small, text
+from orderloom.llm.joins import broadcast_if_small, in_small_batches, text
 from orderloom.sources import files
 
 SHARD_TOKENS = 2**20
@@ -71,7 +71,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    rows = docs.select(F.col("doc_id").cast("long"), text())
+    rows = in_small_batches(docs).select(F.col("doc_id").cast("long"), text())
     total_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     waves = total_bytes // (part_bytes * spark.sparkContext.defaultParallelism) + 1
 

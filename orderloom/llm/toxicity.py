@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.joins import keyed_texts, stored, text
+from orderloom.llm.joins import in_small_batches, keyed_texts, stored, text
 from orderloom.llm.kneser_ney import CLASSES, ClassModels, count_bigrams, fit_class_models
 from orderloom.llm.winnowing import winnow
 from orderloom.llm.words import BETWEEN_BLANKS
@@ -42,11 +42,11 @@ class ToxicityModel:
 
         A null text or one without words scores 0, as does every text if training lacked a class.
         """
-        return docs.withColumn("score", self._chance())
+        return in_small_batches(docs).withColumn("score", self._chance())
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows of ``docs``, unchanged, that score below ``threshold``."""
-        return docs.where(self._chance() < threshold)
+        return in_small_batches(docs).where(self._chance() < threshold)
 
     def _chance(self) -> Column:
         if self.classes is None:
