@@ -12,7 +12,7 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.runtime import materialize
+from orderloom.runtime import shared_folder
 from orderloom.sources import files
 
 # Every level of every tree is one pass over the training rows, in which starting a task and merging
@@ -73,13 +73,15 @@ def _feature(name: str) -> Column:
 
 
 def laid_out(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
-    """Store training rows, and read them in even partitions in an order fixed by their ``keys``.
+    """Checkpoint training rows in evenly sized partitions, in an order fixed by their ``keys``.
 
-    The fixed order makes MLlib's row sampling repeat, whatever order the input was stored in.
+    The fixed order makes MLlib's row sampling repeat, whatever order the input was stored in. The
+    checkpoint keeps the query plan out of the thousands of tasks that a fit sends out.
     """
+    shared_folder(rows.sparkSession)
     quickest = math.isqrt(row_count // TASK_COST_IN_ROWS)
     tasks = max(MIN_TASKS, quickest, math.ceil(row_count / MAX_ROWS_PER_TASK))
-    return materialize(rows).repartition(tasks, *keys).sortWithinPartitions(*keys)
+    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys).checkpoint()
 
 
 def save_bundle(
