@@ -7,11 +7,15 @@ lists fingerprints by (position, byte). Pairs are tallied over these lists, thos
 One global index would put 1/256 of the corpus on every list. It is therefore cut into *sections*.
 Half of the agreeing bytes, rounded up, lie in the same half of the fingerprint, so a section holds
 the fingerprints that agree in one such choice of bytes, and indexes their other bytes. Every close
-pair meets in some section. A crowded section is covered by tiles of bounded size, and a tile hands
-on a spanning forest instead of its pairs. Copies enter the index once.
+pair meets in some section. Copies enter the index once.
+
+A crowded section is divided again: the bits in which its fingerprints differ are dealt into
+``d + 1`` hands, and a close pair agrees in at least one of them. The sections that remain are covered
+by tiles of bounded size, and a tile hands on a spanning forest instead of its pairs.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -22,15 +26,17 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import Batches, flat_lists, portions, ramps, runs
 from orderloom.llm.components import connected_components, local_roots
-from orderloom.llm.joins import keyed_texts, shared, split_marked, stored
+from orderloom.llm.joins import keyed_texts, split_marked, stored
 from orderloom.runtime import materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
 TILE_SIDE = 256
+MAX_SECTION = 4096
 
 _BYTES = 8
+_SECTION = ["mask", "section"]
 _SHINGLES_AT_ONCE = 2**15
 _PAIRS_AT_ONCE = 2**19
 
@@ -116,11 +122,15 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
 
 
 def spanning_links(
-    prints: DataFrame, max_distance: int = MAX_DISTANCE, tile_side: int = TILE_SIDE
+    prints: DataFrame,
+    max_distance: int = MAX_DISTANCE,
+    tile_side: int = TILE_SIDE,
+    max_section: int = MAX_SECTION,
 ) -> DataFrame:
     """Links ``(one, other)`` that connect the same fingerprints as all the close pairs would.
 
-    ``prints`` is a stored table of distinct values of ``fingerprint``.
+    ``prints`` is a stored table of distinct values of ``fingerprint``. ``tile_side`` and
+    ``max_section`` change only the cost.
     """
     if not 0 <= max_distance <= _BYTES - 2:
         raise ValueError("Shared bytes can vouch for distances from 0 to 6 only.")
@@ -137,9 +147,9 @@ def spanning_links(
     strips = F.ceil(F.col("count") / tile_side)
     own_strip = F.pmod(F.xxhash64("fingerprint"), strips)
     tiles = (
-        shared(entries, ["mask", "section"])
+        _uncrowded(entries, max_distance + 1, max_section)
         .withColumn("strip", F.explode(F.sequence(F.lit(0), strips - 1)))
-        .groupBy("mask", "section", F.least(own_strip, "strip"), F.greatest(own_strip, "strip"))
+        .groupBy(*_SECTION, F.least(own_strip, "strip"), F.greatest(own_strip, "strip"))
         # Sorted, so that a task that is run again hands on the very same forest.
         .agg(F.sort_array(F.collect_list("fingerprint")).alias("prints"))
     )
@@ -153,6 +163,38 @@ def spanning_links(
     return tiles.select("mask", "prints").mapInArrow(link, "one long, other long")
 
 
+def _uncrowded(entries: DataFrame, hands: int, max_section: int) -> DataFrame:
+    """The entries that share their section, with its ``count``, once no section is crowded.
+
+    Each division settles a hand of the differing bits, so there are only a few rounds.
+    """
+    differing = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("differing")
+    crowded, settled = (F.col("count") > max_section) & (F.bit_count("differing") >= hands), []
+    part = F.xxhash64("section", "hand", F.col("fingerprint").bitwiseAND(F.col("hand")))
+    while True:
+        measured = entries.groupBy(*_SECTION).agg(F.count("*").alias("count"), differing)
+        sections = materialize(measured.where(F.col("count") > 1))
+        settled.append(entries.join(sections.where(~crowded).drop("differing"), _SECTION))
+        crowds = sections.where(crowded).select(*_SECTION, _dealt(F.col("differing"), hands))
+        if crowds.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        divided = entries.join(crowds, _SECTION).withColumn("hand", F.explode("hands"))
+        entries = materialize(divided.select("fingerprint", "mask", part.alias("section")))
+
+
+def _dealt(bits: Column, hands: int) -> Column:
+    """The set bits of a number, dealt in turn into the masks ``hands``."""
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(bits, place) == 1)
+
+    def mask(hand: Column) -> Column:
+        own = F.filter(places, lambda _, turn: turn % hands == hand)
+        values = F.transform(own, lambda place: F.call_function("shiftleft", one, place))
+        return F.aggregate(values, none, lambda so_far, value: so_far.bitwiseOR(value))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(hands - 1)), mask).alias("hands")
+
+
 def _link_tiles(tiles: pa.RecordBatch, min_tally: int, max_distance: int) -> pa.RecordBatch:
     prints, sizes = flat_lists(tiles["prints"])
     tile = np.repeat(np.arange(len(sizes)), sizes)

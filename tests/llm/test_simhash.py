@@ -38,6 +38,20 @@ def test_links_connect_what_all_close_pairs_connect(spark, distance, tile_side):
     assert brute_force.components(prints, links) == brute_force.components(prints, close)
 
 
+@pytest.mark.parametrize(("distance", "max_section"), [(3, 100), (1, 4)])
+def test_dividing_crowded_sections_loses_no_link(spark, distance, max_section):
+    chance = random.Random(3)
+    # Sparse enough that most links are the only way between their ends; the sign bit varies too.
+    places = [*chance.sample(range(32, 63), 10 + 3 * distance), 63]
+    prints = {sum(chance.getrandbits(1) << at for at in places) - 2**63 for _ in range(1500)}
+    prints |= clustered_prints(4, 1, 300, 4) if distance == 3 else set()
+    table = table_of(spark, [(each,) for each in prints], "fingerprint long")
+    links = rows_of(spanning_links(table, distance, 32, max_section))
+    close = brute_force.close_pairs(prints, distance)
+    assert len(close) > 100
+    assert brute_force.components(prints, links) == brute_force.components(prints, close)
+
+
 def test_a_crowd_of_close_fingerprints_is_not_expanded_into_pairs(spark):
     prints = {1 << a | 1 << b for a in range(60) for b in range(60)}
     links = spanning_links(table_of(spark, [(each,) for each in prints], "fingerprint long"))
