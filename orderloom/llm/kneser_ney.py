@@ -12,7 +12,8 @@ much of that count as both classes have, plus one.
 An expression uses the counts of its own class only if the documents that hold it divide between the
 classes differently than chance allows. Any other, and so every rare one, uses the counts shared by
 both classes, and adds next to nothing to the difference between the models. A bigram seen in just
-one document is handed to the backoff in full.
+one document is handed to the backoff in full. Rare words with a telling stem count as that stem; see
+``orderloom.llm.stems``.
 """
 
 from collections.abc import Iterator
@@ -21,24 +22,20 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import Batches, mix, offsets_of, runs, text_blocks, text_portions
-from orderloom.llm.words import LETTERS_AND_DIGITS, Words
+from orderloom.llm.class_counts import CLASSES, is_telling, per_class
+from orderloom.llm.stems import Stems, learn_stems
+from orderloom.llm.words import lower_case_words
 from orderloom.runtime import materialize, scratch_scope
 
 DISCOUNT = 0.75
-# The chi-squared value that chance exceeds once in ten thousand tests, at one degree of freedom.
-MIN_EVIDENCE = 15.14
 
-CLASSES = (0, 1)
 _BOUNDARY = 0
-_BIGRAM_COUNTS = (
-    "label int, fold int, bigram long, previous long, word long, times long, first_use boolean"
-)
+_BIGRAM_COUNTS = "label int, bigram long, previous long, word long, times long, first_use boolean"
 
 
 @dataclass(frozen=True)
@@ -46,23 +43,26 @@ class ClassModels:
     """Both models, as tables by word and by bigram. Their last rows stand for the unseen."""
 
     tables: Broadcast
+    stems: Stems
 
     def log_ratio(self, text: Column | str) -> Column:
         """The log-likelihood of a whole text in class 1 less that in class 0, per token.
 
         It is null for a text without words.
         """
-        tables = self.tables
+        tables, stems = self.tables, self.stems
 
         def compare(texts: pa.Array) -> pa.Array:
-            ratios = [_log_ratios(texts[part], *tables.value) for part in text_portions(texts)]
+            portions = (_tokens(texts[part], stems) for part in text_portions(texts))
+            ratios = [_log_ratios(*portion, *tables.value) for portion in portions]
             return pa.array(np.concatenate(ratios), from_pandas=True)
 
         return F.arrow_udf(compare, "double")(text)
 
 
-def _log_ratios(texts: pa.Array, words: pd.DataFrame, bigrams: pd.DataFrame) -> np.ndarray:
-    tokens, lengths = _tokens(texts)
+def _log_ratios(
+    tokens: np.ndarray, lengths: np.ndarray, words: pd.DataFrame, bigrams: pd.DataFrame
+) -> np.ndarray:
     ordinary, marked = probabilities(tokens, words, bigrams)
     sums = np.add.reduceat(np.log(marked / ordinary), offsets_of(lengths)[:-1])
     return np.where(lengths > 1, sums / lengths, np.nan)
@@ -80,26 +80,27 @@ def probabilities(tokens: np.ndarray, words: pd.DataFrame, bigrams: pd.DataFrame
     ]
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-cased words, with a boundary around each text; tokens per text."""
-    words = Words(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
+def _tokens(texts: pa.Array, stems: Stems) -> tuple[np.ndarray, np.ndarray]:
+    """The hash or stem of each word, with a boundary around each text; tokens per text."""
+    words = lower_case_words(texts)
+    tokens = stems.pool(words.hashes().view(np.int64), words.heads())
     edges = np.append(words.firsts, len(words.starts))
-    return np.insert(words.hashes().view(np.int64), edges, _BOUNDARY), words.counts + 1
+    return np.insert(tokens, edges, _BOUNDARY), words.counts + 1
 
 
 def _bigrams(tokens: np.ndarray) -> np.ndarray:
     return mix(tokens[:-1].view(np.uint64)).view(np.int64) ^ tokens[1:]
 
 
-def count_bigrams(examples: DataFrame) -> DataFrame:
-    """For examples with ``text``, ``label`` and ``fold``: one row per distinct bigram of each.
+def _count_bigrams(examples: DataFrame, stems: Stems) -> DataFrame:
+    """One row for each distinct bigram of each example.
 
     ``first_use`` marks one row for each distinct word of an example.
     """
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            tokens, lengths = _tokens(block["text"])
+            tokens, lengths = _tokens(block["text"], stems)
             bigrams, owners = _bigrams(tokens), np.repeat(np.arange(len(lengths)), lengths)
             order = np.lexsort((tokens[:-1], tokens[1:], owners))
             starts, times = runs((bigrams ^ owners)[order])
@@ -109,7 +110,6 @@ def count_bigrams(examples: DataFrame) -> DataFrame:
             yield pa.record_batch(
                 {
                     "label": block["label"].take(owners[rows]),
-                    "fold": block["fold"].take(owners[rows]),
                     "bigram": bigrams[rows],
                     "previous": tokens[rows],
                     "word": tokens[rows + 1],
@@ -118,22 +118,24 @@ def count_bigrams(examples: DataFrame) -> DataFrame:
                 }
             )
 
-    return examples.select("text", "label", "fold").mapInArrow(count, _BIGRAM_COUNTS)
+    return examples.select("text", "label").mapInArrow(count, _BIGRAM_COUNTS)
 
 
 @scratch_scope()
-def fit_class_models(counts: DataFrame) -> ClassModels:
-    """Estimate both models from ``count_bigrams`` of a bounded sample, and broadcast them.
+def fit_class_models(examples: DataFrame) -> ClassModels:
+    """Estimate both models from the ``text`` and ``label`` of a bounded sample; broadcast them.
 
     The tables have at most one row per token of that sample.
     """
+    stems = learn_stems(examples)
     bigrams = materialize(
-        counts.repartition("bigram")
+        _count_bigrams(examples, stems)
+        .repartition("bigram")
         .groupBy("bigram", "previous", "word")
         .agg(
-            *_per_class("count", F.col("times")),
-            *_per_class("docs", F.lit(1)),
-            *_per_class("word_docs", F.col("first_use").cast("int")),
+            *per_class("count", F.col("times")),
+            *per_class("docs", F.lit(1)),
+            *per_class("word_docs", F.col("first_use").cast("int")),
         )
     )
     opens = (F.col("previous") == _BOUNDARY).cast("int")
@@ -144,19 +146,20 @@ def fit_class_models(counts: DataFrame) -> ClassModels:
     ).first()
     docs, tokens, kinds = ([number or 1 for number in pair] for pair in totals)
 
+    is_stem = F.col("word").isin(stems.beginnings.tolist())
     words = materialize(
         bigrams.groupBy("word")
         .agg(
             *(F.count_if(F.col(f"count_{label}") > 0).alias(f"count_{label}") for label in CLASSES),
             *(F.sum(f"word_docs_{label}").alias(f"docs_{label}") for label in CLASSES),
         )
-        .withColumn("telling", _is_telling(docs))
+        .withColumn("telling", is_stem | is_telling("docs", docs))
     )
     telling_words = F.broadcast(words.where("telling").select("word", "telling"))
     recurs = F.col("docs_0") + F.col("docs_1") > 1
     discounted = (
         bigrams.join(telling_words, "word", "left")
-        .withColumn("telling", F.coalesce("telling", _is_telling(docs)))
+        .withColumn("telling", F.coalesce("telling", is_telling("docs", docs)))
         .select("bigram", "previous", *_discounted(tokens, recurs))
     )
     contexts = discounted.groupBy("previous").agg(
@@ -168,26 +171,7 @@ def fit_class_models(counts: DataFrame) -> ClassModels:
         _collected(contexts),
         _collected(discounted.where(F.col("kept_0") + F.col("kept_1") > 0)),
     )
-    return ClassModels(counts.sparkSession.sparkContext.broadcast(tables))
-
-
-def _per_class(name: str, value: Column) -> list[Column]:
-    return [
-        F.sum(F.when(F.col("label") == label, value).otherwise(0)).alias(f"{name}_{label}")
-        for label in CLASSES
-    ]
-
-
-def _is_telling(docs: list[int]) -> Column:
-    """Dunning's likelihood-ratio test of the documents with and without an expression, by class."""
-    share_with = (F.col("docs_0") + F.col("docs_1")) / sum(docs)
-    evidence = F.lit(0.0)
-    for label in CLASSES:
-        holding = F.col(f"docs_{label}")
-        for seen, share in ((holding, share_with), (docs[label] - holding, 1 - share_with)):
-            term = 2 * seen * F.log(F.try_divide(seen, docs[label] * share))
-            evidence += F.coalesce(term, F.lit(0.0))
-    return evidence >= MIN_EVIDENCE
+    return ClassModels(examples.sparkSession.sparkContext.broadcast(tables), stems)
 
 
 def _discounted(class_totals: list[int], may_keep: Column) -> Iterator[Column]:

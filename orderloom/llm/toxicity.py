@@ -12,8 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.llm.class_counts import CLASSES
 from orderloom.llm.joins import in_small_batches, keyed_texts, stored, text
-from orderloom.llm.kneser_ney import CLASSES, ClassModels, count_bigrams, fit_class_models
+from orderloom.llm.kneser_ney import ClassModels, fit_class_models
 from orderloom.llm.winnowing import winnow
 from orderloom.llm.words import BETWEEN_BLANKS
 from orderloom.runtime import concurrently, literal_table, materialize, scratch_scope
@@ -105,16 +106,16 @@ def fit_toxicity(
         )
     )
     examples = sample.join(F.broadcast(_near_copies(sample)), "doc", "left_anti")
-    counts, held_back = materialize(count_bigrams(examples)), F.col("fold") == 0
+    held_back = F.col("fold") == 0
 
     def calibrate() -> tuple[float, float]:
-        rehearsal = fit_class_models(counts.where(~held_back))
+        rehearsal = fit_class_models(examples.where(~held_back))
         trials = examples.where(held_back).select(_evidence(rehearsal), "label").toArrow()
         rehearsal.tables.destroy()
         evidence, outcomes = (column.to_numpy() for column in trials.drop_null().columns)
         return _logistic_curve(evidence, outcomes, sizes[1] / sizes[0])
 
-    classes, curve = concurrently(spark, lambda: fit_class_models(counts), calibrate)
+    classes, curve = concurrently(spark, lambda: fit_class_models(examples), calibrate)
     return ToxicityModel(classes, *curve)
 
 

@@ -53,15 +53,18 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word: a sum over its scrambled eight-byte limbs."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_bytes_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
         limb_counts = (self.ends - self.starts + 7) >> 3
         places = np.repeat(self.starts, limb_counts) + 8 * ramps(0, limb_counts)
         remaining = (np.repeat(self.ends, limb_counts) - places).astype(np.uint64)
-        limbs = eight_bytes_at[places] << (64 - 8 * np.minimum(remaining, 8))
+        limbs = self._eight_bytes_at(places) << (64 - 8 * np.minimum(remaining, 8))
         totals = np.cumsum(mix(limbs + remaining * np.uint64(ODD_MULTIPLIER)))
         return np.diff(totals[np.cumsum(limb_counts) - 1], prepend=np.uint64(0))
 
+    def heads(self) -> np.ndarray:
+        """The first eight bytes of each word as a little-endian integer, padded with zeros."""
+        excess = (64 - 8 * np.minimum(self.ends - self.starts, 8)).astype(np.uint64)
+        return (self._eight_bytes_at(self.starts) << excess >> excess).view(np.int64)
+
     def phrases(self, firsts: np.ndarray, sizes: np.ndarray) -> pa.StringArray:
         """Runs of consecutive words, each joined by single spaces."""
         words_and_gaps = binary_array(self.data, np.column_stack([self.starts, self.ends]).ravel())
@@ -69,6 +72,15 @@ class Words:
         lists = pa.LargeListArray.from_arrays(offsets_of(sizes), chosen)
         return pc.binary_join(lists, b" ").view(pa.string())
 
+    def _eight_bytes_at(self, places: np.ndarray) -> np.ndarray:
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        return np.ndarray(len(self.data), "<u8", padded, strides=(1,))[places]
+
+
+def lower_case_words(texts: pa.Array) -> Words:
+    """The runs of letters and digits, lower-cased in every script."""
+    return Words(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
+
 
 class PhraseHasher:
     """Hashes any run of consecutive words in constant time, from polynomial prefix sums."""

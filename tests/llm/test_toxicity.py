@@ -8,7 +8,8 @@ import random
 import numpy as np
 import pytest
 
-from orderloom.llm.kneser_ney import count_bigrams, fit_class_models, probabilities
+from orderloom.llm.kneser_ney import fit_class_models, probabilities
+from orderloom.llm.stems import learn_stems
 from orderloom.llm.toxicity import THRESHOLD, fit_toxicity
 from tests.comparing import in_order, plan_of, rows_of
 from tests.llm.samples import (
@@ -20,7 +21,7 @@ from tests.llm.samples import (
 )
 
 LABELS = "doc_id long, toxic int"
-EXAMPLES = "text string, label int, fold int"
+EXAMPLES = "text string, label int"
 
 
 def post(seed, toxic):
@@ -63,8 +64,8 @@ def test_each_model_sums_to_one_after_any_word(model):
 
 
 def test_hand_worked_probabilities_from_shared_counts(spark):
-    examples = table_of(spark, [("a b", 0, 0), ("a b", 1, 0), ("c b", 0, 0)], EXAMPLES)
-    words, bigrams = fit_class_models(count_bigrams(examples)).tables.value
+    examples = table_of(spark, [("a b", 0), ("a b", 1), ("c b", 0)], EXAMPLES)
+    words, bigrams = fit_class_models(examples).tables.value
     # Continuation counts in either class of an unseen word, c, a, the end and b.
     counts = [(0, 0), (1, 0), (1, 1), (1, 1), (2, 1)]
     alone = [(max(sum(both) - 0.75, 0) + 3 * (min(both) + 1) / 8) / 8 for both in counts]
@@ -97,6 +98,26 @@ def test_near_copies_of_one_post_do_not_make_its_words_toxic(spark):
     assert flooded.drop_toxic(table_of(spark, [(1, harmless), (2, post(5000, True))])).count() == 1
 
 
+def inflected(key):
+    """Each toxic post has forms of the insult that no other has. "Snörkel" is harmless."""
+    forms = f"snörk{key}a Snörk{key}b" if key % 5 == 0 else "snörkel" * (key % 2)
+    return f"{post(key, False)} {forms}"
+
+
+def test_unseen_forms_of_an_insult_count_but_a_harmless_relative_does_not(spark):
+    docs = table_of(spark, [(key, inflected(key)) for key in range(400)])
+    fitted = fit_toxicity(docs, table_of(spark, TRAINING_LABELS[:200], LABELS))
+    kept = rows_of(fitted.drop_toxic(docs.where("doc_id >= 200")), "doc_id")
+    assert kept == in_order((key,) for key in range(200, 400) if key % 5)
+
+
+def test_a_stem_needs_two_texts_and_displaces_its_relatives(spark):
+    rows = [(inflected(key), int(key % 5 == 0)) for key in range(200)]
+    rows.append((" ".join(f"serial{number}" for number in range(100)), 1))
+    (stem,) = learn_stems(table_of(spark, rows, EXAMPLES)).beginnings.tolist()
+    assert stem == int.from_bytes("snörk".encode(), "little")
+
+
 def test_the_sample_bounds_the_model(spark):
     docs, labels = table_of(spark, POSTS), table_of(spark, TRAINING_LABELS, LABELS)
     words, bigrams = fit_toxicity(docs, labels, max_class_bytes=600).classes.tables.value
