@@ -1,5 +1,6 @@
 """Counting expressions in two classes of texts, and testing whether the counts really differ."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 CLASSES = (0, 1)
 # The chi-squared value that chance exceeds once in ten thousand tests, at one degree of freedom.
 MIN_EVIDENCE = 15.14
+MIN_CONTRAST = 2
 
 
 def per_class(name: str, value: Column) -> list[Column]:
@@ -31,5 +33,12 @@ def evidence_of(name: str, totals: Sequence[int]) -> Column:
 
 
 def is_telling(name: str, totals: Sequence[int]) -> Column:
-    """Whether these counts divide between the classes differently than chance allows."""
-    return evidence_of(name, totals) >= MIN_EVIDENCE
+    """Whether these counts divide between the classes differently than chance allows, and widely.
+
+    The bar rises with the sample, which offers ever more expressions to test. The contrast keeps
+    out common words that lean a little only because the texts of one class are longer.
+    """
+    bar = max(MIN_EVIDENCE, 2 * math.log(sum(totals)))
+    shares = [F.col(f"{name}_{label}") / totals[label] for label in CLASSES]
+    is_wide = F.greatest(*shares) >= MIN_CONTRAST * F.least(*shares)
+    return is_wide & (evidence_of(name, totals) >= bar)

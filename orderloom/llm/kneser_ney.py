@@ -12,8 +12,8 @@ much of that count as both classes have, plus one.
 An expression uses the counts of its own class only if the documents that hold it divide between the
 classes differently than chance allows. Any other, and so every rare one, uses the counts shared by
 both classes, and adds next to nothing to the difference between the models. A bigram seen in just
-one document is handed to the backoff in full. Rare words with a telling stem count as that stem; see
-``orderloom.llm.stems``.
+one document is handed to the backoff in full. Rare words with a telling stem count as that stem;
+see ``orderloom.llm.stems``.
 """
 
 from collections.abc import Iterator

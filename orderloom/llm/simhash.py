@@ -10,8 +10,8 @@ the fingerprints that agree in one such choice of bytes, and indexes their other
 pair meets in some section. Copies enter the index once.
 
 A crowded section is divided again: the bits in which its fingerprints differ are dealt into
-``d + 1`` hands, and a close pair agrees in at least one of them. The sections that remain are covered
-by tiles of bounded size, and a tile hands on a spanning forest instead of its pairs.
+``d + 1`` hands, and a close pair agrees in at least one of them. The sections that remain are
+covered by tiles of bounded size, and a tile hands on a spanning forest instead of its pairs.
 """
 
 from collections.abc import Iterator

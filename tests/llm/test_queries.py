@@ -71,6 +71,14 @@ def test_toxicity_on_held_out_labels(spark, folders):
     assert trials.count((1, 1)) >= 9 * max(trials.count((1, 0)), trials.count((0, 1)), 5)
 
 
+def test_a_few_dozen_toxic_examples_are_enough(spark, folders):
+    labels = dict(supplied(folders["larger"], "labels", "doc_id", "toxic"))
+    scored = rows_of(queries.toxicity_scores(spark, folders["larger"]))
+    trials = [(labels[key], guess) for key, held, _, guess in scored if held and key in labels]
+    for label in (0, 1):
+        assert trials.count((label, label)) >= 9 * max(trials.count((label, 1 - label)), 1)
+
+
 def test_simhash_groups(spark, folders):
     docs = supplied(folders["supplied"], "documents", "doc_id", "text")
     prints = {key: brute_force.simhash(text) for key, text in docs}

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from orderloom.llm.class_counts import is_telling
 from orderloom.llm.kneser_ney import fit_class_models, probabilities
 from orderloom.llm.stems import learn_stems
 from orderloom.llm.toxicity import THRESHOLD, fit_toxicity
@@ -118,6 +119,13 @@ def test_a_stem_needs_two_texts_and_displaces_its_relatives(spark):
     assert stem == int.from_bytes("snörk".encode(), "little")
 
 
+def test_counts_tell_only_if_they_differ_surely_and_widely(spark):
+    rows = [("common", 7000, 900), ("rare", 0, 3), ("insult", 1, 9), ("courtesy", 900, 2)]
+    counts = table_of(spark, rows, "word string, docs_0 long, docs_1 long")
+    telling = counts.where(is_telling("docs", [10_000, 1000]))
+    assert rows_of(telling, "word") == [("courtesy",), ("insult",)]
+
+
 def test_the_sample_bounds_the_model(spark):
     docs, labels = table_of(spark, POSTS), table_of(spark, TRAINING_LABELS, LABELS)
     words, bigrams = fit_toxicity(docs, labels, max_class_bytes=600).classes.tables.value
