@@ -9,12 +9,13 @@ As a script, it takes the folder of the input tables and a new folder for the re
 """
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm import decontamination, queries, simhash, substrings
-from orderloom.runtime import materialize
+from orderloom.llm.joins import stored
 from orderloom.session import cluster_session
 
 
@@ -75,11 +76,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each one's result is stored as Parquet and read again."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``. Each one's result is stored as Parquet and read again.
+
+    A result is released once the next is stored, so scratch space holds at most two of them.
+    """
+    return _after(queries.read_table(spark, sf_dir, "documents"), STAGES, sf_dir)
+
+
+@stored
+def _after(docs: DataFrame, stages: list[tuple[str, Callable]], sf_dir: str) -> DataFrame:
+    *earlier, (_, last) = stages
+    return last(docs.sparkSession, _after(docs, earlier, sf_dir) if earlier else docs, sf_dir)
 
 
 if __name__ == "__main__":

@@ -14,7 +14,8 @@ import pytest
 
 import corpus_pipeline
 from orderloom.llm import queries
-from orderloom.runtime import materialize
+from orderloom.runtime import materialize, shared_folder
+from orderloom.sources import files
 from tests.comparing import assert_same_table, in_order, rows_of
 from tests.llm import brute_force
 from tests.llm.samples import keeps_clashing_columns, prose, table_of, with_clashing_columns
@@ -150,3 +151,18 @@ def test_the_pipeline_over_empty_tables(spark, folders, tmp_path):
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.isEmpty() and result.columns[:2] == ["doc_id", "n_tokens"]
+
+
+def test_the_pipeline_releases_each_result_once_the_next_is_stored(spark, folders, monkeypatch):
+    scratch, stored_files, alive = files.absolute_path(spark, shared_folder(spark)), [], []
+
+    def stage(spark, docs, sf_dir):
+        stored_files.extend(name for name in docs.inputFiles()[:1] if scratch in name)
+        alive.append([files.exists(spark, name) for name in stored_files])
+        return materialize(docs)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 4)
+    result = corpus_pipeline.run(spark, folders["supplied"])
+    assert alive == [[], [True], [False, True], [False, False, True]]
+    assert not files.exists(spark, stored_files[-1])
+    assert rows_of(result, "doc_id") == supplied(folders["supplied"], "documents", "doc_id")
