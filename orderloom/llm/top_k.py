@@ -59,7 +59,7 @@ def top_inner_products(
             vectors = _matrix(rows["vector"].combine_chunks())
             block = spark.sparkContext.broadcast((rows["vec_id"].to_numpy(), vectors, bound))
             best = _at_or_above(candidates, block, _kth_levels(candidates, block, k), k)
-            best.write.mode("append").parquet(folder)
+            _ranked(best, k).write.mode("append").parquet(folder)
             block.destroy()
     return spark.read.schema(_NEIGHBOURS).parquet(folder)
 
@@ -115,23 +115,40 @@ def _histograms(
 
 
 def _at_or_above(candidates: DataFrame, block: Broadcast, kth: np.ndarray, k: int) -> DataFrame:
+    """The candidates above each query's k-th level, and each task's ``k`` least ids at it.
+
+    A task so hands on fewer than ``2 * k`` rows per query, however many copies of a vector tie.
+    """
+
     def keep(batches: Batches) -> Iterator[pa.RecordBatch]:
         query_ids, _, bound = block.value
+
+        def matches(query: np.ndarray, ids: np.ndarray, levels: np.ndarray) -> pa.RecordBatch:
+            columns = [query, query_ids[query], ids, (levels - np.uint64(bound)).view(np.int64)]
+            return pa.record_batch(columns, ["query", "query_id", "vec_id", "score"])
+
+        ties = np.empty((2, 0), np.int64)
         for ids, levels, foreign in _levels(batches, block):
+            query, column = np.nonzero(foreign & (levels > kth[:, None]))
+            yield matches(query, ids[column], levels[query, column])
             tied = foreign & (levels == kth[:, None])
-            least_tied = tied & (tied.cumsum(axis=1) <= k)
-            query, column = np.nonzero(foreign & (levels > kth[:, None]) | least_tied)
-            scores = (levels[query, column] - np.uint64(bound)).view(np.int64)
-            columns = [query, query_ids[query], ids[column], scores]
-            yield pa.record_batch(columns, ["query", "query_id", "vec_id", "score"])
+            query, column = np.nonzero(tied & (tied.cumsum(axis=1) <= k))
+            ties = _least_ids(np.hstack([ties, [query, ids[column]]]), k)
+        yield matches(*ties, kth[ties[0]])
+
+    return candidates.mapInArrow(keep, "query long, query_id long, vec_id long, score long")
+
+
+def _least_ids(pairs: np.ndarray, k: int) -> np.ndarray:
+    """Of a row of queries above a row of ids, the ``k`` least ids of each query."""
+    pairs = pairs[:, np.lexsort(pairs[::-1])]
+    return pairs[:, np.arange(pairs.shape[1]) - np.searchsorted(pairs[0], pairs[0]) < k]
+
 
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    return (
-        candidates.mapInArrow(keep, "query long, query_id long, vec_id long, score long")
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+    best = matches.withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def _levels(batches: Batches, block: Broadcast) -> Iterator[tuple[np.ndarray, ...]]:
