@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import Batches, mix, offsets_of, runs, text_blocks, text_portions
@@ -31,10 +31,12 @@ from orderloom.llm.class_counts import CLASSES, is_telling, per_class
 from orderloom.llm.stems import Stems, learn_stems
 from orderloom.llm.words import lower_case_words
 from orderloom.runtime import materialize, scratch_scope
+from orderloom.sources import files
 
 DISCOUNT = 0.75
 
 _BOUNDARY = 0
+_SAVED_TABLES = ("words", "bigrams", "stems", "spared")
 _BIGRAM_COUNTS = "label int, bigram long, previous long, word long, times long, first_use boolean"
 
 
@@ -59,6 +61,22 @@ class ClassModels:
 
         return F.arrow_udf(compare, "double")(text)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the models as new Parquet tables in ``folder``, with each row's ``place``."""
+        lists = (pd.DataFrame(index=keys) for keys in (self.stems.beginnings, self.stems.spared))
+        for name, table in zip(_SAVED_TABLES, (*self.tables.value, *lists), strict=True):
+            rows = pa.table({"key": table.index, "place": np.arange(len(table)), **table})
+            spark.createDataFrame(rows).write.parquet(files.join(folder, name))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ClassModels":
+        """Restore saved models. They are as small as when they were fitted."""
+        saved = (spark.read.parquet(files.join(folder, name)) for name in _SAVED_TABLES)
+        in_order = (_collected(table).sort_values("place").drop(columns="place") for table in saved)
+        words, bigrams, *lists = in_order
+        stems = Stems(*(keys.index.to_numpy() for keys in lists))
+        return cls(spark.sparkContext.broadcast((words, bigrams)), stems)
+
 
 def _log_ratios(
     tokens: np.ndarray, lengths: np.ndarray, words: pd.DataFrame, bigrams: pd.DataFrame

@@ -4,12 +4,13 @@ The two Kneser-Ney models are fitted on a bounded sample of the labelled documen
 broadcast. Scoring is then a single pass over the corpus, with no shuffle.
 """
 
+import json
 import math
 from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.class_counts import CLASSES
@@ -18,11 +19,13 @@ from orderloom.llm.kneser_ney import ClassModels, fit_class_models
 from orderloom.llm.winnowing import winnow
 from orderloom.llm.words import BETWEEN_BLANKS
 from orderloom.runtime import concurrently, literal_table, materialize, scratch_scope
+from orderloom.sources import files
 
 THRESHOLD = 0.3
 MAX_CLASS_DOCUMENTS = 50_000
 MAX_CLASS_BYTES = 12 * 1024**2
 
+_MANIFEST_FILE = "toxicity.json"
 _FOLDS = 4
 _PASSAGE_WORDS, _SHINGLE_WORDS = 20, 5
 # Ratios are damped beyond this many nats per token, so that very short texts do not set the slope.
@@ -49,6 +52,25 @@ class ToxicityModel:
         """The rows of ``docs``, unchanged, that score below ``threshold``."""
         return in_small_batches(docs).where(self._chance() < threshold)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to the new ``folder``. The manifest comes last, and marks it complete."""
+        manifest_path = files.join(folder, _MANIFEST_FILE)
+        if files.exists(spark, manifest_path):
+            raise FileExistsError(f"There already is a toxicity model in {folder}.")
+        if fitted := self.classes is not None:
+            self.classes.save(spark, folder)
+        manifest = {"fitted": fitted, "slope": self.slope, "intercept": self.intercept}
+        files.write_note(spark, manifest_path, json.dumps(manifest))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """Restore a saved model, which gives every text the very same score."""
+        if not (note := files.read_note(spark, files.join(folder, _MANIFEST_FILE))):
+            raise FileNotFoundError(f"There is no complete toxicity model in {folder}.")
+        manifest = json.loads(note)
+        classes = ClassModels.load(spark, folder) if manifest["fitted"] else None
+        return cls(classes, manifest["slope"], manifest["intercept"])
+
     def _chance(self) -> Column:
         if self.classes is None:
             return F.lit(0.0)

@@ -11,7 +11,7 @@ import pytest
 from orderloom.llm.class_counts import is_telling
 from orderloom.llm.kneser_ney import fit_class_models, probabilities
 from orderloom.llm.stems import learn_stems
-from orderloom.llm.toxicity import THRESHOLD, fit_toxicity
+from orderloom.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
 from tests.comparing import in_order, plan_of, rows_of
 from tests.llm.samples import (
     ODD_TEXTS,
@@ -54,6 +54,21 @@ def test_held_out_posts_are_told_apart(spark, model):
         assert np.mean(right) >= 0.95
 
 
+def test_a_saved_model_scores_alike_and_is_never_replaced(spark, model, tmp_path):
+    docs = table_of(spark, [*POSTS[900:], *enumerate([*ODD_TEXTS, "snarkling"])])
+    forms = [(f"snark{key} {prose(key, 9, 20)}", 1) for key in range(40)]
+    forms += [(f"{key}th {prose(key, 9, 20)}", 0) for key in range(40, 80)]
+    stemmed = ToxicityModel(fit_class_models(table_of(spark, forms, EXAMPLES)))
+    assert len(stemmed.classes.stems.beginnings)
+    for name, own in {"fitted": model, "stemmed": stemmed, "blank": ToxicityModel(None)}.items():
+        own.save(spark, folder := str(tmp_path / name))
+        assert rows_of(ToxicityModel.load(spark, folder).score(docs)) == rows_of(own.score(docs))
+        with pytest.raises(FileExistsError):
+            model.save(spark, folder)
+    with pytest.raises(FileNotFoundError):
+        ToxicityModel.load(spark, str(tmp_path))
+
+
 def test_each_model_sums_to_one_after_any_word(model):
     words, bigrams = model.classes.tables.value
     vocabulary = words.index.to_numpy()
