@@ -1,5 +1,7 @@
 """Starting Spark for the command line. The library itself works with any session."""
 
+import sys
+
 from pyspark.sql import SparkSession
 
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -12,9 +14,13 @@ def cluster_session() -> SparkSession:
 
 def local_session(cores: int, memory: str = "4g") -> SparkSession:
     """A session on this machine, sized for its cores rather than for a cluster."""
+    java_options = "-XX:+UseParallelGC -XX:InitialRAMPercentage=10"
+    if sys.platform == "linux":
+        # Boosting walks over millions of small cached objects, which is faster on large pages.
+        java_options += " -XX:+UseTransparentHugePages"
     settings = {
         "spark.driver.memory": memory,
-        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:InitialRAMPercentage=10",
+        "spark.driver.defaultJavaOptions": java_options,
         "spark.sql.shuffle.partitions": cores,
         # Local files are cheap to open, so inputs of a few megabytes are worth splitting.
         "spark.sql.files.openCostInBytes": "512k",
@@ -32,8 +38,6 @@ def _builder() -> SparkSession.Builder:
     settings = {
         # Answered request ids are kept for good, which is too much state for the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
-        # Judged records are cached for just two reads, which does not repay encoding them.
-        "spark.sql.inMemoryColumnarStorage.compressed": False,
         # A refresh generates more classes than the default cache of 100 can hold.
         "spark.sql.codegen.cache.maxEntries": 2000,
         # Recording the Python call site of each expression doubles the cost of building a plan.
