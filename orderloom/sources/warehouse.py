@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import year_month
 from orderloom.operators.churn_features import CHURN_WINDOW_DAYS
 from orderloom.operators.kpis import daily_kpis
-from orderloom.runtime import PACKED_PARQUET, materialize
+from orderloom.runtime import PACKED_PARQUET, bulk_writes, materialize
 from orderloom.sources import files
 from orderloom.sources.schema import (
     ALL_TABLES,
@@ -208,7 +208,8 @@ class Warehouse:
         rows = self.spark.read.schema(journal["schema"]).parquet(spare)
         self.unstamp(table)
         block = self.path(table, f"block_no={journal['block_no']}")
-        _overwriting(rows, folders).parquet(block)
+        with bulk_writes(self.spark):
+            _overwriting(rows, folders).parquet(block)
         self.stamp(table, journal["version"])
         files.write_note(self.spark, journal_path, "")
         _overwriting(rows.limit(0), folders).parquet(spare)
