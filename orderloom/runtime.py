@@ -37,7 +37,7 @@ _TASK_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
 
 _bulk_lock = threading.Lock()
 _bulk_jobs: Counter[SparkSession] = Counter()
-_own_settings: dict[SparkSession, dict[str, str | None]] = {}
+_own_settings: dict[SparkSession, str | None] = {}
 _scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -86,12 +86,12 @@ def bulk_writes(spark: SparkSession) -> Iterator[None]:
     """Within a block, tasks read short splits and write to their folders without sorting first.
 
     A split of the usual size holds more packed rows than a task can sort or group in memory. Spark
-    has these two settings only per session, so they are put back when its last such block ends.
+    has these two settings only per session. The split size is put back when its last such block
+    ends. The open files stay allowed, since another thread may have planned a write without a sort.
     """
     with _bulk_lock:
         if not _bulk_jobs[spark]:
-            keys = _OPEN_FILES_SETTING, _TASK_BYTES_SETTING
-            _own_settings[spark] = {key: spark.conf.get(key, None) for key in keys}
+            _own_settings[spark] = spark.conf.get(_TASK_BYTES_SETTING, None)
             units = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
             split_bytes = units.byteStringAsBytes(spark.conf.get(_TASK_BYTES_SETTING))
             spark.conf.set(_TASK_BYTES_SETTING, min(split_bytes, BULK_TASK_BYTES))
@@ -104,11 +104,10 @@ def bulk_writes(spark: SparkSession) -> Iterator[None]:
             _bulk_jobs[spark] -= 1
             if not _bulk_jobs[spark]:
                 del _bulk_jobs[spark]
-                for key, value in _own_settings.pop(spark).items():
-                    if value is None:
-                        spark.conf.unset(key)
-                    else:
-                        spark.conf.set(key, value)
+                if (own := _own_settings.pop(spark)) is None:
+                    spark.conf.unset(_TASK_BYTES_SETTING)
+                else:
+                    spark.conf.set(_TASK_BYTES_SETTING, own)
 
 
 def materialize(df: DataFrame, packed: bool = False) -> DataFrame:
