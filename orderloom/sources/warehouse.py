@@ -261,8 +261,11 @@ class Warehouse:
         # Rebalancing gives each value few, full files, and still splits a large one among tasks.
         if "order_month" in folders and not bulk:
             rows = rows.hint("rebalance", "order_month")
-        if table.sorted_by:
-            rows = rows if bulk else rows.hint("rebalance", table.sorted_by)
+        if table.sorted_by and bulk:
+            # Each folder has an open file. Sorting by one number alone needs no row comparisons.
+            rows = rows.sortWithinPartitions(table.sorted_by)
+        elif table.sorted_by:
+            rows = rows.hint("rebalance", table.sorted_by)
             rows = rows.sortWithinPartitions(*folders, table.sorted_by)
         if table is not BRONZE:
             rows = rows.select(*table.columns, *table.hidden, *folders)
