@@ -91,7 +91,7 @@ def number_rare_repeats(
         earlier = materialize(split(earlier.select(key))[0])
     numbered = number_occurrences(materialize(suspects, packed=True), key, order, name, earlier)
     first = F.when(F.isnotnull(key), F.lit(1).cast("long"))
-    return numbered.unionByName(others.withColumn(name, first))
+    return materialize(numbered, packed=True).unionByName(others.withColumn(name, first))
 
 
 def _number_ordinary(

@@ -76,6 +76,11 @@ def update_silver(warehouse: Warehouse) -> None:
 
 
 def _judge_loads(warehouse: Warehouse, settled: int, landed: int) -> None:
+    def store(tables: dict[Table, DataFrame]) -> None:
+        pending = range(settled, landed)
+        jobs = (partial(_store, warehouse, *content, pending, bulk) for content in tables.items())
+        concurrently(warehouse.spark, *jobs)
+
     raw = warehouse.scan_loads(BRONZE, settled, landed)
     records, bulk = type_records(raw).select(*_TYPED_COLUMNS), is_bulk(raw)
     earlier, overtaken = _settled_records(warehouse, records, settled, landed)
@@ -83,30 +88,39 @@ def _judge_loads(warehouse: Warehouse, settled: int, landed: int) -> None:
         records = records.unionByName(overtaken.select(*_TYPED_COLUMNS))
     if bulk and earlier is not None:
         earlier = materialize(earlier.select("order_id"), packed=True)
-    judged = materialize(judge_typed(records, _ORDER, earlier, bulk), packed=True)
+    judged = judge_typed(records, _ORDER, earlier, bulk)
+    # Typing a large load a second time costs no more than storing a copy of it.
+    judged = _computed_first(judged) if bulk else materialize(judged, packed=True)
     new = judged.where(F.col("load_no") >= settled)
-    contents = {
-        SILVER: accepted(new),
-        QUARANTINE: rejected(new),
-        ORDER_INDEX: _index_entries(new),
-        LOAD_OUTCOMES: _outcomes(new),
-    }
+    contents = {SILVER: accepted(new), QUARANTINE: rejected(new)}
 
     if overtaken is not None:
         _revise(warehouse, overtaken, judged.where(F.col("load_no") < settled))
+    if bulk:
+        store(contents)
+        lines, rejects = (warehouse.scan_loads(table, settled, landed) for table in contents)
+        new = lines.unionByName(rejects, allowMissingColumns=True)
+
+    derived = {ORDER_INDEX: _index_entries(new), LOAD_OUTCOMES: _outcomes(new)}
+    if overtaken is not None:
         withdrawn = _as_withdrawn(overtaken.where(F.isnotnull("revenue")), landed - 1)
-        contents[WITHDRAWN] = withdrawn
-        contents[LOAD_OUTCOMES] = contents[LOAD_OUTCOMES].unionByName(_corrections(withdrawn))
+        derived[WITHDRAWN] = withdrawn
+        derived[LOAD_OUTCOMES] = derived[LOAD_OUTCOMES].unionByName(_corrections(withdrawn))
     elif not settled and files.exists(warehouse.spark, warehouse.path(WITHDRAWN)):
-        contents[WITHDRAWN] = _as_withdrawn(new.limit(0), 0)
+        derived[WITHDRAWN] = _as_withdrawn(new.limit(0), 0)
+    store(derived if bulk else contents | derived)
 
-    pending, version = range(settled, landed), version_after(warehouse, landed)
-    jobs = (partial(_store, warehouse, *content, pending, bulk) for content in contents.items())
-    concurrently(warehouse.spark, *jobs)
-    for table in reversed(contents):
+    version = version_after(warehouse, landed)
+    for table in reversed(contents | derived):
         warehouse.stamp(table, version)
 
 
+def _computed_first(rows: DataFrame) -> DataFrame:
+    """The same rows, but a filter on them cannot move ahead and parse its columns a second time."""
+    values = F.struct(*rows.drop("load_no").columns)
+    return rows.select("load_no", F.inline(F.array(values)))
+
+
 def _settled_records(
     warehouse: Warehouse, records: DataFrame, settled: int, landed: int
 ) -> tuple[DataFrame | None, DataFrame | None]:
