@@ -19,7 +19,7 @@ from orderloom.operators.demand_features import daily_demand
 from orderloom.operators.kpis import add_to_daily_kpis, daily_kpis
 from orderloom.operators.skew import split_by_touch
 from orderloom.plans.loads import loads_in, loads_reflected
-from orderloom.runtime import bulk_writes, concurrently, is_bulk, materialize, scratch_scope
+from orderloom.runtime import bulk_writes, concurrently, is_bulk, materialize, rivals, scratch_scope
 from orderloom.sources import files
 from orderloom.sources.schema import (
     CHURN_SCORING,
@@ -97,7 +97,7 @@ def update_demand(warehouse: Warehouse) -> None:
         if backlog.withdrawn is not None:
             changes = changes.union(backlog.withdrawn.select(*DEMAND_KEY, -F.col("quantity")))
         stored = warehouse.scan(DEMAND).where(in_partitions(DEMAND.partitions, months))
-        touched, kept = split_by_touch(stored.select(*DEMAND.columns), changes, DEMAND_KEY)
+        touched, kept = _touched_and_kept(stored.select(*DEMAND.columns), changes, DEMAND_KEY)
         rows = daily_demand(changes, previous=touched).where(F.col("units") > 0).unionByName(kept)
         emptied = () if backlog.withdrawn is None else months
         bulk = is_bulk(stored) or is_bulk(changes)
@@ -144,6 +144,15 @@ def update_churn_training(warehouse: Warehouse) -> None:
     _update(warehouse, CHURN_TRAINING, build, add)
 
 
+def _touched_and_kept(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """``split_by_touch``, unless the changes are so many that all rows may as well meet them."""
+    if rivals(changes, stored):
+        return stored, stored.limit(0)
+    return split_by_touch(stored, changes, keys)
+
+
 @scratch_scope()
 def _update(
     warehouse: Warehouse,

@@ -81,6 +81,15 @@ def is_bulk(stored: DataFrame) -> bool:
     return stored.count() >= BULK_ROWS
 
 
+def rivals(increment: DataFrame, stored: DataFrame) -> bool:
+    """Whether a bulk increment has at least half as many rows as the stored ones that it meets.
+
+    A filter of its keys would then take about as much to build as it could spare.
+    """
+    rows = increment.count()
+    return rows >= BULK_ROWS and 2 * rows >= stored.count()
+
+
 @contextmanager
 def bulk_writes(spark: SparkSession) -> Iterator[None]:
     """Within a block, tasks read short splits and write to their folders without sorting first.
