@@ -86,11 +86,17 @@ def split_by_touch(
     filter lets more and more rows through, but it never holds back a match.
     """
     words, slot, mask = _bloom_filter(increment, keys)
-    words = F.broadcast(words)
-    matches = (slot == F.col("_slot")) & (F.col("_word").bitwiseAND(mask) == mask)
+    words, matches = F.broadcast(words), _in_filter(slot, mask)
     return stored.join(words, matches, "left_semi"), stored.join(words, matches, "left_anti")
 
 
+def touch_filter(increment: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """The first side of ``split_by_touch`` for several tables, with the filter built just once."""
+    words, slot, mask = _bloom_filter(increment, keys)
+    words = F.broadcast(materialize(words, packed=True))
+    return lambda stored: stored.join(words, _in_filter(slot, mask), "left_semi")
+
+
 def repeat_splitter(
     tables: Sequence[DataFrame], key: str
 ) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]:
@@ -122,3 +128,7 @@ def _bloom_filter(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Colu
     bits = (F.call_function("shiftleft", one, place) for place in places)
     mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
     return rows.groupBy(slot.alias("_slot")).agg(F.bit_or(mask).alias("_word")), slot, mask
+
+
+def _in_filter(slot: Column, mask: Column) -> Column:
+    return (slot == F.col("_slot")) & (F.col("_word").bitwiseAND(mask) == mask)

@@ -7,6 +7,7 @@ from orderloom.columns import CALENDAR_FEATURES, DEMAND_KEY, LINE_COLUMNS, POSIT
 from orderloom.operators import churn_features, quality
 from orderloom.operators.cleansing import clean_lines
 from orderloom.operators.positions import is_from_log, log_then_deliveries
+from orderloom.operators.skew import touch_filter
 from orderloom.plans import gold
 from orderloom.plans.silver import merge_increment
 from orderloom.queries.inputs import cleansed_warehouse, late_records, sales_log
@@ -108,11 +109,12 @@ def upsert_demand_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     key = list(DEMAND_KEY)
     delivered = warehouse.scan_loads(SILVER, 1, 2).select(key).distinct()
-    stored = warehouse.read(DEMAND).select(*key, F.col("units").alias("units_before"))
-    before = materialize(delivered.join(stored, key, "left"))
+    nearby = touch_filter(delivered, key)
+    stored = nearby(warehouse.read(DEMAND)).select(*key, F.col("units").alias("units_before"))
+    before = materialize(delivered.join(stored, key, "left"), packed=True)
 
     gold.update_demand(warehouse)
-    changed = warehouse.read(DEMAND).join(before, key)
+    changed = nearby(warehouse.read(DEMAND)).join(before, key)
     return changed.select(*key, "units", "units_before", *CALENDAR_FEATURES)
 
 

@@ -9,6 +9,7 @@ from orderloom.operators.churn_features import labelled_snapshots
 from orderloom.operators.cleansing import clean_lines, judge_records
 from orderloom.operators.faults import corrupt_orders
 from orderloom.queries.analyst_sql import sql_with_parameters
+from orderloom.queries.deliveries import upsert_demand_features
 from orderloom.queries.inputs import sales_log, silver_warehouse
 from orderloom.sources.schema import SILVER
 from orderloom.sources.tables import read_table
@@ -75,3 +76,8 @@ def test_an_upload_is_cut_into_records_once(spark, folders):
 def test_planting_faults_needs_no_shuffle(spark, folders):
     ledger = read_table(spark, folders["supplied"], "order_ledger")
     assert "Exchange" not in plan_of(corrupt_orders(ledger))
+
+
+def test_unchanged_demand_rows_are_dropped_before_an_upsert_is_reported(spark, folders):
+    plan = plan_of(upsert_demand_features(spark, folders["awkward"]))
+    assert re.search(r"BroadcastHashJoin .*_slot.*LeftSemi", plan)
