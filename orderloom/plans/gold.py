@@ -78,7 +78,7 @@ def update_daily_kpis(warehouse: Warehouse) -> None:
 
     def add(backlog: _Backlog) -> None:
         backlog, day = backlog.within(backlog.months()), ["order_date"]
-        counted, _ = split_by_touch(backlog.old_lines, backlog.new_lines, [*day, "store_id"])
+        counted, _ = _touched_and_kept(backlog.old_lines, backlog.new_lines, [*day, "store_id"])
         kpis = add_to_daily_kpis(
             backlog.unaffected(warehouse.read(STORED_KPIS), day),
             backlog.lines_to_add(day),
