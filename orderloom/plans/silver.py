@@ -22,7 +22,7 @@ from orderloom.operators.cleansing import (
 from orderloom.operators.quality import count_reason
 from orderloom.operators.skew import split_by_touch
 from orderloom.plans.loads import land_increment, loads_landed, loads_reflected, version_after
-from orderloom.runtime import bulk_writes, concurrently, is_bulk, materialize, scratch_scope
+from orderloom.runtime import bulk_writes, concurrently, is_bulk, materialize, rivals, scratch_scope
 from orderloom.sources import files
 from orderloom.sources.schema import (
     BRONZE,
@@ -83,11 +83,9 @@ def _judge_loads(warehouse: Warehouse, settled: int, landed: int) -> None:
 
     raw = warehouse.scan_loads(BRONZE, settled, landed)
     records, bulk = type_records(raw).select(*_TYPED_COLUMNS), is_bulk(raw)
-    earlier, overtaken = _settled_records(warehouse, records, settled, landed)
+    earlier, overtaken = _settled_records(warehouse, records, settled, landed, bulk)
     if overtaken is not None:
         records = records.unionByName(overtaken.select(*_TYPED_COLUMNS))
-    if bulk and earlier is not None:
-        earlier = materialize(earlier.select("order_id"), packed=True)
     judged = judge_typed(records, _ORDER, earlier, bulk)
     # Typing a large load a second time costs no more than storing a copy of it.
     judged = _computed_first(judged) if bulk else materialize(judged, packed=True)
@@ -122,18 +120,17 @@ def _computed_first(rows: DataFrame) -> DataFrame:
 
 
 def _settled_records(
-    warehouse: Warehouse, records: DataFrame, settled: int, landed: int
+    warehouse: Warehouse, records: DataFrame, settled: int, landed: int, bulk: bool
 ) -> tuple[DataFrame | None, DataFrame | None]:
     """The settled records with the ids of the new ones: ids of the earlier, all of the later."""
     if not settled:
         return None, None
-    known = look_up_ids(warehouse, records, settled)
     if warehouse.scan_loads(LOAD_HISTORY, settled, landed).where("overtakes").isEmpty():
-        return known, None
+        return _earlier_ids(warehouse, records, settled, bulk), None
 
     position = F.struct(*POSITION)
     firsts = materialize(records.groupBy("order_id").agg(F.min(position).alias("first")))
-    known = materialize(known.join(firsts, "order_id"))
+    known = materialize(look_up_ids(warehouse, records, settled).join(firsts, "order_id"))
     later, folders = known.where(position > F.col("first")), ["block_no", "order_month"]
     if not (partitions := later.select(folders).distinct().collect()):
         return known, None
@@ -146,6 +143,14 @@ def _settled_records(
     return known.where(position <= F.col("first")), overtaken
 
 
+def _earlier_ids(warehouse: Warehouse, records: DataFrame, settled: int, bulk: bool) -> DataFrame:
+    """Settled ids, among them all that the new records have. A bulk load reads them twice."""
+    if bulk and rivals(records, index := warehouse.scan_loads(ORDER_INDEX, 0, settled)):
+        return index.select("order_id")
+    known = look_up_ids(warehouse, records, settled).select("order_id")
+    return materialize(known, packed=True) if bulk else known
+
+
 def look_up_ids(warehouse: Warehouse, records: DataFrame, loads: int) -> DataFrame:
     """The index entries of the first ``loads`` that may have the order id of a typed record.
 
