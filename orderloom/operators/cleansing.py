@@ -121,6 +121,18 @@ def judge_typed(
     return staged.withColumn("rejection_reason", first_failure())
 
 
+def judge_stored(
+    raw: DataFrame, order: Sequence[str] = LOG_ORDER, earlier: DataFrame | None = None
+) -> DataFrame:
+    """``judge_records`` for many stored records. The search for repeats parses only their ids."""
+    others = {field: typed(field) for field in _READERS if field != "order_id"}
+    keyed = raw.withColumn("order_id", typed("order_id"))
+    staged = number_rare_repeats(
+        keyed, "order_id", order, "rn", earlier, prepare=lambda rows: rows.withColumns(others)
+    )
+    return staged.withColumn("rejection_reason", first_failure())
+
+
 def accepted(judged: DataFrame) -> DataFrame:
     """The clean lines among judged records, with their revenue."""
     lines = judged.where(F.col("rejection_reason").isNull())

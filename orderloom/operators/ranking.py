@@ -1,6 +1,6 @@
 """Exact row numbers that never need a whole table or a large group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,14 +79,20 @@ def number_occurrences(
 
 
 def number_rare_repeats(
-    df: DataFrame, key: str, order: Sequence[str], name: str, earlier: DataFrame | None = None
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    name: str,
+    earlier: DataFrame | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """``number_occurrences`` for many stored rows, of which only those that may repeat are moved.
 
     The input is read three times. Rows with a key of their own stay in their task and their order.
+    ``prepare`` computes costly columns other than the key, once it is known which way a row goes.
     """
     split = repeat_splitter([df] if earlier is None else [df, earlier], key)
-    suspects, others = split(df)
+    suspects, others = map(prepare, split(df))
     if earlier is not None:
         earlier = materialize(split(earlier.select(key))[0])
     numbered = number_occurrences(materialize(suspects, packed=True), key, order, name, earlier)

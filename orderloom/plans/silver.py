@@ -15,6 +15,7 @@ from orderloom.columns import AUDIT_COLUMNS, POSITION, SALES_COLUMNS
 from orderloom.operators.cleansing import (
     DUPLICATE_RULE,
     accepted,
+    judge_stored,
     judge_typed,
     rejected,
     type_records,
@@ -86,7 +87,10 @@ def _judge_loads(warehouse: Warehouse, settled: int, landed: int) -> None:
     earlier, overtaken = _settled_records(warehouse, records, settled, landed, bulk)
     if overtaken is not None:
         records = records.unionByName(overtaken.select(*_TYPED_COLUMNS))
-    judged = judge_typed(records, _ORDER, earlier, bulk)
+    if bulk and overtaken is None:
+        judged = judge_stored(raw.select(*_TYPED_COLUMNS), _ORDER, earlier)
+    else:
+        judged = judge_typed(records, _ORDER, earlier, bulk)
     # Typing a large load a second time costs no more than storing a copy of it.
     judged = _computed_first(judged) if bulk else materialize(judged, packed=True)
     new = judged.where(F.col("load_no") >= settled)
